@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _log = logging.getLogger(__name__)
@@ -40,7 +41,6 @@ RFC4180_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -50,6 +50,11 @@ RFC4180_OPTIONS = {
 }
 
 
+# Spark's CSV reader turns both an empty field and "" into NULL when nullValue is empty.
+# Reading "" as this marker first lets the two be told apart.
+_EMPTY_MARK = "\u0000privara-empty\u0000"
+
+
 class SourceReadError(IOError):
     """A source could not be read; the message names the path."""
 
@@ -68,17 +73,32 @@ def read_source(
     the error instead of later in some action.
     """
     reader = spark.read.format(fmt)
+    marks_empty = fmt == "csv" and "emptyValue" not in options
     if fmt == "csv":
-        reader = reader.options(**{**RFC4180_OPTIONS, **{k: str(v) for k, v in options.items()}})
+        opts = {**RFC4180_OPTIONS, **{k: str(v) for k, v in options.items()}}
+        if marks_empty:
+            opts["emptyValue"] = _EMPTY_MARK
+        reader = reader.options(**opts)
     else:
         reader = reader.options(**{k: str(v) for k, v in options.items()})
     if schema is not None:
         reader = reader.schema(schema)
     try:
-        return reader.load(path)
+        df = reader.load(path)
     except Exception as exc:
         _log.error("error reading %s as %s", path, fmt)
         raise SourceReadError(f"cannot read {fmt} source at {path}: {exc}") from exc
+    if not marks_empty:
+        return df
+    # A quoted empty field ("") is the empty string; an unquoted empty field is NULL.
+    return df.select(
+        *[
+            F.when(F.col(f"`{f.name}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f"`{f.name}`")
+            for f in df.schema.fields
+        ]
+    )
 
 
 def read_csv_inferred(
@@ -100,4 +120,4 @@ def read_csv_inferred(
 
 def write_csv(df: DataFrame, folder: str, mode: str = "errorifexists", **options) -> None:
     """Write ``df`` as a folder of UTF-8 CSV files with a header and RFC 4180 quoting."""
-    df.write.mode(mode).options(**{**RFC4180_OPTIONS, **options}).csv(folder)
+    df.write.mode(mode).options(**{**RFC4180_OPTIONS, "emptyValue": '""', **options}).csv(folder)

@@ -40,9 +40,13 @@ def ingest_lines(
         in_table = spark.read.parquet(raw_path).select(F.col("source_file").alias("file_name"))
         done = in_table if done is None else done.unionByName(in_table)
     todo = lines if done is None else lines.join(done.distinct(), "file_name", "left_anti")
-    loaded, bad = L.ingest(todo)
-    bad.write.mode("append").parquet(quarantine_path)
-    loaded.write.mode("append").parquet(raw_path)
+    # Parsed once, written twice (quarantine and rows); recomputed from lineage if lost.
+    parsed = L.parse_first_deliveries(todo).persist()
+    try:
+        L.quarantined_lines(parsed, todo).write.mode("append").parquet(quarantine_path)
+        L.loaded_rows(parsed).write.mode("append").parquet(raw_path)
+    finally:
+        parsed.unpersist()
     firsts = L.first_deliveries(L.header_info(todo)).select("file_name", "arrived_at")
     firsts.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(log_path)
 
@@ -92,10 +96,14 @@ def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def anonymize_customer_files(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """Every landing file loaded and written with fake names, emails, national IDs and phones."""
-    loaded, bad = L.ingest(_lines(spark, tables_dir))
+    lines = _lines(spark, tables_dir)
     base = new_run_dir(spark, "anonymize_customer_files")
-    bad.write.parquet(f"{base}/quarantine")
-    anonymize(loaded, resolve_secret(spark, secret)).write.parquet(f"{base}/anonymized_customers")
+    parsed = L.parse_first_deliveries(lines).persist()
+    try:
+        L.quarantined_lines(parsed, lines).write.parquet(f"{base}/quarantine")
+        anonymize(L.loaded_rows(parsed), resolve_secret(spark, secret)).write.parquet(f"{base}/anonymized_customers")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{base}/anonymized_customers")
 
 
@@ -111,11 +119,10 @@ def merge_landing_into_protected(
     landing rows are encrypted, after their subjects' keys are stored.
     """
     cols = protected.columns
-    loaded, _ = L.ingest(lines)
-    arrivals = L.first_deliveries(L.header_info(lines)).select(F.col("file_name").alias("source_file"), "arrived_at")
+    parsed = L.parse_first_deliveries(lines)
     landed = (
-        loaded.where(F.col("ID").isNotNull())
-        .join(arrivals, "source_file", "inner")
+        parsed.where(F.col("reason").isNull() & F.col("ID").isNotNull())
+        .withColumnRenamed("file_name", "source_file")
         .withColumn("UPDATED_AT", F.col("arrived_at"))
         .withColumn("REMARKS", F.lit(None).cast("string"))
     )

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from privara.session import checkpoint_root
+
 # Columns of the raw customer table loaded from landing files, in output order.
 LANDING_COLUMNS = ["ID", "NAME_", "EMAIL", "TCNUMBER", "TELNR", "SEGMENT", "BALANCE", "CITY", "BIRTH_DATE", "CONSENT"]
 # The customer columns in their usual file order (CONSENT is optional and last).
@@ -108,6 +110,26 @@ def header_info(lines: DataFrame) -> DataFrame:
     )
 
 
+# Deliveries up to this count have their headers broadcast to the line scan
+# (about 200 bytes each); beyond it the join shuffles both sides by delivery.
+BROADCAST_MAX_DELIVERIES = 200_000
+
+
+def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Data lines joined to their delivery's header, by (file_name, arrived_at).
+
+    The header table has one row per delivery. It is materialized with a
+    reliable checkpoint and counted; when it is small enough it is broadcast
+    so that the (large) line table is never shuffled, otherwise the planner's
+    shuffle join is used (adaptive execution splits a very large file).
+    """
+    checkpoint_root(headers.sparkSession)
+    h = headers.select("file_name", "arrived_at", "delimiter", "columns", "n_columns").checkpoint(eager=True)
+    if h.count() <= BROADCAST_MAX_DELIVERIES:
+        h = F.broadcast(h)
+    return lines.where(F.col("line_no") > 1).join(h, ["file_name", "arrived_at"], "inner")
+
+
 def first_deliveries(headers: DataFrame) -> DataFrame:
     """The earliest delivery of each file name (a re-delivered file is loaded once)."""
     first = headers.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
@@ -134,6 +156,18 @@ def _convert(name: str, v: Column) -> Column:
     return v
 
 
+def _once(df: DataFrame, keep: list[str], computed: dict[str, Column]) -> DataFrame:
+    """Add ``computed`` columns so that they are evaluated once per row.
+
+    Catalyst inlines projected expressions into filters pushed below them, so
+    a filter on a parsed field would re-run the regex work for each reference.
+    Producing the columns from a generator (one struct per row) keeps later
+    filters and projections above it, reading the values instead.
+    """
+    packed = F.array(F.struct(*[e.alias(n) for n, e in computed.items()]))
+    return df.select(*keep, F.inline(packed))
+
+
 def parse_lines(lines: DataFrame, headers: DataFrame, convert: bool = True) -> DataFrame:
     """Every data line of the given deliveries, with values bound by header name.
 
@@ -142,19 +176,19 @@ def parse_lines(lines: DataFrame, headers: DataFrame, convert: bool = True) -> D
     and ``reason`` (NULL for a well-formed line; otherwise ``blank_line``,
     ``comment_line``, ``broken_quotes``, ``field_count`` or ``bad_value:<column>``).
     """
-    h = headers.select("file_name", "arrived_at", "delimiter", "columns", "n_columns")
-    data = lines.where(F.col("line_no") > 1).join(h, ["file_name", "arrived_at"], "inner")
+    data = with_headers(lines, headers)
     text = strip_line(F.col("line"))
-    data = data.withColumn("_text", text)
-    fields = split_fields(F.col("_text"), F.col("delimiter"))
-    well_quoted = is_well_quoted(F.col("_text"), F.col("delimiter"))
     structural = (
-        F.when(F.trim(F.col("_text")) == "", F.lit("blank_line"))
-        .when(F.col("_text").startswith("#"), F.lit("comment_line"))
-        .when(~well_quoted, F.lit("broken_quotes"))
+        F.when(F.trim(text) == "", F.lit("blank_line"))
+        .when(text.startswith("#"), F.lit("comment_line"))
+        .when(~is_well_quoted(text, F.col("delimiter")), F.lit("broken_quotes"))
+    )
+    keys = ["file_name", "arrived_at", "line_no"]
+    data = _once(
+        data.withColumn("_structural", structural),
+        [*keys, "columns", "n_columns", "_structural"],
+        {"_fields": F.when(F.col("_structural").isNull(), split_fields(text, F.col("delimiter")))},
     )
-    data = data.withColumn("_structural", structural)
-    data = data.withColumn("_fields", F.when(F.col("_structural").isNull(), fields))
     data = data.withColumn(
         "_structural",
         F.when(
@@ -162,9 +196,9 @@ def parse_lines(lines: DataFrame, headers: DataFrame, convert: bool = True) -> D
         ).otherwise(F.col("_structural")),
     )
     raw = {c: F.when(F.col("_structural").isNull(), _value(F.col("_fields"), F.col("columns"), c)) for c in LANDING_COLUMNS}
-    data = data.select("file_name", "arrived_at", "line_no", "_structural", *[raw[c].alias(c) for c in LANDING_COLUMNS])
     if not convert:
-        return data.withColumnRenamed("_structural", "reason")
+        return _once(data, keys, {**raw, "reason": F.col("_structural")})
+    data = data.select(*keys, "_structural", *[raw[c].alias(c) for c in LANDING_COLUMNS])
     typed = {c: _convert(c, F.col(c)) for c in LANDING_COLUMNS}
     rejected = F.coalesce(
         *[
@@ -172,13 +206,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame, convert: bool = True) -> D
             for c in ("ID", "BALANCE", "BIRTH_DATE", "CONSENT")
         ]
     )
-    return data.select(
-        "file_name",
-        "arrived_at",
-        "line_no",
-        *[typed[c].alias(c) for c in LANDING_COLUMNS],
-        F.coalesce(F.col("_structural"), rejected).alias("reason"),
-    )
+    return _once(data, keys, {**typed, "reason": F.coalesce(F.col("_structural"), rejected)})
 
 
 def loaded_rows(parsed: DataFrame) -> DataFrame:
@@ -194,10 +222,19 @@ def quarantined_lines(parsed: DataFrame, lines: DataFrame) -> DataFrame:
     return bad.join(lines, ["file_name", "arrived_at", "line_no"], "inner")
 
 
+def parse_first_deliveries(lines: DataFrame) -> DataFrame:
+    """Parsed, typed data lines of the first delivery of every file name, with ``reason``."""
+    return parse_lines(lines, first_deliveries(header_info(lines)), convert=True)
+
+
+def quarantined(parsed: DataFrame) -> DataFrame:
+    """Malformed lines: file, delivery, line number and reason."""
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "arrived_at", "line_no", "reason")
+
+
 def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loaded rows, quarantined lines) of the first delivery of every file name."""
-    headers = first_deliveries(header_info(lines))
-    parsed = parse_lines(lines, headers, convert=True)
+    parsed = parse_first_deliveries(lines)
     return loaded_rows(parsed), quarantined_lines(parsed, lines)
 
 
@@ -208,9 +245,7 @@ def read_directory(lines: DataFrame, header_names: list[str] | None = None) -> D
     then ``source_file`` and ``line_no``. A re-delivered file appears twice.
     """
     names = header_names or LANDING_COLUMNS
-    headers = header_info(lines)
-    h = headers.select("file_name", "arrived_at", "delimiter", "columns", "n_columns")
-    data = lines.where(F.col("line_no") > 1).join(h, ["file_name", "arrived_at"], "inner")
+    data = with_headers(lines, header_info(lines))
     data = data.withColumn("_text", strip_line(F.col("line")))
     ok = (
         (F.trim(F.col("_text")) != "")

@@ -70,10 +70,12 @@ def landing_batch_writer(
         batch = batch.persist()
         try:
             todo = _new_files(spark, batch, log_path, batch_id)
-            loaded, bad = L.ingest(todo)
-            bad.write.mode("overwrite").parquet(_batch_dir(quarantine_path, batch_id))
+            parsed = L.parse_first_deliveries(todo).persist()
+            L.quarantined_lines(parsed, todo).write.mode("overwrite").parquet(_batch_dir(quarantine_path, batch_id))
+            loaded = L.loaded_rows(parsed)
             rows = finish(spark, loaded, batch_id) if finish else loaded
             rows.write.mode("overwrite").parquet(_batch_dir(output_path, batch_id))
+            parsed.unpersist()
             firsts = L.first_deliveries(L.header_info(todo)).select("file_name", "arrived_at")
             firsts.write.mode("overwrite").parquet(_batch_dir(log_path, batch_id))
         finally:

@@ -77,7 +77,7 @@ def header_names(lines: DataFrame) -> list[str]:
         for r in L.header_info(lines).select(F.explode("columns")).distinct().collect()
         if r[0] is not None and r[0] != ""
     }
-    known = [c for c in L.LANDING_COLUMNS if c in names or c in L.CUSTOMER_FILE_ORDER]
+    known = list(L.LANDING_COLUMNS)
     return known + sorted(names - set(known))
 
 

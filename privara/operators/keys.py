@@ -78,20 +78,44 @@ def new_keys_for(subjects: DataFrame, created_at: _dt.datetime | None = None) ->
     )
 
 
+# A set of subjects up to this size may be broadcast to filter a large key table.
+BROADCAST_MAX_SUBJECTS = 1_000_000
+
+
+def keys_for_subjects(keys: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Only the key rows of ``subjects`` (column ``ID``), for small subject sets.
+
+    The subject set is materialized with a reliable checkpoint and counted;
+    when it is small (a micro-batch) it is broadcast into a semi-join, so the
+    key table is scanned but never shuffled. Larger sets use a shuffle join.
+    """
+    ids = subjects.select("ID").where(F.col("ID").isNotNull()).distinct().checkpoint(eager=True)
+    if ids.count() <= BROADCAST_MAX_SUBJECTS:
+        ids = F.broadcast(ids)
+    return keys.join(ids, "ID", "left_semi")
+
+
 def issue_keys(
     spark: SparkSession,
     data: DataFrame,
     key_path: str,
     subject: str = "ID",
     created_at: _dt.datetime | None = None,
+    small_batch: bool = False,
 ) -> DataFrame:
     """Append a key for every subject of ``data`` that has none; return the stored table.
 
-    Existing rows are never rewritten. The subjects and the stored IDs are both
-    hash-partitioned on ID, so the anti-join reuses the aggregation's shuffle.
+    Existing rows are never rewritten. For whole tables the subjects and the
+    stored IDs are both hash-partitioned on ID, so the anti-join reuses the
+    aggregation's shuffle. For a ``small_batch`` (a streaming micro-batch) the
+    stored IDs are first narrowed to the batch's subjects with a broadcast
+    semi-join, so a large key table is not shuffled for every batch.
     """
     stored = read_key_table(spark, key_path).select("ID")
-    missing = distinct_subjects(data, subject).join(stored, "ID", "left_anti")
+    subjects = distinct_subjects(data, subject)
+    if small_batch:
+        stored = keys_for_subjects(stored, subjects)
+    missing = subjects.join(stored, "ID", "left_anti")
     new_keys_for(missing, created_at).write.mode("append").parquet(key_path)
     return read_key_table(spark, key_path)
 

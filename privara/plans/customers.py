@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from privara.functions.crypto import register_sql_functions
+from privara.functions.crypto import decrypt, encrypt, register_sql_functions
 from privara.operators import keys as K
 from privara.operators.protection import (
     PSEUDONYM,
@@ -224,12 +224,10 @@ def rotate_subject_keys(
     protected = store.read_protected(spark)
     rot = rotation.select(F.col("ID").alias("__rid"), "old_key", F.col("encryption_key").alias("new_key"))
     joined = protected.join(rot, protected["ID"] == rot["__rid"], "left")
-    from privara.functions.crypto import decrypt as _dec, encrypt as _enc
-
     email_field = protected.schema["EMAIL"]
     reencrypted = F.when(
         F.col("__rid").isNull(), F.col("EMAIL")
-    ).otherwise(_enc(_dec(F.col("EMAIL"), F.col("old_key")), F.col("new_key")))
+    ).otherwise(encrypt(decrypt(F.col("EMAIL"), F.col("old_key")), F.col("new_key")))
     cols = [
         reencrypted.alias("EMAIL", metadata=email_field.metadata) if c == "EMAIL" else protected[c]
         for c in protected.columns

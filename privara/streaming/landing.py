@@ -108,11 +108,13 @@ def start_protect(stream: DataFrame, output_path: str, quarantine_path: str, log
     """
 
     def finish(spark: SparkSession, loaded: DataFrame, batch_id: int) -> DataFrame:
-        stored = K.read_key_table(spark, key_path)
+        stored = K.keys_for_subjects(K.read_key_table(spark, key_path), loaded)
         protectable, refused = split_protectable(loaded, stored)
         refused.write.mode("overwrite").parquet(_batch_dir(quarantine_path + "_rows", batch_id))
-        K.issue_keys(spark, protectable, key_path)
-        return protect_rows(loaded, K.read_key_table(spark, key_path), ["EMAIL"])
+        K.issue_keys(spark, protectable, key_path, small_batch=True)
+        # Only this batch's subjects' keys take part in the join.
+        keys = K.keys_for_subjects(K.read_key_table(spark, key_path), loaded)
+        return protect_rows(loaded, keys, ["EMAIL"])
 
     fn = landing_batch_writer(output_path, quarantine_path, log_path, finish)
     return _start(stream, fn, checkpoint, available_now, name)

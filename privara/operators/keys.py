@@ -26,7 +26,7 @@ from privara.functions.crypto import (
     new_key,
     normalized_key,
 )
-from privara.session import run_timestamp
+from privara.session import checkpoint_root, run_timestamp
 
 KEY_SCHEMA = T.StructType(
     [
@@ -89,6 +89,7 @@ def keys_for_subjects(keys: DataFrame, subjects: DataFrame) -> DataFrame:
     when it is small (a micro-batch) it is broadcast into a semi-join, so the
     key table is scanned but never shuffled. Larger sets use a shuffle join.
     """
+    checkpoint_root(subjects.sparkSession)
     ids = subjects.select("ID").where(F.col("ID").isNotNull()).distinct().checkpoint(eager=True)
     if ids.count() <= BROADCAST_MAX_SUBJECTS:
         ids = F.broadcast(ids)

@@ -14,7 +14,7 @@ from privara.operators.anonymize import (
     synthetic_values,
 )
 from privara.plans.inputs import resolve_secret, table
-from privara.session import new_run_dir
+from privara.session import new_run_dir, spread
 from privara.sources.files import PERSON_RECORDS_SCHEMA, read_source, write_csv
 
 
@@ -22,6 +22,11 @@ def _people(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "person_records")
 
 
+def _people_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Faking is hashing per row before any shuffle: use every core even for a one-split input.
+    return spread(_people(spark, tables_dir))
+
+
 def synthetic_name(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """Each distinct customer name with its consistent fake name."""
     return synthetic_values(_people(spark, tables_dir), "NAME_", "name", resolve_secret(spark, secret))
@@ -44,12 +49,12 @@ def synthetic_phone(spark: SparkSession, tables_dir: str, secret: str | None = N
 
 def anonymize_table(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """The customer table with names, emails, national IDs and phones replaced by fakes."""
-    return anonymize(_people(spark, tables_dir), resolve_secret(spark, secret))
+    return anonymize(_people_spread(spark, tables_dir), resolve_secret(spark, secret))
 
 
 def anonymize_keep_originals(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """As :func:`anonymize_table`, plus ``Original_*`` audit copies of the replaced values."""
-    return anonymize(_people(spark, tables_dir), resolve_secret(spark, secret), keep_originals=True)
+    return anonymize(_people_spread(spark, tables_dir), resolve_secret(spark, secret), keep_originals=True)
 
 
 def fake_value_collisions(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
@@ -59,7 +64,7 @@ def fake_value_collisions(spark: SparkSession, tables_dir: str, secret: str | No
 
 def compare_anonymized_customers(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """Original and fake values side by side, joined on ID."""
-    people = _people(spark, tables_dir).select("ID", *DEFAULT_KINDS)
+    people = _people_spread(spark, tables_dir).select("ID", *DEFAULT_KINDS)
     return compare(people, anonymize(people, resolve_secret(spark, secret)))
 
 
@@ -74,7 +79,7 @@ def reidentification_risk(spark: SparkSession, tables_dir: str, k: int = 5) -> D
 def export_anonymized_files(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """Write the anonymized customer table as CSV files with a header; read the folder back."""
     folder = f"{new_run_dir(spark, 'export_anonymized_files')}/customers_csv"
-    write_csv(anonymize(_people(spark, tables_dir), resolve_secret(spark, secret)), folder)
+    write_csv(anonymize(_people_spread(spark, tables_dir), resolve_secret(spark, secret)), folder)
     return read_source(spark, folder, "csv", schema=PERSON_RECORDS_SCHEMA, **CSV_READ_OPTIONS)
 
 

@@ -26,7 +26,7 @@ from privara.operators.protection import (
     split_protectable,
 )
 from privara.plans.inputs import resolve_secret, table
-from privara.session import new_run_dir, run_timestamp
+from privara.session import new_run_dir, run_timestamp, spread
 
 PERSONAL_COLUMNS = ("NAME_", "EMAIL", "TCNUMBER", "TELNR")
 
@@ -101,7 +101,7 @@ def pseudonymize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pseudonymize_keyed(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """Every customer row plus an HMAC-SHA256 pseudonym of its email under a secret."""
-    people = table(spark, tables_dir, "person_records")
+    people = spread(table(spark, tables_dir, "person_records"))
     return add_pseudonym(people, "EMAIL", secret=resolve_secret(spark, secret))
 
 

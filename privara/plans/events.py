@@ -20,7 +20,7 @@ from privara.operators.profiling import approx_distinct_by, month_start
 from privara.operators.protection import PSEUDONYM, decrypt_columns
 from privara.plans.customers import ProtectedStore, protect_table
 from privara.plans.inputs import resolve_secret, table
-from privara.session import new_run_dir
+from privara.session import new_run_dir, spread
 
 EVENT_PERSONAL_COLUMNS = ("ip_address", "device_id", "note")
 
@@ -72,7 +72,7 @@ def latest_record_per_subject(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def pseudonymize_event_subjects(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """The feed keyed by a keyed pseudonym of the subject instead of its ID."""
-    return pseudonymize_events(_events(spark, tables_dir), resolve_secret(spark, secret))
+    return pseudonymize_events(spread(_events(spark, tables_dir)), resolve_secret(spark, secret))
 
 
 def pseudonymous_activity_summary(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:

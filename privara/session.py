@@ -67,3 +67,16 @@ def new_table_name(label: str) -> str:
 def run_timestamp() -> _dt.datetime:
     """Wall-clock time of a run, as a naive UTC timestamp (stored as TIMESTAMP_NTZ)."""
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+
+
+def spread(df):
+    """Round-robin ``df`` over the session's cores when it arrives in fewer partitions.
+
+    Small inputs often come as one Parquet row group, i.e. one task, which
+    leaves CPU-heavy row work (regex parsing) on a single core. Large inputs
+    already have many splits and are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

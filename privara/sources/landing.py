@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from privara.session import checkpoint_root
+from privara.session import checkpoint_root, spread
 
 # Columns of the raw customer table loaded from landing files, in output order.
 LANDING_COLUMNS = ["ID", "NAME_", "EMAIL", "TCNUMBER", "TELNR", "SEGMENT", "BALANCE", "CITY", "BIRTH_DATE", "CONSENT"]
@@ -127,7 +127,7 @@ def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     h = headers.select("file_name", "arrived_at", "delimiter", "columns", "n_columns").checkpoint(eager=True)
     if h.count() <= BROADCAST_MAX_DELIVERIES:
         h = F.broadcast(h)
-    return lines.where(F.col("line_no") > 1).join(h, ["file_name", "arrived_at"], "inner")
+    return spread(lines.where(F.col("line_no") > 1)).join(h, ["file_name", "arrived_at"], "inner")
 
 
 def first_deliveries(headers: DataFrame) -> DataFrame:

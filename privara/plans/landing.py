@@ -43,7 +43,7 @@ def ingest_lines(
     # Parsed once, written twice (quarantine and rows); recomputed from lineage if lost.
     parsed = L.parse_first_deliveries(todo).persist()
     try:
-        L.quarantined_lines(parsed, todo).write.mode("append").parquet(quarantine_path)
+        L.quarantined_lines(parsed).write.mode("append").parquet(quarantine_path)
         L.loaded_rows(parsed).write.mode("append").parquet(raw_path)
     finally:
         parsed.unpersist()
@@ -100,7 +100,7 @@ def anonymize_customer_files(spark: SparkSession, tables_dir: str, secret: str |
     base = new_run_dir(spark, "anonymize_customer_files")
     parsed = L.parse_first_deliveries(lines).persist()
     try:
-        L.quarantined_lines(parsed, lines).write.parquet(f"{base}/quarantine")
+        L.quarantined_lines(parsed).write.parquet(f"{base}/quarantine")
         anonymize(L.loaded_rows(parsed), resolve_secret(spark, secret)).write.parquet(f"{base}/anonymized_customers")
     finally:
         parsed.unpersist()

@@ -183,7 +183,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame, convert: bool = True) -> D
         .when(text.startswith("#"), F.lit("comment_line"))
         .when(~is_well_quoted(text, F.col("delimiter")), F.lit("broken_quotes"))
     )
-    keys = ["file_name", "arrived_at", "line_no"]
+    keys = ["file_name", "arrived_at", "line_no", "line"]
     data = _once(
         data.withColumn("_structural", structural),
         [*keys, "columns", "n_columns", "_structural"],
@@ -216,26 +216,26 @@ def loaded_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_lines(parsed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Malformed lines with file, delivery, line number, reason and the raw text."""
-    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "arrived_at", "line_no", "reason")
-    return bad.join(lines, ["file_name", "arrived_at", "line_no"], "inner")
-
-
 def parse_first_deliveries(lines: DataFrame) -> DataFrame:
     """Parsed, typed data lines of the first delivery of every file name, with ``reason``."""
     return parse_lines(lines, first_deliveries(header_info(lines)), convert=True)
 
 
-def quarantined(parsed: DataFrame) -> DataFrame:
-    """Malformed lines: file, delivery, line number and reason."""
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "arrived_at", "line_no", "reason")
+def quarantined_lines(parsed: DataFrame) -> DataFrame:
+    """Malformed lines with file, delivery, line number, reason and the raw text.
+
+    The raw text travels with each parsed line, so no second pass over the
+    landing lines is needed.
+    """
+    return parsed.where(F.col("reason").isNotNull()).select(
+        "file_name", "arrived_at", "line_no", "reason", "line"
+    )
 
 
 def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loaded rows, quarantined lines) of the first delivery of every file name."""
     parsed = parse_first_deliveries(lines)
-    return loaded_rows(parsed), quarantined_lines(parsed, lines)
+    return loaded_rows(parsed), quarantined_lines(parsed)
 
 
 def read_directory(lines: DataFrame, header_names: list[str] | None = None) -> DataFrame:

@@ -71,7 +71,7 @@ def landing_batch_writer(
         try:
             todo = _new_files(spark, batch, log_path, batch_id)
             parsed = L.parse_first_deliveries(todo).persist()
-            L.quarantined_lines(parsed, todo).write.mode("overwrite").parquet(_batch_dir(quarantine_path, batch_id))
+            L.quarantined_lines(parsed).write.mode("overwrite").parquet(_batch_dir(quarantine_path, batch_id))
             loaded = L.loaded_rows(parsed)
             rows = finish(spark, loaded, batch_id) if finish else loaded
             rows.write.mode("overwrite").parquet(_batch_dir(output_path, batch_id))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from privara.functions.crypto import (
@@ -72,24 +72,18 @@ def _attach_keys(df: DataFrame, keys: DataFrame, subject: str) -> DataFrame:
     return df.join(k, df[subject] == k[_SID], "left")
 
 
-def encrypt_columns(
-    df: DataFrame,
-    keys: DataFrame,
-    columns: Sequence[str],
-    subject: str = "ID",
-) -> DataFrame:
-    """Replace ``columns`` with AES-256-GCM ciphertext under each row's subject key.
-
-    ``keys`` is a key table (``ID``, ``encryption_key``). Every other column is
-    kept in place. A row whose subject is NULL or has no usable key fails the
-    job instead of being dropped; filter or quarantine such rows first.
-    """
-    subject = resolve_column(df, subject)
-    targets = [resolve_column(df, c) for c in columns]
+def _refuse_encrypted(df: DataFrame, targets: Sequence[str]) -> None:
     for c in targets:
         if is_encrypted(df, c):
             raise AlreadyEncryptedError(f"column {c} is already encrypted; refusing to encrypt it again")
-    joined = _attach_keys(df, keys, subject)
+
+
+def _encrypted_projection(df: DataFrame, targets: Sequence[str], subject: str) -> list[Column]:
+    """Columns of ``df`` in place, ``targets`` replaced by marked ciphertext under the joined key.
+
+    A missing key raises instead of yielding NULL (``aes_encrypt`` would return
+    NULL silently), so no row is ever lost or left in clear without notice.
+    """
     no_key = F.raise_error(
         F.concat(F.lit("no usable key for subject "), F.coalesce(F.col(subject).cast("string"), F.lit("NULL")))
     )
@@ -101,7 +95,25 @@ def encrypt_columns(
             out.append(cipher.cast("binary").alias(field.name, metadata=meta))
         else:
             out.append(df[field.name])
-    return joined.select(*out)
+    return out
+
+
+def encrypt_columns(
+    df: DataFrame,
+    keys: DataFrame,
+    columns: Sequence[str],
+    subject: str = "ID",
+) -> DataFrame:
+    """Replace ``columns`` with AES-256-GCM ciphertext under each row's subject key.
+
+    ``keys`` is a key table (``ID``, ``encryption_key``). Every other column is
+    kept in place. A row whose subject is NULL or has no usable key fails the
+    job instead of being dropped; filter or quarantine such rows first.
+    """
+    subject = resolve_column(df, subject)
+    targets = [resolve_column(df, c) for c in columns]
+    _refuse_encrypted(df, targets)
+    return _attach_keys(df, keys, subject).select(*_encrypted_projection(df, targets, subject))
 
 
 def decrypt_columns(
@@ -168,19 +180,8 @@ def protect_rows(
     if pseudonym_of is not None:
         df = pseudonymize(df, pseudonym_of, pseudonym, secret)
     targets = [resolve_column(df, c) for c in columns]
-    for c in targets:
-        if is_encrypted(df, c):
-            raise AlreadyEncryptedError(f"column {c} is already encrypted; refusing to encrypt it again")
+    _refuse_encrypted(df, targets)
     joined = _attach_keys(df.where(F.col(subject).isNotNull()), keys, subject)
     # A stored but unusable key: the row belongs in quarantine, not in the output.
     joined = joined.where(~(F.col(_HAS_KEY_ROW).isNotNull() & F.col(_KEY).isNull()))
-    no_key = F.raise_error(F.concat(F.lit("no usable key for subject "), F.col(subject).cast("string")))
-    out = []
-    for field in df.schema.fields:
-        if field.name in targets:
-            cipher = F.when(F.col(_KEY).isNull(), no_key).otherwise(encrypt(F.col(field.name), F.col(_KEY)))
-            meta = {ENCRYPTED_MARK: CIPHER_NAME, ORIGINAL_TYPE_MARK: field.dataType.simpleString()}
-            out.append(cipher.cast("binary").alias(field.name, metadata=meta))
-        else:
-            out.append(df[field.name])
-    return joined.select(*out)
+    return joined.select(*_encrypted_projection(df, targets, subject))

@@ -26,7 +26,7 @@ from privara.functions.crypto import (
     new_key,
     normalized_key,
 )
-from privara.session import checkpoint_root, run_timestamp
+from privara.session import checkpoint_root, ntz_literal, run_timestamp
 
 KEY_SCHEMA = T.StructType(
     [
@@ -74,7 +74,7 @@ def new_keys_for(subjects: DataFrame, created_at: _dt.datetime | None = None) ->
     return subjects.select(
         "ID",
         new_key(F.col("ID")).alias("encryption_key"),
-        F.lit(ts).cast("timestamp_ntz").alias("created_at"),
+        ntz_literal(ts).alias("created_at"),
     )
 
 
@@ -179,12 +179,12 @@ def rotation_plan(keys: DataFrame, rotate_before: _dt.datetime, created_at: _dt.
     (new), ``created_at`` (the run time).
     """
     ts = created_at or run_timestamp()
-    due = keys.where(F.col("created_at") < F.lit(rotate_before).cast("timestamp_ntz"))
+    due = keys.where(F.col("created_at") < ntz_literal(rotate_before))
     return due.select(
         "ID",
         normalized_key("encryption_key").alias("old_key"),
         new_key(F.col("ID")).alias("encryption_key"),
-        F.lit(ts).cast("timestamp_ntz").alias("created_at"),
+        ntz_literal(ts).alias("created_at"),
     )
 
 

@@ -10,7 +10,7 @@ from privara.operators.protection import decrypt_columns
 from privara.plans.customers import ProtectedStore, protect_customer_store, reveal
 from privara.plans.events import protect_event_store
 from privara.plans.inputs import table
-from privara.session import new_run_dir, run_timestamp
+from privara.session import new_run_dir, ntz_literal, run_timestamp
 
 
 def erasure_requests(requests: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def erase(spark: SparkSession, key_path: str, requests: DataFrame, out_key_path:
     todo = erasure_requests(requests)
     log = todo.join(keys.select("ID", F.lit(True).alias("key_present")), "ID", "left").select(
         "request_id", "ID", F.coalesce("key_present", F.lit(False)).alias("key_deleted"),
-        F.lit(run_timestamp()).cast("timestamp_ntz").alias("erased_at"),
+        ntz_literal(run_timestamp()).alias("erased_at"),
     )
     log.write.mode("append").parquet(log_path)
     K.erase_keys(keys, todo).write.parquet(out_key_path)

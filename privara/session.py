@@ -64,6 +64,13 @@ def new_table_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
+def ntz_literal(ts: _dt.datetime):
+    """A TIMESTAMP_NTZ literal of a naive datetime, independent of any time zone setting."""
+    from pyspark.sql import functions as F
+
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def run_timestamp() -> _dt.datetime:
     """Wall-clock time of a run, as a naive UTC timestamp (stored as TIMESTAMP_NTZ)."""
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
@@ -76,7 +83,10 @@ def spread(df):
     leaves CPU-heavy row work (regex parsing) on a single core. Large inputs
     already have many splits and are returned unchanged, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the input as it is.
+        return df
+    return df.repartition(cores) if narrow else df

@@ -27,6 +27,7 @@ from privara.functions.crypto import (
     normalized_key,
 )
 from privara.session import checkpoint_root, ntz_literal, run_timestamp
+from privara.sources.stores import Store, as_store
 
 KEY_SCHEMA = T.StructType(
     [
@@ -37,30 +38,24 @@ KEY_SCHEMA = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if a file or folder exists at ``path`` (any Hadoop file system)."""
-    return _exists(spark, path)
+    return as_store(path).exists(spark)
 
 
-def read_key_table(spark: SparkSession, path: str) -> DataFrame:
+def read_key_table(spark: SparkSession, where: str | Store) -> DataFrame:
     """The stored keys, or an empty key table when nothing was stored yet."""
-    if not _exists(spark, path):
+    store = as_store(where)
+    if not store.exists(spark):
         return spark.createDataFrame([], KEY_SCHEMA)
-    return spark.read.schema(KEY_SCHEMA).parquet(path)
+    return store.read(spark, KEY_SCHEMA)
 
 
-def seed_key_table(keys: DataFrame, path: str) -> None:
-    """Start a key table at ``path`` from existing keys (fails if one is there)."""
-    keys.select("ID", "encryption_key", F.col("created_at").cast("timestamp_ntz")).write.mode(
-        "errorifexists"
-    ).parquet(path)
+def seed_key_table(keys: DataFrame, where: str | Store) -> None:
+    """Start a key table from existing keys (fails if one is there)."""
+    as_store(where).write(
+        keys.select("ID", "encryption_key", F.col("created_at").cast("timestamp_ntz").alias("created_at"))
+    )
 
 
 def distinct_subjects(df: DataFrame, subject: str = "ID") -> DataFrame:
@@ -99,7 +94,7 @@ def keys_for_subjects(keys: DataFrame, subjects: DataFrame) -> DataFrame:
 def issue_keys(
     spark: SparkSession,
     data: DataFrame,
-    key_path: str,
+    key_path: str | Store,
     subject: str = "ID",
     created_at: _dt.datetime | None = None,
     small_batch: bool = False,
@@ -117,7 +112,7 @@ def issue_keys(
     if small_batch:
         stored = keys_for_subjects(stored, subjects)
     missing = subjects.join(stored, "ID", "left_anti")
-    new_keys_for(missing, created_at).write.mode("append").parquet(key_path)
+    as_store(key_path).write(new_keys_for(missing, created_at), mode="append")
     return read_key_table(spark, key_path)
 
 

@@ -26,59 +26,73 @@ from privara.operators.protection import (
     split_protectable,
 )
 from privara.plans.inputs import resolve_secret, table
-from privara.session import new_run_dir, run_timestamp, spread
+from privara.session import new_run_dir, new_table_name, run_timestamp, spread
+from privara.sources.stores import Store, as_store, bucketed
 
 PERSONAL_COLUMNS = ("NAME_", "EMAIL", "TCNUMBER", "TELNR")
 
 
 @dataclasses.dataclass(frozen=True)
 class ProtectedStore:
-    """Where one protection run left its tables."""
+    """Where one protection run left its tables (all under ``base``)."""
 
-    protected: str
-    keys: str
-    quarantine: str
+    protected: Store
+    keys: Store
+    quarantine: Store
+    base: str
 
     def read_protected(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.protected)
+        return self.protected.read(spark)
 
     def read_keys(self, spark: SparkSession) -> DataFrame:
         return K.read_key_table(spark, self.keys)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.quarantine)
+        return self.quarantine.read(spark)
+
+
+def new_store(spark: SparkSession, label: str, data_name: str, base: str | None = None,
+              keys: Store | None = None) -> ProtectedStore:
+    """A fresh protected store: data and key tables bucketed by subject, quarantine as files."""
+    base = base or new_run_dir(spark, label)
+    tag = new_table_name(label)
+    return ProtectedStore(
+        protected=bucketed(spark, f"{base}/{data_name}", f"{tag}_{data_name}"),
+        keys=keys or bucketed(spark, f"{base}/keys", f"{tag}_keys"),
+        quarantine=Store(f"{base}/{data_name}_quarantine"),
+        base=base,
+    )
 
 
 def protect_table(
     spark: SparkSession,
     data: DataFrame,
-    key_path: str,
-    protected_path: str,
-    quarantine_path: str,
+    keys: str | Store,
+    protected: str | Store,
+    quarantine: str | Store,
     columns=("EMAIL",),
     subject: str = "ID",
     pseudonym_of: str | None = "EMAIL",
     created_at: _dt.datetime | None = None,
 ) -> None:
-    """Protect ``data`` into ``protected_path``, using and extending the key table at ``key_path``.
+    """Protect ``data`` into ``protected``, using and extending the key table ``keys``.
 
     1. Rows with a NULL subject or an unusable stored key go to the quarantine table.
     2. Subjects without a stored key get one, appended to the key table before any use.
     3. The pseudonym is taken from clear text, ``columns`` are encrypted and the
        result written; the key never reaches the output.
     """
-    stored = K.read_key_table(spark, key_path)
+    stored = K.read_key_table(spark, keys)
     protectable, quarantined = split_protectable(data, stored, subject)
-    quarantined.write.mode("overwrite").parquet(quarantine_path)
-    K.issue_keys(spark, protectable, key_path, subject, created_at)
-    keys = K.read_key_table(spark, key_path)
-    protect_rows(data, keys, columns, subject, pseudonym_of).write.mode("overwrite").parquet(protected_path)
+    as_store(quarantine).write(quarantined, mode="overwrite")
+    K.issue_keys(spark, protectable, keys, subject, created_at)
+    rows = protect_rows(data, K.read_key_table(spark, keys), columns, subject, pseudonym_of)
+    as_store(protected).write(rows, mode="overwrite")
 
 
 def protect_customer_store(spark: SparkSession, tables_dir: str, label: str = "protect_customers") -> ProtectedStore:
-    """Run the customer protection flow into a fresh folder; keys start from ``key_store``."""
-    base = new_run_dir(spark, label)
-    store = ProtectedStore(f"{base}/protected_customers", f"{base}/keys", f"{base}/quarantine")
+    """Run the customer protection flow into a fresh store; keys start from ``key_store``."""
+    store = new_store(spark, label, "protected_customers")
     K.seed_key_table(table(spark, tables_dir, "key_store"), store.keys)
     protect_table(spark, table(spark, tables_dir, "person_records"), store.keys, store.protected, store.quarantine)
     return store
@@ -215,7 +229,7 @@ def rotate_subject_keys(
     fails: the old version and old keys remain intact until both new ones exist.
     """
     store = protect_customer_store(spark, tables_dir, "rotate_subject_keys")
-    base = store.protected.rsplit("/", 1)[0]
+    base = store.base
     keys = store.read_keys(spark)
     rotation_path = f"{base}/rotation"
     K.rotation_plan(keys, rotate_before, run_timestamp()).write.parquet(rotation_path)
@@ -232,13 +246,11 @@ def rotate_subject_keys(
         reencrypted.alias("EMAIL", metadata=email_field.metadata) if c == "EMAIL" else protected[c]
         for c in protected.columns
     ]
-    new_protected = f"{base}/protected_customers_v2"
-    joined.select(*cols).write.parquet(new_protected)
-
-    new_keys_path = f"{base}/keys_v2"
+    after = new_store(spark, "rotate_subject_keys", "protected_customers_v2", base=f"{base}/v2")
+    after.protected.write(joined.select(*cols))
     kept = keys.join(rotation.select("ID"), "ID", "left_anti")
-    kept.unionByName(rotation.select("ID", "encryption_key", "created_at")).write.parquet(new_keys_path)
-    return K.read_key_table(spark, new_keys_path)
+    after.keys.write(kept.unionByName(rotation.select("ID", "encryption_key", "created_at")))
+    return after.read_keys(spark)
 
 
 def join_subject_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

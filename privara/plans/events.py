@@ -18,9 +18,10 @@ from privara.operators.linkage import link_identities
 from privara.operators.notes import mask_notes
 from privara.operators.profiling import approx_distinct_by, month_start
 from privara.operators.protection import PSEUDONYM, decrypt_columns
-from privara.plans.customers import ProtectedStore, protect_table
+from privara.plans.customers import ProtectedStore, new_store, protect_table
 from privara.plans.inputs import resolve_secret, table
-from privara.session import new_run_dir, spread
+from privara.session import spread
+from privara.sources.stores import Store
 
 EVENT_PERSONAL_COLUMNS = ("ip_address", "device_id", "note")
 
@@ -154,11 +155,14 @@ def mask_identifiers_in_notes(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def protect_event_store(spark: SparkSession, tables_dir: str, label: str = "protect_account_events",
-                        key_path: str | None = None, base: str | None = None) -> ProtectedStore:
-    """Encrypt the feed's personal columns under subject keys into a fresh folder."""
-    base = base or new_run_dir(spark, label)
-    store = ProtectedStore(f"{base}/protected_events", key_path or f"{base}/keys", f"{base}/events_quarantine")
-    if key_path is None:
+                        keys: Store | None = None, base: str | None = None) -> ProtectedStore:
+    """Encrypt the feed's personal columns under subject keys into a fresh store.
+
+    Without ``keys`` a key table is started from ``key_store``; with ``keys`` an
+    existing key table (for example the customers') is used and extended.
+    """
+    store = new_store(spark, label, "protected_events", base=base, keys=keys)
+    if keys is None:
         K.seed_key_table(table(spark, tables_dir, "key_store"), store.keys)
     protect_table(
         spark, _events(spark, tables_dir), store.keys, store.protected, store.quarantine,

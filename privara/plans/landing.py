@@ -14,10 +14,11 @@ from privara.operators import keys as K
 from privara.operators.anonymize import anonymize
 from privara.operators.history import latest_per_key
 from privara.operators.protection import PSEUDONYM, protect_rows
-from privara.plans.customers import protect_customer_store
+from privara.plans.customers import new_store, protect_customer_store
 from privara.plans.inputs import resolve_secret, table
 from privara.session import new_run_dir
 from privara.sources import landing as L
+from privara.sources.stores import Store
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +109,7 @@ def anonymize_customer_files(spark: SparkSession, tables_dir: str, secret: str |
 
 
 def merge_landing_into_protected(
-    spark: SparkSession, protected: DataFrame, lines: DataFrame, key_path: str
+    spark: SparkSession, protected: DataFrame, lines: DataFrame, key_path: str | Store
 ) -> DataFrame:
     """Protected table merged with landed rows by ID, latest version winning.
 
@@ -168,6 +169,7 @@ def upsert_protected_customers(spark: SparkSession, tables_dir: str) -> DataFram
     merged = merge_landing_into_protected(
         spark, store.read_protected(spark), _lines(spark, tables_dir), store.keys
     )
-    out = store.protected + "_merged"
-    merged.write.parquet(out)
-    return spark.read.parquet(out)
+    out = new_store(spark, "upsert_protected_customers", "protected_customers_merged", base=store.base,
+                    keys=store.keys).protected
+    out.write(merged)
+    return out.read(spark)

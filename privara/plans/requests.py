@@ -10,7 +10,8 @@ from privara.operators.protection import decrypt_columns
 from privara.plans.customers import ProtectedStore, protect_customer_store, reveal
 from privara.plans.events import protect_event_store
 from privara.plans.inputs import table
-from privara.session import new_run_dir, ntz_literal, run_timestamp
+from privara.session import new_run_dir, new_table_name, ntz_literal, run_timestamp
+from privara.sources.stores import Store, as_store, bucketed
 
 
 def erasure_requests(requests: DataFrame) -> DataFrame:
@@ -20,7 +21,8 @@ def erasure_requests(requests: DataFrame) -> DataFrame:
     ).select("request_id", "ID")
 
 
-def erase(spark: SparkSession, key_path: str, requests: DataFrame, out_key_path: str, log_path: str) -> None:
+def erase(spark: SparkSession, key_path: str | Store, requests: DataFrame, out_key_path: str | Store,
+          log_path: str) -> None:
     """Write the key table without erased subjects' keys, and a log of which request erased which ID.
 
     Deleting a subject's key makes every copy of its ciphertext unreadable at
@@ -33,7 +35,7 @@ def erase(spark: SparkSession, key_path: str, requests: DataFrame, out_key_path:
         ntz_literal(run_timestamp()).alias("erased_at"),
     )
     log.write.mode("append").parquet(log_path)
-    K.erase_keys(keys, todo).write.parquet(out_key_path)
+    as_store(out_key_path).write(K.erase_keys(keys, todo))
 
 
 def erase_subjects_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,10 +49,11 @@ def erase_subjects_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def erasure_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per erasure request: protected rows still stored, key gone, and none readable."""
     store = protect_customer_store(spark, tables_dir, "erasure_verification")
-    base = store.protected.rsplit("/", 1)[0]
+    base = store.base
     requests = table(spark, tables_dir, "subject_requests")
-    erase(spark, store.keys, requests, f"{base}/keys_after", f"{base}/erasure_log")
-    after = ProtectedStore(store.protected, f"{base}/keys_after", store.quarantine)
+    keys_after = bucketed(spark, f"{base}/keys_after", new_table_name("keys_after"))
+    erase(spark, store.keys, requests, keys_after, f"{base}/erasure_log")
+    after = ProtectedStore(store.protected, keys_after, store.quarantine, base)
     todo = erasure_requests(requests)
     wanted = todo.select("ID").distinct()
     stored = store.read_protected(spark).select("ID").join(wanted, "ID", "left_semi").groupBy("ID").agg(
@@ -77,8 +80,7 @@ def subject_access_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     only their rows are counted or decrypted.
     """
     customers = protect_customer_store(spark, tables_dir, "subject_access_export")
-    base = customers.protected.rsplit("/", 1)[0]
-    events = protect_event_store(spark, tables_dir, key_path=customers.keys, base=base)
+    events = protect_event_store(spark, tables_dir, keys=customers.keys, base=customers.base)
     requests = table(spark, tables_dir, "subject_requests").where(
         (F.col("request_type") == "access") & F.col("ID").isNotNull()
     ).select("request_id", "ID")

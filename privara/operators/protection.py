@@ -24,6 +24,7 @@ from privara.functions.crypto import (
     normalized_key,
 )
 from privara.functions.hashing import hmac_sha256_hex, sha256_hex
+from privara.session import checkpoint_root
 
 PSEUDONYM = "customer_pseudo_id"
 _KEY = "__privara_key"
@@ -67,9 +68,55 @@ def _key_side(keys: DataFrame) -> DataFrame:
     )
 
 
+# A subject with more rows than this is joined to its key by broadcast, apart
+# from the rest, so that no single task receives all of its rows.
+HOT_ROWS_CONF = "spark.privara.hotSubjectRows"
+DEFAULT_HOT_ROWS = 5_000_000
+# Hot subjects are at most rows / threshold; beyond this many, fall back to the plain join.
+MAX_HOT_SUBJECTS = 100_000
+_HOT = "__privara_hot"
+
+
+def hot_subjects(df: DataFrame, subject: str) -> DataFrame:
+    """Subjects of ``df`` with more rows than the hot threshold (column ``__privara_hot``).
+
+    The per-subject counts are an aggregation with map-side combine, so the
+    hot subject itself never gathers in one task here. The result is
+    checkpointed (reliably) because it is used twice.
+    """
+    spark = df.sparkSession
+    threshold = int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
+    checkpoint_root(spark)
+    counts = df.where(F.col(subject).isNotNull()).groupBy(F.col(subject).alias(_HOT)).agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") > threshold).select(_HOT).checkpoint(eager=True)
+
+
+def join_keys(df: DataFrame, key_side: DataFrame, subject: str, how: str) -> DataFrame:
+    """Join rows to their subject's key row (``__privara_subject``), splitting hot subjects off.
+
+    Rows of hot subjects (see :func:`hot_subjects`) are joined to a broadcast of
+    just those subjects' keys; all other rows take the ordinary shuffle join,
+    which is then free of the hot keys. The hot set is bounded by
+    rows / threshold and its size is checked before it is broadcast.
+    """
+    def cond(left: DataFrame, right: DataFrame) -> Column:
+        return left[subject] == right[_SID]
+
+    hot = hot_subjects(df, subject)
+    n_hot = hot.count()
+    if n_hot == 0 or n_hot > MAX_HOT_SUBJECTS:
+        return df.join(key_side, cond(df, key_side), how)
+    hot_b = F.broadcast(hot)
+    hot_rows = df.join(hot_b, df[subject] == hot_b[_HOT], "left_semi")
+    cold_rows = df.join(hot_b, df[subject] == hot_b[_HOT], "left_anti")
+    hot_keys = key_side.join(hot_b, key_side[_SID] == hot_b[_HOT], "left_semi")
+    cold = cold_rows.join(key_side, cond(cold_rows, key_side), how)
+    warm = hot_rows.join(F.broadcast(hot_keys), cond(hot_rows, hot_keys), how)
+    return cold.unionByName(warm)
+
+
 def _attach_keys(df: DataFrame, keys: DataFrame, subject: str) -> DataFrame:
-    k = _key_side(keys)
-    return df.join(k, df[subject] == k[_SID], "left")
+    return join_keys(df, _key_side(keys), subject, "left")
 
 
 def _refuse_encrypted(df: DataFrame, targets: Sequence[str]) -> None:
@@ -94,7 +141,7 @@ def _encrypted_projection(df: DataFrame, targets: Sequence[str], subject: str) -
             meta = {ENCRYPTED_MARK: CIPHER_NAME, ORIGINAL_TYPE_MARK: field.dataType.simpleString()}
             out.append(cipher.cast("binary").alias(field.name, metadata=meta))
         else:
-            out.append(df[field.name])
+            out.append(F.col(f"`{field.name}`"))
     return out
 
 
@@ -131,7 +178,7 @@ def decrypt_columns(
     subject = resolve_column(df, subject)
     targets = [resolve_column(df, c) for c in columns]
     k = _key_side(keys).where(F.col(_KEY).isNotNull())
-    joined = df.join(k, df[subject] == k[_SID], "inner")
+    joined = join_keys(df, k, subject, "inner")
     out = []
     for field in df.schema.fields:
         if field.name in targets:
@@ -141,7 +188,7 @@ def decrypt_columns(
                 clear = clear.cast(original)
             out.append(clear.alias(field.name, metadata={}))
         else:
-            out.append(df[field.name])
+            out.append(F.col(f"`{field.name}`"))
     return joined.select(*out)
 
 

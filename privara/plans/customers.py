@@ -53,11 +53,15 @@ class ProtectedStore:
 
 def new_store(spark: SparkSession, label: str, data_name: str, base: str | None = None,
               keys: Store | None = None) -> ProtectedStore:
-    """A fresh protected store: data and key tables bucketed by subject, quarantine as files."""
+    """A fresh protected store: the key table bucketed by subject, data and quarantine as files.
+
+    Only the key table (one row per subject) is bucketed: bucketing the data by
+    subject would put all rows of a very active subject into one bucket.
+    """
     base = base or new_run_dir(spark, label)
     tag = new_table_name(label)
     return ProtectedStore(
-        protected=bucketed(spark, f"{base}/{data_name}", f"{tag}_{data_name}"),
+        protected=Store(f"{base}/{data_name}"),
         keys=keys or bucketed(spark, f"{base}/keys", f"{tag}_keys"),
         quarantine=Store(f"{base}/{data_name}_quarantine"),
         base=base,

@@ -117,3 +117,19 @@ def test_rotation_keeps_data_readable(spark, sf0001):
             assert new[r["ID"]] == (bytes(r["encryption_key"]), r["created_at"])
         else:
             assert new[r["ID"]][0] != old[r["ID"]] and new[r["ID"]][1] >= cutoff
+
+
+def test_hot_subjects_split_gives_same_rows(spark, sf001):
+    from privara.operators.protection import HOT_ROWS_CONF, hot_subjects
+    from privara.plans import events as E
+    from privara.plans.reference_sql import reference_sql
+    from tests.oracle import assert_same
+
+    events = spark.read.parquet(os.path.join(sf001, "account_events.parquet"))
+    spark.conf.set(HOT_ROWS_CONF, "500")
+    try:
+        hot = {r[0] for r in hot_subjects(events, "ID").collect()}
+        assert 7000000001 in hot
+        assert_same(E.reveal_account_events(spark, sf001), reference_sql("reveal_account_events"), sf001)
+    finally:
+        spark.conf.unset(HOT_ROWS_CONF)

@@ -101,7 +101,7 @@ def anonymize_customer_files(spark: SparkSession, tables_dir: str, secret: str |
     base = new_run_dir(spark, "anonymize_customer_files")
     parsed = L.parse_first_deliveries(lines).persist()
     try:
-        L.quarantined_lines(parsed).write.parquet(f"{base}/quarantine")
+        L.quarantined_lines(parsed, keep_text=False).write.parquet(f"{base}/quarantine")
         anonymize(L.loaded_rows(parsed), resolve_secret(spark, secret)).write.parquet(f"{base}/anonymized_customers")
     finally:
         parsed.unpersist()

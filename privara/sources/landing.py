@@ -221,15 +221,15 @@ def parse_first_deliveries(lines: DataFrame) -> DataFrame:
     return parse_lines(lines, first_deliveries(header_info(lines)), convert=True)
 
 
-def quarantined_lines(parsed: DataFrame) -> DataFrame:
-    """Malformed lines with file, delivery, line number, reason and the raw text.
+def quarantined_lines(parsed: DataFrame, keep_text: bool = True) -> DataFrame:
+    """Malformed lines with file, delivery, line number, reason and (optionally) the raw text.
 
     The raw text travels with each parsed line, so no second pass over the
-    landing lines is needed.
+    landing lines is needed. Jobs that must never write clear personal values
+    (anonymization, protection) record lines by position and reason only.
     """
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "file_name", "arrived_at", "line_no", "reason", "line"
-    )
+    cols = ["file_name", "arrived_at", "line_no", "reason"] + (["line"] if keep_text else [])
+    return parsed.where(F.col("reason").isNotNull()).select(*cols)
 
 
 def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

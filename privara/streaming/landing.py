@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from privara.operators import keys as K
 from privara.operators.anonymize import anonymize
-from privara.operators.protection import protect_rows, split_protectable
+from privara.operators.protection import protect_rows, pseudonymize, split_protectable
 from privara.sources import landing as L
 
 
@@ -58,6 +58,7 @@ def landing_batch_writer(
     quarantine_path: str,
     log_path: str,
     finish: Callable[[SparkSession, DataFrame, int], DataFrame] | None = None,
+    keep_text: bool = True,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function: ingest new files of the batch, optionally ``finish`` the rows, write.
 
@@ -71,7 +72,7 @@ def landing_batch_writer(
         try:
             todo = _new_files(spark, batch, log_path, batch_id)
             parsed = L.parse_first_deliveries(todo).persist()
-            L.quarantined_lines(parsed).write.mode("overwrite").parquet(_batch_dir(quarantine_path, batch_id))
+            L.quarantined_lines(parsed, keep_text).write.mode("overwrite").parquet(_batch_dir(quarantine_path, batch_id))
             loaded = L.loaded_rows(parsed)
             rows = finish(spark, loaded, batch_id) if finish else loaded
             rows.write.mode("overwrite").parquet(_batch_dir(output_path, batch_id))
@@ -110,13 +111,15 @@ def start_protect(stream: DataFrame, output_path: str, quarantine_path: str, log
     def finish(spark: SparkSession, loaded: DataFrame, batch_id: int) -> DataFrame:
         stored = K.keys_for_subjects(K.read_key_table(spark, key_path), loaded)
         protectable, refused = split_protectable(loaded, stored)
+        # Refused rows keep the email only as its pseudonym: clear email is never written.
+        refused = pseudonymize(refused, "EMAIL").drop("EMAIL")
         refused.write.mode("overwrite").parquet(_batch_dir(quarantine_path + "_rows", batch_id))
         K.issue_keys(spark, protectable, key_path, small_batch=True)
         # Only this batch's subjects' keys take part in the join.
         keys = K.keys_for_subjects(K.read_key_table(spark, key_path), loaded)
         return protect_rows(loaded, keys, ["EMAIL"])
 
-    fn = landing_batch_writer(output_path, quarantine_path, log_path, finish)
+    fn = landing_batch_writer(output_path, quarantine_path, log_path, finish, keep_text=False)
     return _start(stream, fn, checkpoint, available_now, name)
 
 
@@ -127,5 +130,5 @@ def start_anonymize(stream: DataFrame, output_path: str, quarantine_path: str, l
     def finish(spark: SparkSession, loaded: DataFrame, batch_id: int) -> DataFrame:
         return anonymize(loaded, secret)
 
-    fn = landing_batch_writer(output_path, quarantine_path, log_path, finish)
+    fn = landing_batch_writer(output_path, quarantine_path, log_path, finish, keep_text=False)
     return _start(stream, fn, checkpoint, available_now, name)

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from privara.functions.crypto import (
-    KEY_BYTES,
     is_legacy_text_key,
     key_length_after_decoding,
     new_key,
@@ -181,20 +180,3 @@ def rotation_plan(keys: DataFrame, rotate_before: _dt.datetime, created_at: _dt.
         new_key(F.col("ID")).alias("encryption_key"),
         ntz_literal(ts).alias("created_at"),
     )
-
-
-__all__ = [
-    "KEY_BYTES",
-    "KEY_SCHEMA",
-    "distinct_subjects",
-    "erase_keys",
-    "invalid_key_subjects",
-    "issue_keys",
-    "key_issues",
-    "new_keys_for",
-    "path_exists",
-    "read_key_table",
-    "rotation_plan",
-    "seed_key_table",
-    "usable_keys",
-]

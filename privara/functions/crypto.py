@@ -82,7 +82,10 @@ def decrypt(cipher: Column | str, key: Column | str) -> Column:
 
 
 def _random_keys(anchor: pd.Series) -> pd.Series:
-    return pd.Series([secrets.token_bytes(KEY_BYTES) for _ in range(len(anchor))], dtype=object)
+    # One read from the OS random source per Arrow batch, cut into 32-byte keys.
+    n = len(anchor)
+    pool = secrets.token_bytes(KEY_BYTES * n)
+    return pd.Series([pool[i * KEY_BYTES:(i + 1) * KEY_BYTES] for i in range(n)], dtype=object)
 
 
 # Vectorized, non-deterministic key generator: one fresh 32-byte key per input row.

@@ -36,9 +36,16 @@ EVENT_SCHEMA = T.StructType(
 DEFAULT_DUPLICATE_WINDOW = "1 day"
 
 
-def event_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Streaming DataFrame of activity events arriving as Parquet files in ``folder``."""
-    return spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
+def event_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of activity events arriving as Parquet files in ``folder``.
+
+    By default each micro-batch takes every file that has arrived; pass
+    ``max_files_per_trigger`` to bound the batch size instead.
+    """
+    reader = spark.readStream.schema(EVENT_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def dedupe_stream(events: DataFrame, window: str = DEFAULT_DUPLICATE_WINDOW) -> DataFrame:

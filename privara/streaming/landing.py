@@ -22,13 +22,16 @@ from privara.operators.protection import protect_rows, pseudonymize, split_prote
 from privara.sources import landing as L
 
 
-def landing_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Streaming DataFrame of delivered landing lines arriving in ``folder``."""
-    return (
-        spark.readStream.schema(L.LINE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+def landing_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of delivered landing lines arriving in ``folder``.
+
+    By default each micro-batch takes every file that has arrived; pass
+    ``max_files_per_trigger`` to bound the batch size instead.
+    """
+    reader = spark.readStream.schema(L.LINE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:

@@ -86,21 +86,22 @@ def rewrite_table_in_place(
     transform: Callable[[DataFrame], DataFrame],
     location: str | None = None,
     fmt: str = "parquet",
-) -> None:
+) -> str:
     """Replace table ``name`` by ``transform(table)`` without ever exposing a partial table.
 
     The transform's result is written in full to a staging table first; if
     that job fails, ``name`` still holds its original rows. Only then are the
-    names swapped (rename the old table away, rename the staged table in) and
-    the old table dropped. Between the two renames a reader may briefly find no
-    table, but never a partial or empty one. The old data files of an external
-    table are not deleted here.
+    names swapped (rename the old table away, rename the staged table in).
+    Between the two renames a reader may briefly find no table, but never a
+    partial or empty one. The previous version stays registered under the
+    returned name, so it can be checked and then dropped (or restored) by its
+    owner; nothing is deleted here.
     """
     if not spark.catalog.tableExists(name):
         raise ValueError(f"table {name} does not exist")
     suffix = uuid.uuid4().hex[:10]
     staged = f"{name}__staged_{suffix}"
-    retired = f"{name}__retired_{suffix}"
+    retired = f"{name}__previous_{suffix}"
     result = transform(spark.table(name))
     _writer(result, fmt, location).mode("errorifexists").saveAsTable(staged)
     spark.sql(f"ALTER TABLE {name} RENAME TO {retired}")
@@ -109,5 +110,5 @@ def rewrite_table_in_place(
     except Exception:
         spark.sql(f"ALTER TABLE {retired} RENAME TO {name}")
         raise
-    spark.sql(f"DROP TABLE {retired}")
     spark.catalog.refreshTable(name)
+    return retired

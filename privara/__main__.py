@@ -54,6 +54,7 @@ JOBS = {
     "read_directory": landing.read_directory,
     "landing_header_audit": landing.landing_header_audit,
     "ingest_file_stats": landing.ingest_file_stats,
+    "landing_quarantine_report": landing.landing_quarantine_report,
     "ingest_landing_files": landing.ingest_landing_files,
     "anonymize_customer_files": landing.anonymize_customer_files,
     "upsert_protected_customers": landing.upsert_protected_customers,

@@ -62,6 +62,19 @@ def ingest_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.delivery_stats(_lines(spark, tables_dir))
 
 
+def landing_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loaded delivery and reason: how many lines ingest quarantines, for follow-up with senders.
+
+    Covers the deliveries ingest loads (the first of each file name). Reasons:
+    blank_line, comment_line, broken_quotes, field_count, bad_value:<column>.
+    """
+    parsed = L.parse_first_deliveries(_lines(spark, tables_dir))
+    bad = parsed.where(F.col("reason").isNotNull())
+    return bad.groupBy("file_name", "arrived_at", "reason").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.min("line_no").alias("first_line_no")
+    )
+
+
 def read_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All landing files in one pass, fields as exact text bound by header name, with file name."""
     lines = _lines(spark, tables_dir)

@@ -121,3 +121,18 @@ def test_ingest_matches_python_reading(spark, request, which):
     for s in stats:
         assert s["loaded_rows"] == per_delivery.get((s["file_name"], s["arrived_at"]), 0)
         assert s["loaded_rows"] + s["malformed_lines"] == s["data_lines"]
+
+
+@pytest.mark.parametrize(
+    "name", ["ingest_landing_files", "read_directory", "ingest_file_stats", "landing_header_audit", "landing_quarantine_report"]
+)
+def test_cases_match_reference_sql(spark, cases, name):
+    from privara.plans import landing as LP
+    from privara.plans.reference_sql import reference_sql
+    from privara.session import new_run_dir
+    from tests.oracle import assert_same
+
+    folder = new_run_dir(spark, "landing_cases")
+    cases.write.parquet(f"{folder}/landing_lines.parquet")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    assert_same(getattr(LP, name)(spark, folder), reference_sql(name), local)

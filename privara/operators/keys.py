@@ -25,7 +25,7 @@ from privara.functions.crypto import (
     new_key,
     normalized_key,
 )
-from privara.session import checkpoint_root, ntz_literal, run_timestamp
+from privara.session import ntz_literal, run_timestamp
 from privara.sources.stores import Store, as_store
 
 KEY_SCHEMA = T.StructType(
@@ -79,12 +79,11 @@ BROADCAST_MAX_SUBJECTS = 1_000_000
 def keys_for_subjects(keys: DataFrame, subjects: DataFrame) -> DataFrame:
     """Only the key rows of ``subjects`` (column ``ID``), for small subject sets.
 
-    The subject set is materialized with a reliable checkpoint and counted;
-    when it is small (a micro-batch) it is broadcast into a semi-join, so the
-    key table is scanned but never shuffled. Larger sets use a shuffle join.
+    The subject set is counted first; when it is small (a micro-batch) it is
+    broadcast into a semi-join, so the key table is scanned but never shuffled.
+    Larger sets use a shuffle join.
     """
-    checkpoint_root(subjects.sparkSession)
-    ids = subjects.select("ID").where(F.col("ID").isNotNull()).distinct().checkpoint(eager=True)
+    ids = subjects.select("ID").where(F.col("ID").isNotNull()).distinct()
     if ids.count() <= BROADCAST_MAX_SUBJECTS:
         ids = F.broadcast(ids)
     return keys.join(ids, "ID", "left_semi")

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from privara.functions.crypto import (
     CIPHER_NAME,
@@ -24,7 +25,6 @@ from privara.functions.crypto import (
     normalized_key,
 )
 from privara.functions.hashing import hmac_sha256_hex, sha256_hex
-from privara.session import checkpoint_root
 
 PSEUDONYM = "customer_pseudo_id"
 _KEY = "__privara_key"
@@ -77,18 +77,18 @@ MAX_HOT_SUBJECTS = 100_000
 _HOT = "__privara_hot"
 
 
-def hot_subjects(df: DataFrame, subject: str) -> DataFrame:
-    """Subjects of ``df`` with more rows than the hot threshold (column ``__privara_hot``).
+def hot_subjects(df: DataFrame, subject: str) -> list:
+    """Subjects of ``df`` with more rows than the hot threshold, at most ``MAX_HOT_SUBJECTS + 1``.
 
     The per-subject counts are an aggregation with map-side combine, so the
-    hot subject itself never gathers in one task here. The result is
-    checkpointed (reliably) because it is used twice.
+    hot subject itself never gathers in one task here. Only the (bounded) list
+    of hot subject values reaches the driver: at most rows / threshold exist,
+    and the list is cut one past the limit to detect an overflow.
     """
-    spark = df.sparkSession
-    threshold = int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
-    checkpoint_root(spark)
+    threshold = int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
     counts = df.where(F.col(subject).isNotNull()).groupBy(F.col(subject).alias(_HOT)).agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") > threshold).select(_HOT).checkpoint(eager=True)
+    rows = counts.where(F.col("n") > threshold).select(_HOT).limit(MAX_HOT_SUBJECTS + 1).collect()
+    return [r[0] for r in rows]
 
 
 def join_keys(df: DataFrame, key_side: DataFrame, subject: str, how: str) -> DataFrame:
@@ -99,14 +99,15 @@ def join_keys(df: DataFrame, key_side: DataFrame, subject: str, how: str) -> Dat
     which is then free of the hot keys. The hot set is bounded by
     rows / threshold and its size is checked before it is broadcast.
     """
+
     def cond(left: DataFrame, right: DataFrame) -> Column:
         return left[subject] == right[_SID]
 
-    hot = hot_subjects(df, subject)
-    n_hot = hot.count()
-    if n_hot == 0 or n_hot > MAX_HOT_SUBJECTS:
+    hot_values = hot_subjects(df, subject)
+    if not hot_values or len(hot_values) > MAX_HOT_SUBJECTS:
         return df.join(key_side, cond(df, key_side), how)
-    hot_b = F.broadcast(hot)
+    schema = T.StructType([T.StructField(_HOT, df.schema[subject].dataType)])
+    hot_b = F.broadcast(df.sparkSession.createDataFrame([(v,) for v in hot_values], schema))
     hot_rows = df.join(hot_b, df[subject] == hot_b[_HOT], "left_semi")
     cold_rows = df.join(hot_b, df[subject] == hot_b[_HOT], "left_anti")
     hot_keys = key_side.join(hot_b, key_side[_SID] == hot_b[_HOT], "left_semi")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from privara.session import checkpoint_root, spread
+from privara.session import spread
 
 # Columns of the raw customer table loaded from landing files, in output order.
 LANDING_COLUMNS = ["ID", "NAME_", "EMAIL", "TCNUMBER", "TELNR", "SEGMENT", "BALANCE", "CITY", "BIRTH_DATE", "CONSENT"]
@@ -118,13 +118,12 @@ BROADCAST_MAX_DELIVERIES = 200_000
 def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Data lines joined to their delivery's header, by (file_name, arrived_at).
 
-    The header table has one row per delivery. It is materialized with a
-    reliable checkpoint and counted; when it is small enough it is broadcast
-    so that the (large) line table is never shuffled, otherwise the planner's
-    shuffle join is used (adaptive execution splits a very large file).
+    The header table has one row per delivery. It is counted first; when it is
+    small enough it is broadcast so that the (large) line table is never
+    shuffled, otherwise the planner's shuffle join is used (adaptive execution
+    splits a very large file). Counting reads only the header lines.
     """
-    checkpoint_root(headers.sparkSession)
-    h = headers.select("file_name", "arrived_at", "delimiter", "columns", "n_columns").checkpoint(eager=True)
+    h = headers.select("file_name", "arrived_at", "delimiter", "columns", "n_columns")
     if h.count() <= BROADCAST_MAX_DELIVERIES:
         h = F.broadcast(h)
     return spread(lines.where(F.col("line_no") > 1)).join(h, ["file_name", "arrived_at"], "inner")

@@ -128,7 +128,7 @@ def test_hot_subjects_split_gives_same_rows(spark, sf001):
     events = spark.read.parquet(os.path.join(sf001, "account_events.parquet"))
     spark.conf.set(HOT_ROWS_CONF, "500")
     try:
-        hot = {r[0] for r in hot_subjects(events, "ID").collect()}
+        hot = set(hot_subjects(events, "ID"))
         assert 7000000001 in hot
         assert_same(E.reveal_account_events(spark, sf001), reference_sql("reveal_account_events"), sf001)
     finally:

@@ -78,16 +78,16 @@ _HOT = "__privara_hot"
 
 
 def hot_subjects(df: DataFrame, subject: str) -> list:
-    """Subjects of ``df`` with more rows than the hot threshold, at most ``MAX_HOT_SUBJECTS + 1``.
+    """Subjects of ``df`` with more rows than the hot threshold.
 
     The per-subject counts are an aggregation with map-side combine, so the
-    hot subject itself never gathers in one task here. Only the (bounded) list
-    of hot subject values reaches the driver: at most rows / threshold exist,
-    and the list is cut one past the limit to detect an overflow.
+    hot subject itself never gathers in one task here. Only the list of hot
+    subject values reaches the driver, and it is bounded by construction: at
+    most rows / threshold subjects can exceed the threshold.
     """
     threshold = int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
     counts = df.where(F.col(subject).isNotNull()).groupBy(F.col(subject).alias(_HOT)).agg(F.count(F.lit(1)).alias("n"))
-    rows = counts.where(F.col("n") > threshold).select(_HOT).limit(MAX_HOT_SUBJECTS + 1).collect()
+    rows = counts.where(F.col("n") > threshold).select(_HOT).collect()
     return [r[0] for r in rows]
 
 

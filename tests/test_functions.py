@@ -56,6 +56,7 @@ def _keyed(spark, rows):
 
 
 def test_encrypt_round_trip_randomized_and_null(spark):
+    # Made-up key for the test.
     key = bytes(range(32))
     df = _keyed(spark, [("same", key), ("same", key), ("", key), ("Çağrı Öztürk 😀", key), (None, key)])
     enc = df.select("v", "k", crypto.encrypt("v", "k").alias("c"))
@@ -71,6 +72,7 @@ def test_encrypt_round_trip_randomized_and_null(spark):
 
 
 def test_wrong_key_or_altered_ciphertext_fails(spark):
+    # Made-up keys and a deliberately altered ciphertext, for the test.
     key, other = bytes(32), bytes([1] * 32)
     enc = _keyed(spark, [("secret value", key)]).select(crypto.encrypt("v", "k").alias("c")).collect()[0]["c"]
     schema = T.StructType([T.StructField("c", T.BinaryType()), T.StructField("k", T.BinaryType())])
@@ -83,6 +85,7 @@ def test_wrong_key_or_altered_ciphertext_fails(spark):
 
 
 def test_key_normalization(spark):
+    # Made-up stored keys for the test: raw, legacy text, and three malformed ones.
     raw = bytes(range(32))
     text = base64.urlsafe_b64encode(bytes(range(100, 132)))
     rows = [(1, raw), (2, text), (3, b"x" * 16), (4, b"!" * 44), (5, b"y" * 33)]

@@ -54,10 +54,20 @@ def linking_edges(edges: DataFrame, max_subjects: int = 100) -> DataFrame:
     return with_node.join(linking, "node", "left_semi")
 
 
+def _label_total(labels: DataFrame):
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)")).alias("t")).first()["t"]
+
+
 def connected_components(subjects: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``ID``, ``group_id`` (least ID of its component) for every subject in ``subjects``."""
+    """``ID``, ``group_id`` (least ID of its component) for every subject in ``subjects``.
+
+    Labels only ever decrease, so the rounds have converged exactly when the
+    (exact, decimal) sum of all labels stops changing; that check is one small
+    aggregation instead of a join of old and new labels.
+    """
     labels = subjects.select("ID", F.col("ID").alias("label")).checkpoint()
     e = edges.checkpoint()
+    total = _label_total(labels)
     for round_no in range(1, max_rounds + 1):
         node_min = e.join(labels, "ID").groupBy("node").agg(F.min("label").alias("node_label"))
         offered = e.join(node_min, "node").groupBy("ID").agg(F.min("node_label").alias("offer"))
@@ -65,14 +75,14 @@ def connected_components(subjects: DataFrame, edges: DataFrame, max_rounds: int
             "ID", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
         )
         parent = step.select(F.col("ID").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parent, "label", "left").select(
+        labels = step.join(parent, "label", "left").select(
             "ID", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "ID").where(F.col("label") != F.col("old")).count()
-        labels = jumped
-        _log.info("linkage round %d: %d labels changed", round_no, changed)
-        if changed == 0:
+        new_total = _label_total(labels)
+        _log.info("linkage round %d: label total %s", round_no, new_total)
+        if new_total == total:
             return labels.withColumnRenamed("label", "group_id")
+        total = new_total
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 

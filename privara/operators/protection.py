@@ -77,6 +77,17 @@ MAX_HOT_SUBJECTS = 100_000
 _HOT = "__privara_hot"
 
 
+def hot_threshold(spark) -> int:
+    """Rows above which a subject counts as hot (``spark.privara.hotSubjectRows``)."""
+    return int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
+
+
+def hot_from_counts(counts: DataFrame, subject: str, n: str = "n") -> list:
+    """Hot subject values from per-subject row counts (bounded: rows / threshold at most)."""
+    limit = hot_threshold(counts.sparkSession)
+    return [r[0] for r in counts.where(F.col(n) > limit).select(subject).collect()]
+
+
 def hot_subjects(df: DataFrame, subject: str) -> list:
     """Subjects of ``df`` with more rows than the hot threshold.
 
@@ -85,25 +96,25 @@ def hot_subjects(df: DataFrame, subject: str) -> list:
     subject values reaches the driver, and it is bounded by construction: at
     most rows / threshold subjects can exceed the threshold.
     """
-    threshold = int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
     counts = df.where(F.col(subject).isNotNull()).groupBy(F.col(subject).alias(_HOT)).agg(F.count(F.lit(1)).alias("n"))
-    rows = counts.where(F.col("n") > threshold).select(_HOT).collect()
-    return [r[0] for r in rows]
+    return hot_from_counts(counts, _HOT)
 
 
-def join_keys(df: DataFrame, key_side: DataFrame, subject: str, how: str) -> DataFrame:
+def join_keys(df: DataFrame, key_side: DataFrame, subject: str, how: str, hot_values: list | None = None) -> DataFrame:
     """Join rows to their subject's key row (``__privara_subject``), splitting hot subjects off.
 
     Rows of hot subjects (see :func:`hot_subjects`) are joined to a broadcast of
     just those subjects' keys; all other rows take the ordinary shuffle join,
     which is then free of the hot keys. The hot set is bounded by
-    rows / threshold and its size is checked before it is broadcast.
+    rows / threshold and its size is checked before it is broadcast. Callers
+    that already counted rows per subject pass ``hot_values``.
     """
 
     def cond(left: DataFrame, right: DataFrame) -> Column:
         return left[subject] == right[_SID]
 
-    hot_values = hot_subjects(df, subject)
+    if hot_values is None:
+        hot_values = hot_subjects(df, subject)
     if not hot_values or len(hot_values) > MAX_HOT_SUBJECTS:
         return df.join(key_side, cond(df, key_side), how)
     schema = T.StructType([T.StructField(_HOT, df.schema[subject].dataType)])
@@ -116,8 +127,8 @@ def join_keys(df: DataFrame, key_side: DataFrame, subject: str, how: str) -> Dat
     return cold.unionByName(warm)
 
 
-def _attach_keys(df: DataFrame, keys: DataFrame, subject: str) -> DataFrame:
-    return join_keys(df, _key_side(keys), subject, "left")
+def _attach_keys(df: DataFrame, keys: DataFrame, subject: str, hot_values: list | None = None) -> DataFrame:
+    return join_keys(df, _key_side(keys), subject, "left", hot_values)
 
 
 def _refuse_encrypted(df: DataFrame, targets: Sequence[str]) -> None:
@@ -218,6 +229,7 @@ def protect_rows(
     pseudonym_of: str | None = "EMAIL",
     pseudonym: str = PSEUDONYM,
     secret: str | None = None,
+    hot_values: list | None = None,
 ) -> DataFrame:
     """Pseudonymize (from clear text) and then encrypt ``columns``; one join to the keys.
 
@@ -229,7 +241,7 @@ def protect_rows(
         df = pseudonymize(df, pseudonym_of, pseudonym, secret)
     targets = [resolve_column(df, c) for c in columns]
     _refuse_encrypted(df, targets)
-    joined = _attach_keys(df.where(F.col(subject).isNotNull()), keys, subject)
+    joined = _attach_keys(df.where(F.col(subject).isNotNull()), keys, subject, hot_values)
     # A stored but unusable key: the row belongs in quarantine, not in the output.
     joined = joined.where(~(F.col(_HAS_KEY_ROW).isNotNull() & F.col(_KEY).isNull()))
     return joined.select(*_encrypted_projection(df, targets, subject))

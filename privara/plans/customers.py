@@ -21,6 +21,7 @@ from privara.operators.protection import (
     PSEUDONYM,
     decrypt_columns,
     encrypt_columns,
+    hot_from_counts,
     protect_rows,
     pseudonymize as add_pseudonym,
     split_protectable,
@@ -89,8 +90,14 @@ def protect_table(
     stored = K.read_key_table(spark, keys)
     protectable, quarantined = split_protectable(data, stored, subject)
     as_store(quarantine).write(quarantined, mode="overwrite")
-    K.issue_keys(spark, protectable, keys, subject, created_at)
-    rows = protect_rows(data, K.read_key_table(spark, keys), columns, subject, pseudonym_of)
+    # One count per subject serves both key issuing and the hot-subject split.
+    counts = protectable.groupBy(F.col(subject).alias("ID")).agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        K.issue_keys(spark, counts, keys, "ID", created_at)
+        hot = hot_from_counts(counts, "ID")
+    finally:
+        counts.unpersist()
+    rows = protect_rows(data, K.read_key_table(spark, keys), columns, subject, pseudonym_of, hot_values=hot)
     as_store(protected).write(rows, mode="overwrite")
 
 

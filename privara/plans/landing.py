@@ -18,7 +18,7 @@ from privara.plans.customers import new_store, protect_customer_store
 from privara.plans.inputs import resolve_secret, table
 from privara.session import new_run_dir
 from privara.sources import landing as L
-from privara.sources.stores import Store
+from privara.sources.stores import Store, as_store
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,15 +122,17 @@ def anonymize_customer_files(spark: SparkSession, tables_dir: str, secret: str |
 
 
 def merge_landing_into_protected(
-    spark: SparkSession, protected: DataFrame, lines: DataFrame, key_path: str | Store
-) -> DataFrame:
-    """Protected table merged with landed rows by ID, latest version winning.
+    spark: SparkSession, protected: DataFrame, lines: DataFrame, key_path: str | Store, output: str | Store
+) -> None:
+    """Write the protected table merged with landed rows by ID, latest version winning, to ``output``.
 
     Landing rows take ``UPDATED_AT`` = arrival and ``source_file`` = file name.
     Ties prefer the landing row, then the greater line number, then the greater
     file name. A landing row already merged by an earlier run (same ID, time
     and file) is skipped, so merging twice gives the same bytes. Only winning
-    landing rows are encrypted, after their subjects' keys are stored.
+    landing rows are encrypted, after their subjects' keys are stored. The
+    winners are computed once and kept (persisted, never written in clear)
+    for the key issue, the hot-subject count and the final write.
     """
     cols = protected.columns
     parsed = L.parse_first_deliveries(lines)
@@ -161,28 +163,29 @@ def merge_landing_into_protected(
         F.col("line_no").alias("_line_no"),
     )
     both = side_a.unionByName(side_b)
-    winners = latest_per_key(both, "ID", ["UPDATED_AT", "_landing", "_line_no", "source_file"])
-    new_rows = winners.where(F.col("_landing") == 1)
-    K.issue_keys(spark, new_rows, key_path)
-    keys = K.read_key_table(spark, key_path)
-    fresh = protect_rows(
-        new_rows.select(*[c for c in cols if c not in ("EMAIL", PSEUDONYM)], F.col("_clear").alias("EMAIL")),
-        keys,
-        ["EMAIL"],
-    )
-    kept = winners.where(F.col("_landing") == 0).select(
-        *[F.col("_cipher").alias("EMAIL", metadata=email_meta) if c == "EMAIL" else F.col(c) for c in cols]
-    )
-    return kept.unionByName(fresh.select(*cols))
+    winners = latest_per_key(both, "ID", ["UPDATED_AT", "_landing", "_line_no", "source_file"]).persist()
+    try:
+        new_rows = winners.where(F.col("_landing") == 1)
+        K.issue_keys(spark, new_rows, key_path)
+        keys = K.read_key_table(spark, key_path)
+        fresh = protect_rows(
+            new_rows.select(*[c for c in cols if c not in ("EMAIL", PSEUDONYM)], F.col("_clear").alias("EMAIL")),
+            keys,
+            ["EMAIL"],
+            hot_values=[],  # one winner per subject: no subject can be hot
+        )
+        kept = winners.where(F.col("_landing") == 0).select(
+            *[F.col("_cipher").alias("EMAIL", metadata=email_meta) if c == "EMAIL" else F.col(c) for c in cols]
+        )
+        as_store(output).write(kept.unionByName(fresh.select(*cols)))
+    finally:
+        winners.unpersist()
 
 
 def upsert_protected_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newly landed customers merged into the protected table by ID (latest wins), stored and read back."""
     store = protect_customer_store(spark, tables_dir, "upsert_protected_customers")
-    merged = merge_landing_into_protected(
-        spark, store.read_protected(spark), _lines(spark, tables_dir), store.keys
-    )
     out = new_store(spark, "upsert_protected_customers", "protected_customers_merged", base=store.base,
                     keys=store.keys).protected
-    out.write(merged)
+    merge_landing_into_protected(spark, store.read_protected(spark), _lines(spark, tables_dir), store.keys, out)
     return out.read(spark)

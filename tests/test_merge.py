@@ -21,10 +21,10 @@ def _rows(df):
 def test_merge_is_idempotent_and_latest_wins(spark, sf0001):
     store = C.protect_customer_store(spark, sf0001, "test_merge")
     lines = spark.read.parquet(os.path.join(sf0001, "landing_lines.parquet"))
-    merged = LP.merge_landing_into_protected(spark, store.read_protected(spark), lines, store.keys)
-    merged.write.parquet(store.base + "/merged_once")
+    LP.merge_landing_into_protected(spark, store.read_protected(spark), lines, store.keys, store.base + "/merged_once")
     first = spark.read.parquet(store.base + "/merged_once")
-    again = LP.merge_landing_into_protected(spark, first, lines, store.keys)
+    LP.merge_landing_into_protected(spark, first, lines, store.keys, store.base + "/merged_twice")
+    again = spark.read.parquet(store.base + "/merged_twice")
     assert _rows(first) == _rows(again)
     assert first.groupBy("ID").count().where("count > 1").count() == 0
     assert first.where(F.col("ID").isNull()).count() == 0

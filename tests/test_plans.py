@@ -63,3 +63,17 @@ def test_fakes_do_not_depend_on_partitioning(spark, sf001):
     left = sorted((tuple(r) for r in a.drop("k").collect()), key=repr)
     right = sorted((tuple(r) for r in b.collect()), key=repr)
     assert left == right
+
+
+def test_key_table_is_not_shuffled_in_reveal(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store = customers.protect_customer_store(spark, sf0001, "plan_reveal")
+        df = customers.reveal(spark, store)
+        df.write.format("noop").mode("overwrite").save()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        key_scans = [line for line in plan.split("\n") if "FileScan" in line and "_keys" in line]
+        assert key_scans and all("Bucketed: true" in line for line in key_scans)
+        assert plan.count("Exchange hashpartitioning") == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -77,3 +77,13 @@ def test_key_table_is_not_shuffled_in_reveal(spark, sf0001):
         assert plan.count("Exchange hashpartitioning") == 1
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from privara.session import spread
+
+    narrow = spark.range(100).coalesce(1)
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(0, 100, 1, cores * 2)
+    assert "Exchange" not in _plan(spread(wide))

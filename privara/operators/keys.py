@@ -179,3 +179,19 @@ def rotation_plan(keys: DataFrame, rotate_before: _dt.datetime, created_at: _dt.
         new_key(F.col("ID")).alias("encryption_key"),
         ntz_literal(ts).alias("created_at"),
     )
+
+
+def compact_key_table(spark: SparkSession, source: str | Store, target: Store) -> Store:
+    """Rewrite a key table that grew by many appends into ``target``, one file per bucket.
+
+    Every row is copied byte for byte; the row count is checked before the
+    new table is handed back. The source is left in place for its owner to
+    retire once readers have moved to the target.
+    """
+    keys = read_key_table(spark, source)
+    expected = keys.count()
+    target.write(keys)
+    written = read_key_table(spark, target).count()
+    if written != expected:
+        raise RuntimeError(f"compacted key table has {written} rows, expected {expected}")
+    return target

@@ -133,3 +133,17 @@ def test_hot_subjects_split_gives_same_rows(spark, sf001):
         assert_same(E.reveal_account_events(spark, sf001), reference_sql("reveal_account_events"), sf001)
     finally:
         spark.conf.unset(HOT_ROWS_CONF)
+
+
+def test_compact_key_table_keeps_every_key(spark, people):
+    from privara.sources.stores import bucketed
+    from privara.session import new_table_name
+
+    base = new_run_dir(spark, "test_compact")
+    source = bucketed(spark, f"{base}/keys", new_table_name("keys"), buckets=4)
+    K.issue_keys(spark, people.where("ID <= 2"), source)
+    K.issue_keys(spark, people, source)
+    target = K.compact_key_table(spark, source, bucketed(spark, f"{base}/keys2", new_table_name("keys2"), buckets=4))
+    before = sorted((r["ID"], bytes(r["encryption_key"])) for r in K.read_key_table(spark, source).collect())
+    after = sorted((r["ID"], bytes(r["encryption_key"])) for r in K.read_key_table(spark, target).collect())
+    assert before == after and len(after) == 4

@@ -9,7 +9,7 @@ its own. Most windows occur once, so a count-min sketch sorts those out first:
    smallest hash), which neighbouring windows share, so a sixth of the cells
    serves. Cells are added up by cell range; what stays is one bit for each
    cell, set if its count is two or more. Counts can only be too high.
-2. Windows whose cells are all set are grouped by a 128-bit hash of their words.
+2. Windows whose cells are all set are grouped by hashes of their words, 160 bits in all.
    Within a slice only the first of equal windows is passed on, so even a passage
    that half the corpus shares sends few rows to any group.
 3. Documents get the starts of their repeated windows and are rewritten.
@@ -97,7 +97,12 @@ def _sketch(docs: DataFrame, size: int, bits: int) -> np.ndarray:
 
 
 def _repeats(docs: DataFrame, size: int, bits: int, sketch) -> DataFrame:
-    """Windows that may be repeated: ``h1``, ``h2`` of their words, ``doc_id``, ``pos``; and per text those already known to be repeats (``known``)."""
+    """Windows that may be repeated, and per text those already known to be repeats (``known``).
+
+    A row has the hashes ``h1``, ``h2`` of successive windows with one word group
+    (``group``), and where the first begins: its word number in the upper half of
+    ``pos``, the text's checksum in the lower.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, second, seen = RangeHash(1), RangeHash(2), sketch.value
@@ -107,7 +112,7 @@ def _repeats(docs: DataFrame, size: int, bits: int, sketch) -> DataFrame:
                 maybe = np.ones(len(s.starts), bool)
                 for row, cell in zip(seen, s.cells(bits, s.least), strict=True):
                     maybe &= (row[cell >> np.uint64(3)] >> (np.uint64(7) - (cell & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
-                starts, text = s.starts[maybe], s.text[maybe]
+                starts, text, at, group = (x[maybe] for x in (s.starts, s.text, s.at, s.least))
                 if not len(starts):
                     continue
                 h1 = windows(s.hashes, size)[starts]
@@ -120,22 +125,20 @@ def _repeats(docs: DataFrame, size: int, bits: int, sketch) -> DataFrame:
                 head = np.concatenate([[True], ~same])
                 lead = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
                 later = (doc[text[order]] != doc[text[lead]]) | (pos[order] != pos[lead])
-                firsts, known = order[head], np.sort(order[later])
+                firsts, known = np.sort(order[head]), np.sort(order[later])
                 owner, cut = np.unique(text[known], return_index=True)
                 lists = [x.astype("<i4").tobytes() for x in np.split((pos[known] >> 32), cut[1:])] if len(owner) else []
-                none = len(owner)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate([h1[firsts].view(np.int64), s.starts[:0], owner * 0x9E3779B9 + doc[owner]])),
-                        pa.array(np.concatenate([h2[firsts].view(np.int64), np.zeros(none, np.int64)])),
-                        pa.array(np.concatenate([doc[text[firsts]], doc[owner]])),
-                        pa.array(np.concatenate([pos[firsts], mark[owner]])),
-                        pa.array([None] * len(firsts) + lists, pa.binary()),
-                    ],
-                    names=["h1", "h2", "doc_id", "pos", "known"],
-                )
+                # Neighbours that share their word group travel as one row.
+                new = np.ones(len(firsts), bool)
+                new[1:] = (starts[firsts[1:]] != starts[firsts[:-1]] + 1) | (at[firsts[1:]] != at[firsts[:-1]])
+                lead = firsts[new]
+                borders = pa.array(np.append(np.flatnonzero(new), [len(firsts)] * (1 + len(owner))), pa.int32())
+                hashes = [pa.ListArray.from_arrays(borders, pa.array(x)) for x in (h1[firsts].view(np.int64), h2[firsts].view(np.int64).astype(np.int32))]
+                columns = [(group[lead].view(np.int64), doc[owner] * 0x9E3779B9 + owner), (doc[text[lead]], doc[owner]), (pos[lead], mark[owner])]
+                lists = pa.array([None] * len(lead) + lists, pa.binary())
+                yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(c)) for c in columns), *hashes, lists], names=["group", "doc_id", "pos", "h1", "h2", "known"])
 
-    return docs.select("doc_id", "mark", "text").mapInArrow(run, "h1 long, h2 long, doc_id long, pos long, known binary")
+    return docs.select("doc_id", "mark", "text").mapInArrow(run, "group long, doc_id long, pos long, h1 array<long>, h2 array<int>, known binary")
 
 
 def _rewrite(size: int):
@@ -173,8 +176,11 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20, max_sketch_bits: i
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(max_sketch_bits, max(12, int(total // 10).bit_length()))
     sketch = docs.sparkSession.sparkContext.broadcast(_sketch(given, size, bits))
-    own = Window.partitionBy("h1", "h2")
-    rows = _repeats(given, size, bits, sketch).withColumn("first", F.min(F.when(F.col("known").isNull(), F.struct("doc_id", "pos"))).over(own))
+    runs = _repeats(given, size, bits, sketch).repartition("group")
+    rows = runs.select("group", "doc_id", "pos", "known", F.posexplode_outer(F.arrays_zip("h1", "h2")).alias("k", "h"))
+    rows = rows.select("group", "doc_id", (F.col("pos") + F.shiftleft(F.coalesce("k", F.lit(0)).cast("long"), 32)).alias("pos"), "known", "h.h1", "h.h2")
+    own = Window.partitionBy("group", "h1", "h2")  # rows of a group are together already
+    rows = rows.withColumn("first", F.min(F.when(F.col("known").isNull(), F.struct("doc_id", "pos"))).over(own))
     rows = rows.where(F.col("known").isNotNull() | (F.struct("doc_id", "pos") > F.col("first")))
     starts = rows.groupBy("doc_id", F.col("pos").bitwiseAND(F.lit(0xFFFFFFFF)).alias("mark")).agg(F.collect_list(F.when(F.col("known").isNull(), F.col("pos"))).alias("pos"), F.collect_list("known").alias("known"))
     both = given.join(starts, ["doc_id", "mark"], "left").select("doc_id", "text", "pos", "known")

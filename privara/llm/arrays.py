@@ -22,7 +22,7 @@ _CHUNK = 1 << 21
 _MASK = (1 << 64) - 1
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """``batch`` cut into runs of rows with at most ``limit`` text bytes each; a longer text comes alone."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)

@@ -103,7 +103,7 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 0
         packer = _Packer(capacity, TaskContext.get().partitionId() << 40)
         end = np.array([end_id], "<u4")
         for batch in batches:
-            for part in text_slices(batch, limit=1 << 24):
+            for part in text_slices(batch, limit=1 << 22):
                 ids, first = encode(part.column("text"))
                 for k, doc in enumerate(part.column("doc_id").to_pylist()):
                     packer.add(doc, np.concatenate([ids[first[k] : first[k + 1]], end]))

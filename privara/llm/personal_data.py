@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from privara.llm.arrays import text_slices
+
 KINDS = ("email", "ip", "card", "phone")
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("disguised", T.BooleanType())]))
 
@@ -198,7 +200,8 @@ def mask_identifiers(docs: DataFrame, text_column: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             k = batch.schema.get_field_index(text_column)
-            column = batch.column(k)
-            yield batch.set_column(k, text_column, pa.array([mask(t) for t in column.to_pylist()], column.type))
+            for part in text_slices(batch, text_column):
+                column = part.column(k)
+                yield part.set_column(k, text_column, pa.array([mask(t) for t in column.to_pylist()], column.type))
 
     return docs.mapInArrow(run, docs.schema)

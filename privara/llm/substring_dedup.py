@@ -63,7 +63,7 @@ def _sketch(docs: DataFrame, size: int, bits: int) -> np.ndarray:
     def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RangeHash(1)
         for batch in batches:
-            for part in text_slices(batch, limit=1 << 23):
+            for part in text_slices(batch, limit=1 << 22):
                 s = _Slice(part.column("text"), size, hasher)
                 new = np.ones(len(s.at), bool)
                 new[1:] = s.at[1:] != s.at[:-1]
@@ -107,7 +107,7 @@ def _repeats(docs: DataFrame, size: int, bits: int, sketch) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, second, seen = RangeHash(1), RangeHash(2), sketch.value
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=1 << 22):
                 s = _Slice(part.column("text"), size, hasher)
                 maybe = np.ones(len(s.starts), bool)
                 for row, cell in zip(seen, s.cells(bits, s.least), strict=True):

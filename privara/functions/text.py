@@ -14,7 +14,7 @@ def digits_only(value: Column) -> Column:
 def national_phone_digits(value: Column) -> Column:
     """Digits of a phone number with a leading country code 90 replaced by 0."""
     d = digits_only(value)
-    return F.when(d.startswith("90"), F.concat(F.lit("0"), F.substring(d, 3, 1 << 20))).otherwise(d)
+    return F.when(d.startswith("90"), F.concat(F.lit("0"), F.substr(d, F.lit(3)))).otherwise(d)
 
 
 def regex_literal(value: Column) -> Column:

@@ -32,7 +32,7 @@ def subject_identifiers(people: DataFrame, subject: str = "ID", email: str = "EM
         F.length("p") >= MIN_PHONE_DIGITS
     )
     phones = digits.select("ID", F.col("p").alias("ident"))
-    short = digits.where(F.col("p").startswith("0")).select("ID", F.substring("p", 2, 1 << 20).alias("ident"))
+    short = digits.where(F.col("p").startswith("0")).select("ID", F.substr(F.col("p"), F.lit(2)).alias("ident"))
     return emails.unionByName(phones).unionByName(short).where(F.col("ident") != "").distinct()
 
 

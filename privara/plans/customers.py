@@ -79,17 +79,22 @@ def protect_table(
     subject: str = "ID",
     pseudonym_of: str | None = "EMAIL",
     created_at: _dt.datetime | None = None,
+    secret: str | None = None,
 ) -> None:
     """Protect ``data`` into ``protected``, using and extending the key table ``keys``.
 
-    1. Rows with a NULL subject or an unusable stored key go to the quarantine table.
+    1. Rows with a NULL subject or an unusable stored key go to the quarantine table,
+       with the pseudonym but without ``columns``: no clear value is stored.
     2. Subjects without a stored key get one, appended to the key table before any use.
     3. The pseudonym is taken from clear text, ``columns`` are encrypted and the
-       result written; the key never reaches the output.
+       result written; the key never reaches the output. With a ``secret`` it is a
+       keyed one, which nobody can confirm by hashing a guess.
     """
     stored = K.read_key_table(spark, keys)
     protectable, quarantined = split_protectable(data, stored, subject)
-    as_store(quarantine).write(quarantined, mode="overwrite")
+    if pseudonym_of:
+        quarantined = add_pseudonym(quarantined, pseudonym_of, secret=secret)
+    as_store(quarantine).write(quarantined.drop(*columns), mode="overwrite")
     # One count per subject serves both key issuing and the hot-subject split.
     counts = protectable.groupBy(F.col(subject).alias("ID")).agg(F.count(F.lit(1)).alias("n")).persist()
     try:
@@ -97,7 +102,7 @@ def protect_table(
         hot = hot_from_counts(counts, "ID")
     finally:
         counts.unpersist()
-    rows = protect_rows(data, K.read_key_table(spark, keys), columns, subject, pseudonym_of, hot_values=hot)
+    rows = protect_rows(data, K.read_key_table(spark, keys), columns, subject, pseudonym_of, secret=secret, hot_values=hot)
     as_store(protected).write(rows, mode="overwrite")
 
 
@@ -201,7 +206,11 @@ def protect_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_unkeyed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer rows protection must refuse (NULL ID or unusable stored key), with the reason."""
-    return protect_customer_store(spark, tables_dir, "quarantine").read_quarantine(spark)
+    store = new_store(spark, "quarantine", "protected_customers")
+    K.seed_key_table(table(spark, tables_dir, "key_store"), store.keys)
+    _, refused = split_protectable(table(spark, tables_dir, "person_records"), K.read_key_table(spark, store.keys), "ID")
+    store.quarantine.write(refused)
+    return store.read_quarantine(spark)
 
 
 def protected_view(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from privara.operators import keys as K
 from privara.operators.history import latest_per_key, one_per_key
 from privara.operators.linkage import link_identities
 from privara.operators.notes import mask_notes
-from privara.operators.profiling import approx_distinct_by, exact_decimal_sum, exact_sum, month_start
+from privara.operators.profiling import approx_distinct_by, exact_sum, month_start
 from privara.operators.protection import PSEUDONYM, decrypt_columns
 from privara.plans.customers import ProtectedStore, new_store, protect_table
 from privara.plans.inputs import resolve_secret, table
@@ -105,7 +105,7 @@ def segment_activity_on_protected(spark: SparkSession, tables_dir: str) -> DataF
                              ["UPDATED_AT", "source_file"]).select("ID", "SEGMENT")
     events = dedupe_events(_events(spark, tables_dir).select("event_id", "ID", "event_ts", "amount"))
     per_month = events.where(F.col("ID").isNotNull()).groupBy("ID", month_start("event_ts").alias("month")).agg(
-        F.count(F.lit(1)).alias("n_events"), exact_decimal_sum("amount").alias("total_amount")
+        F.count(F.lit(1)).alias("n_events"), exact_sum("amount").alias("total_amount")
     )
     joined = per_month.join(current, "ID", "inner")
     return joined.groupBy("SEGMENT", "month").agg(

@@ -142,12 +142,13 @@ def merge_landing_into_protected(
         .withColumn("UPDATED_AT", F.col("arrived_at"))
         .withColumn("REMARKS", F.lit(None).cast("string"))
     )
+    # One winner per subject first: else, once it is merged, the next best version would come in its place.
+    landed = latest_per_key(landed, "ID", ["UPDATED_AT", "line_no", "source_file"])
     landed = landed.join(
         protected.select("ID", "UPDATED_AT", "source_file"), ["ID", "UPDATED_AT", "source_file"], "left_anti"
     )
     email_meta = protected.schema["EMAIL"].metadata
-    current = latest_per_key(protected, "ID", ["UPDATED_AT", "source_file"])
-    side_a = current.select(
+    side_a = protected.select(
         *[F.col(c) for c in cols if c != "EMAIL"],
         F.col("EMAIL").alias("_cipher"),
         F.lit(None).cast("string").alias("_clear"),

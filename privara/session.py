@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import re
 import tempfile
 import uuid
 
@@ -40,11 +41,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     Read from the session; only when it is unset is a local folder made and
-    registered, which is fine for tests but not for a cluster.
+    registered, and only when everything runs in one local process.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not root:
         root = tempfile.mkdtemp(prefix="privara-checkpoints-")
         _log.warning("spark.checkpoint.dir is unset; using local folder %s", root)

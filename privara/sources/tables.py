@@ -28,13 +28,35 @@ def _writer(df: DataFrame, fmt: str, location: str | None):
     return w
 
 
-def write_table_replace(df: DataFrame, name: str, location: str | None = None, fmt: str = "parquet") -> None:
+def _swap_in(spark: SparkSession, name: str, staged: str, suffix: str) -> str:
+    """Give ``staged`` the name of table ``name``; the old table stays under the returned name."""
+    retired = f"{name}__previous_{suffix}"
+    spark.sql(f"ALTER TABLE {name} RENAME TO {retired}")
+    try:
+        spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {retired} RENAME TO {name}")
+        raise
+    spark.catalog.refreshTable(name)
+    return retired
+
+
+def write_table_replace(df: DataFrame, name: str, location: str | None = None, fmt: str = "parquet") -> str | None:
     """Overwrite table ``name`` with ``df``: rows and schema both replaced.
 
-    Creates the table if it does not exist. ``df`` must not read ``name``
-    itself; use :func:`rewrite_table_in_place` for that.
+    Creates the table if it does not exist. Otherwise ``df`` is written in full
+    to a new folder first, so a job that fails leaves the old table as it was.
+    The previous version stays registered under the returned name for its owner
+    to drop. ``location`` must not be the old table's.
     """
-    _writer(df, fmt, location).mode("overwrite").saveAsTable(name)
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        _writer(df, fmt, location).mode("errorifexists").saveAsTable(name)
+        return None
+    suffix = uuid.uuid4().hex[:10]
+    staged = f"{name}__staged_{suffix}"
+    _writer(df, fmt, location).mode("errorifexists").saveAsTable(staged)
+    return _swap_in(spark, name, staged, suffix)
 
 
 def _comparable(dtype: T.DataType) -> str:
@@ -42,17 +64,19 @@ def _comparable(dtype: T.DataType) -> str:
 
 
 def write_table_keep_schema(spark: SparkSession, df: DataFrame, name: str, location: str | None = None,
-                            fmt: str = "parquet") -> None:
+                            fmt: str = "parquet") -> str | None:
     """Overwrite the rows of table ``name`` but never its schema.
 
     Columns are matched by name (case-insensitively), whatever their order in
     ``df``. A write whose column names or types differ from the table's is
     rejected before anything is written, leaving the table as it was. If the
-    table does not exist, the write creates it.
+    table does not exist, the write creates it. Rows go to a new table of the
+    same layout first, so a job that fails part way leaves the old rows in
+    place; the previous version stays registered under the returned name.
     """
     if not spark.catalog.tableExists(name):
         _writer(df, fmt, location).mode("errorifexists").saveAsTable(name)
-        return
+        return None
     target = spark.table(name).schema
     given = {f.name.lower(): f for f in df.schema.fields}
     wanted = {f.name.lower(): f for f in target.fields}
@@ -68,7 +92,13 @@ def write_table_keep_schema(spark: SparkSession, df: DataFrame, name: str, locat
     if wrong:
         raise SchemaMismatchError(f"table {name}: column types differ: {'; '.join(wrong)}")
     ordered = df.select(*[df[given[f.name.lower()].name].alias(f.name) for f in target.fields])
-    ordered.write.insertInto(name, overwrite=True)
+    suffix = uuid.uuid4().hex[:10]
+    staged = f"{name}__staged_{suffix}"
+    place = location or table_location(spark, name)
+    where = f" LOCATION '{place.rstrip('/')}-{suffix}'" if place else ""
+    spark.sql(f"CREATE TABLE {staged} LIKE {name}{where}")
+    ordered.write.insertInto(staged)
+    return _swap_in(spark, name, staged, suffix)
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
@@ -101,14 +131,6 @@ def rewrite_table_in_place(
         raise ValueError(f"table {name} does not exist")
     suffix = uuid.uuid4().hex[:10]
     staged = f"{name}__staged_{suffix}"
-    retired = f"{name}__previous_{suffix}"
     result = transform(spark.table(name))
     _writer(result, fmt, location).mode("errorifexists").saveAsTable(staged)
-    spark.sql(f"ALTER TABLE {name} RENAME TO {retired}")
-    try:
-        spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
-    except Exception:
-        spark.sql(f"ALTER TABLE {retired} RENAME TO {name}")
-        raise
-    spark.catalog.refreshTable(name)
-    return retired
+    return _swap_in(spark, name, staged, suffix)

@@ -1,20 +1,21 @@
-"""Continuous activity-feed jobs: drop repeated deliveries, pseudonymize, append.
+"""Continuous activity-feed jobs: drop repeated deliveries, pseudonymize, store.
 
 Repeated deliveries of an event are identical and carry the same
-``ingested_at``. ``dropDuplicatesWithinWatermark`` on ``event_id`` with a
-watermark on ``ingested_at`` keeps each id in state only until the watermark
-passes it, so state stays bounded however long the stream runs. Late events
-(``event_ts`` long before ``ingested_at``) are unaffected: lateness is
-measured on arrival time, and the feed arrives in ``ingested_at`` order.
+``ingested_at``. The output is stored by the day of that time, so each
+micro-batch is compared with only the stored days that it contains. An event is
+kept however late or out of order it arrives, and no state grows with the feed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from privara.operators.keys import path_exists
 from privara.plans.events import pseudonymize_events
 
 EVENT_SCHEMA = T.StructType(
@@ -32,10 +33,6 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
-# How far behind the newest arrival a repeated delivery may still come in.
-DEFAULT_DUPLICATE_WINDOW = "1 day"
-
-
 def event_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of activity events arriving as Parquet files in ``folder``.
 
@@ -48,33 +45,48 @@ def event_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return reader.parquet(folder)
 
 
-def dedupe_stream(events: DataFrame, window: str = DEFAULT_DUPLICATE_WINDOW) -> DataFrame:
-    """Each event_id once: repeated deliveries within ``window`` of arrival are dropped.
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """All events stored under ``path`` by the jobs below."""
+    return spark.read.parquet(path).drop("batch_id", "ingest_day")
+
 
-    Watermarks need a TIMESTAMP column, so the arrival time is read as one
-    (session time zone) for the watermark only; the output keeps the original.
+def new_event_writer(output_path: str, finish: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores events whose ``event_id`` earlier batches have not stored.
+
+    Each batch has a folder of its own and overwrites it when it is replayed.
     """
-    marked = events.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-    return marked.withWatermark("_arrival", window).dropDuplicatesWithinWatermark(["event_id"]).drop("_arrival")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        day = F.to_date("ingested_at")
+        fresh = batch.dropDuplicates(["event_id"])
+        if path_exists(spark, output_path):
+            days = [r[0] for r in batch.select(day).distinct().collect()]
+            same_day = F.col("ingest_day").isin([d for d in days if d]) | (F.col("ingest_day").isNull() & F.lit(None in days))
+            stored = spark.read.parquet(output_path).where((F.col("batch_id") < batch_id) & same_day)
+            fresh = fresh.join(stored.select("event_id"), "event_id", "left_anti").select(batch.columns)
+        rows = finish(fresh) if finish else fresh
+        rows.withColumn("ingest_day", day).write.mode("overwrite").partitionBy("ingest_day").parquet(f"{output_path}/batch_id={batch_id}")
+
+    return write
 
 
-def _append(df: DataFrame, output_path: str, checkpoint: str, available_now: bool, name: str | None) -> StreamingQuery:
-    w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+def _start(events: DataFrame, writer, checkpoint: str, available_now: bool, name: str | None) -> StreamingQuery:
+    w = events.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start(output_path)
+    return w.start()
 
 
-def start_dedupe(events: DataFrame, output_path: str, checkpoint: str, window: str = DEFAULT_DUPLICATE_WINDOW,
-                 available_now: bool = False, name: str | None = None) -> StreamingQuery:
+def start_dedupe(events: DataFrame, output_path: str, checkpoint: str, available_now: bool = False,
+                 name: str | None = None) -> StreamingQuery:
     """Keep a deduplicated copy of the feed current at ``output_path``."""
-    return _append(dedupe_stream(events, window), output_path, checkpoint, available_now, name)
+    return _start(events, new_event_writer(output_path), checkpoint, available_now, name)
 
 
 def start_pseudonymize(events: DataFrame, output_path: str, checkpoint: str, secret: str,
-                       window: str = DEFAULT_DUPLICATE_WINDOW, available_now: bool = False,
-                       name: str | None = None) -> StreamingQuery:
-    """Append the deduplicated feed with subject IDs replaced by keyed pseudonyms."""
-    return _append(pseudonymize_events(dedupe_stream(events, window), secret), output_path, checkpoint,
-                   available_now, name)
+                       available_now: bool = False, name: str | None = None) -> StreamingQuery:
+    """Store the deduplicated feed with subject IDs replaced by keyed pseudonyms."""
+    writer = new_event_writer(output_path, lambda rows: pseudonymize_events(rows, secret))
+    return _start(events, writer, checkpoint, available_now, name)

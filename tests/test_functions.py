@@ -168,3 +168,22 @@ def test_any_text_round_trips(spark, text):
     df = _keyed(spark, [(text, key)])
     back = df.select(crypto.decrypt(crypto.encrypt("v", "k"), "k").alias("b")).collect()[0]["b"]
     assert back == text
+
+
+def test_money_sum_keeps_every_value(spark):
+    from privara.operators.profiling import exact_sum
+
+    total = lambda values: spark.createDataFrame([(v,) for v in values], "a double").agg(exact_sum("a")).first()[0]
+    assert total([0.1, 0.2, None]) == 0.3
+    assert total([1e-12, 2e-12]) == 3e-12
+    assert total([1e300, 1.0]) == 1e300
+    assert total([2.0, float("nan")]) != total([2.0, float("nan")])
+    assert total([None]) is None
+
+
+def test_long_phone_digits_are_not_cut(spark):
+    from privara.functions.text import national_phone_digits
+
+    digits = "90" + "5" * 1_100_000
+    df = spark.createDataFrame([(digits,)], "p string")
+    assert df.select(F.length(national_phone_digits(F.col("p")))).first()[0] == len(digits) - 1

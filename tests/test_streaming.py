@@ -77,15 +77,15 @@ def test_event_dedupe_restart(spark):
         t = T0 + dt.timedelta(minutes=minutes)
         return (eid, sid, t - dt.timedelta(days=30), t, "login", None, "web", None, None, None)
 
-    waves = [[ev(1, 0), ev(1, 0), ev(2, 1)], [ev(2, 1), ev(3, 2), ev(4, 3, None)]]
+    waves = [[ev(1, 0), ev(1, 0), ev(2, 1)], [ev(2, 1), ev(3, 2), ev(4, 3, None), ev(5, -5 * 24 * 60)], [ev(5, -5 * 24 * 60), ev(1, 0)]]
     for i, rows in enumerate(waves):
         _deliver(spark, rows, SE.EVENT_SCHEMA, watched, f"{base}/staging{i}")
         SE.start_dedupe(SE.event_stream(spark, watched), f"{base}/out", f"{base}/ck", available_now=True).awaitTermination()
         SE.start_pseudonymize(SE.event_stream(spark, watched), f"{base}/pseudo", f"{base}/ck2", "s",
                               available_now=True).awaitTermination()
-    out = spark.read.parquet(f"{base}/out")
+    out = SE.read_events(spark, f"{base}/out")
     assert out.columns == cols
-    assert sorted(r["event_id"] for r in out.collect()) == [1, 2, 3, 4]
-    pseudo = spark.read.parquet(f"{base}/pseudo")
-    assert sorted(r["event_id"] for r in pseudo.collect()) == [1, 2, 3, 4]
+    assert sorted(r["event_id"] for r in out.collect()) == [1, 2, 3, 4, 5]  # 5 arrived five days out of order
+    pseudo = SE.read_events(spark, f"{base}/pseudo")
+    assert sorted(r["event_id"] for r in pseudo.collect()) == [1, 2, 3, 4, 5]
     assert pseudo.where(F.col("event_id") == 4).first()["subject_pseudo_id"] is None

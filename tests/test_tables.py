@@ -37,6 +37,17 @@ def test_replace_changes_schema(spark):
     assert spark.table(name).columns == ["b", "c"] and spark.table(name).count() == 1
 
 
+def test_failed_overwrite_keeps_rows(spark):
+    base = new_run_dir(spark, "failed")
+    bad = spark.range(2).select(F.when(F.col("id") == 1, F.raise_error(F.lit("boom")).cast("long")).otherwise(F.col("id")).alias("a"))
+    for k, write in enumerate((lambda n: write_table_replace(bad, n, f"{base}/new"), lambda n: write_table_keep_schema(spark, bad, n))):
+        name = new_table_name("t")
+        write_table_replace(spark.createDataFrame([(1,), (2,)], "a long"), name, f"{base}/v{k}")
+        with pytest.raises(Exception, match="boom"):
+            write(name)
+        assert sorted(r["a"] for r in spark.table(name).collect()) == [1, 2]
+
+
 def test_rewrite_failure_keeps_table(spark):
     name = new_table_name("t")
     base = new_run_dir(spark, "rewrite")

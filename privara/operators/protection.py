@@ -29,7 +29,7 @@ from privara.functions.hashing import hmac_sha256_hex, sha256_hex
 PSEUDONYM = "customer_pseudo_id"
 _KEY = "__privara_key"
 _HAS_KEY_ROW = "__privara_key_row"
-_SID = "__privara_subject"
+SUBJECT = "__privara_subject"
 
 
 class AlreadyEncryptedError(ValueError):
@@ -62,7 +62,7 @@ def pseudonymize(df: DataFrame, column: str = "EMAIL", output: str = PSEUDONYM,
 
 def _key_side(keys: DataFrame) -> DataFrame:
     return keys.select(
-        F.col("ID").alias(_SID),
+        F.col("ID").alias(SUBJECT),
         normalized_key("encryption_key").alias(_KEY),
         F.lit(True).alias(_HAS_KEY_ROW),
     )
@@ -111,7 +111,7 @@ def join_keys(df: DataFrame, key_side: DataFrame, subject: str, how: str, hot_va
     """
 
     def cond(left: DataFrame, right: DataFrame) -> Column:
-        return left[subject] == right[_SID]
+        return left[subject] == right[SUBJECT]
 
     if hot_values is None:
         hot_values = hot_subjects(df, subject)
@@ -121,7 +121,7 @@ def join_keys(df: DataFrame, key_side: DataFrame, subject: str, how: str, hot_va
     hot_b = F.broadcast(df.sparkSession.createDataFrame([(v,) for v in hot_values], schema))
     hot_rows = df.join(hot_b, df[subject] == hot_b[_HOT], "left_semi")
     cold_rows = df.join(hot_b, df[subject] == hot_b[_HOT], "left_anti")
-    hot_keys = key_side.join(hot_b, key_side[_SID] == hot_b[_HOT], "left_semi")
+    hot_keys = key_side.join(hot_b, key_side[SUBJECT] == hot_b[_HOT], "left_semi")
     cold = cold_rows.join(key_side, cond(cold_rows, key_side), how)
     warm = hot_rows.join(F.broadcast(hot_keys), cond(hot_rows, hot_keys), how)
     return cold.unionByName(warm)
@@ -213,11 +213,11 @@ def split_protectable(df: DataFrame, keys: DataFrame, subject: str = "ID") -> tu
     scans the NULL-subject rows and semi-joins the (few) invalid-key subjects.
     """
     subject = resolve_column(df, subject)
-    invalid = keys.where(normalized_key("encryption_key").isNull()).select(F.col("ID").alias(_SID)).distinct()
+    invalid = keys.where(normalized_key("encryption_key").isNull()).select(F.col("ID").alias(SUBJECT)).distinct()
     null_rows = df.where(F.col(subject).isNull()).withColumn("reason", F.lit("null_id"))
-    bad_rows = df.join(invalid, df[subject] == invalid[_SID], "left_semi").withColumn("reason", F.lit("invalid_key"))
+    bad_rows = df.join(invalid, df[subject] == invalid[SUBJECT], "left_semi").withColumn("reason", F.lit("invalid_key"))
     quarantined = null_rows.unionByName(bad_rows)
-    protectable = df.where(F.col(subject).isNotNull()).join(invalid, df[subject] == invalid[_SID], "left_anti")
+    protectable = df.where(F.col(subject).isNotNull()).join(invalid, df[subject] == invalid[SUBJECT], "left_anti")
     return protectable, quarantined
 
 

@@ -19,16 +19,19 @@ from privara.functions.crypto import decrypt, encrypt, register_sql_functions
 from privara.operators import keys as K
 from privara.operators.protection import (
     PSEUDONYM,
+    SUBJECT,
     decrypt_columns,
     encrypt_columns,
     hot_from_counts,
+    is_encrypted,
+    join_keys,
     protect_rows,
     pseudonymize as add_pseudonym,
     split_protectable,
 )
 from privara.plans.inputs import resolve_secret, table
 from privara.session import new_run_dir, new_table_name, run_timestamp, spread
-from privara.sources.stores import Store, as_store, bucketed
+from privara.sources.stores import Store, as_store, bucketed, discard
 
 PERSONAL_COLUMNS = ("NAME_", "EMAIL", "TCNUMBER", "TELNR")
 
@@ -121,6 +124,34 @@ def reveal(spark: SparkSession, store: ProtectedStore) -> DataFrame:
     return clear.select("ID", F.col("EMAIL").alias("email"), PSEUDONYM)
 
 
+def rotate_stores(spark: SparkSession, stores: list[ProtectedStore], rotate_before: _dt.datetime) -> list[ProtectedStore]:
+    """Replace keys created before ``rotate_before`` in all ``stores`` that share one key table.
+
+    Every column marked as encrypted is encrypted anew where its subject's key
+    changes. New keys are stored before any data is written, and the given
+    stores stay as they are, so all rows can be read if a step fails. The new
+    stores are returned; whoever owns the old ones deletes them, with the old keys.
+    """
+    keys, tag = stores[0].read_keys(spark), uuid.uuid4().hex[:8]
+    plan = Store(f"{stores[0].base}/rotation-{tag}")
+    plan.write(K.rotation_plan(keys, rotate_before, run_timestamp()))
+    rotation = plan.read(spark)
+    new_keys = bucketed(spark, f"{stores[0].base}/keys-{tag}", new_table_name("rotated_keys"))
+    kept = keys.join(rotation.select("ID"), "ID", "left_anti")
+    new_keys.write(kept.unionByName(rotation.select("ID", "encryption_key", "created_at")))
+    side = rotation.select(F.col("ID").alias(SUBJECT), "old_key", F.col("encryption_key").alias("new_key"))
+    after = []
+    for store in stores:
+        data = store.read_protected(spark)
+        anew = lambda c: F.when(F.col("new_key").isNull(), F.col(c)).otherwise(encrypt(decrypt(F.col(c), F.col("old_key")), F.col("new_key")))
+        columns = [anew(f.name).alias(f.name, metadata=f.metadata) if is_encrypted(data, f.name) else F.col(f.name) for f in data.schema]
+        moved = dataclasses.replace(store, protected=Store(f"{store.protected.location}-{tag}"), keys=new_keys)
+        moved.protected.write(join_keys(data, side, "ID", "left").select(*columns))
+        after.append(moved)
+    discard(spark, plan)  # it holds the old keys
+    return after
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -241,35 +272,10 @@ def sql_decrypt(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rotate_subject_keys(
     spark: SparkSession, tables_dir: str, rotate_before: _dt.datetime = _dt.datetime(2025, 1, 1)
 ) -> DataFrame:
-    """Rotate keys created before ``rotate_before`` and re-encrypt the affected rows.
-
-    New keys are stored (as a rotation table) before any data is replaced. The
-    protected table is rewritten into a new version folder; only when that is
-    complete does the key table switch, so the store stays readable if a step
-    fails: the old version and old keys remain intact until both new ones exist.
-    """
+    """The key table after keys created before ``rotate_before`` were replaced and their rows encrypted anew."""
     store = protect_customer_store(spark, tables_dir, "rotate_subject_keys")
-    base = store.base
-    keys = store.read_keys(spark)
-    rotation_path = f"{base}/rotation"
-    K.rotation_plan(keys, rotate_before, run_timestamp()).write.parquet(rotation_path)
-    rotation = spark.read.parquet(rotation_path)
-
-    protected = store.read_protected(spark)
-    rot = rotation.select(F.col("ID").alias("__rid"), "old_key", F.col("encryption_key").alias("new_key"))
-    joined = protected.join(rot, protected["ID"] == rot["__rid"], "left")
-    email_field = protected.schema["EMAIL"]
-    reencrypted = F.when(
-        F.col("__rid").isNull(), F.col("EMAIL")
-    ).otherwise(encrypt(decrypt(F.col("EMAIL"), F.col("old_key")), F.col("new_key")))
-    cols = [
-        reencrypted.alias("EMAIL", metadata=email_field.metadata) if c == "EMAIL" else protected[c]
-        for c in protected.columns
-    ]
-    after = new_store(spark, "rotate_subject_keys", "protected_customers_v2", base=f"{base}/v2")
-    after.protected.write(joined.select(*cols))
-    kept = keys.join(rotation.select("ID"), "ID", "left_anti")
-    after.keys.write(kept.unionByName(rotation.select("ID", "encryption_key", "created_at")))
+    (after,) = rotate_stores(spark, [store], rotate_before)
+    discard(spark, store.keys)
     return after.read_keys(spark)
 
 

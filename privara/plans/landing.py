@@ -7,13 +7,15 @@ a file delivered twice, or a rerun after a stop, loads nothing twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from privara.operators import keys as K
 from privara.operators.anonymize import anonymize
 from privara.operators.history import latest_per_key
-from privara.operators.protection import PSEUDONYM, protect_rows
+from privara.operators.protection import PSEUDONYM, protect_rows, pseudonymize, split_protectable
 from privara.plans.customers import new_store, protect_customer_store
 from privara.plans.inputs import resolve_secret, table
 from privara.session import new_run_dir
@@ -25,31 +27,42 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "landing_lines")
 
 
+def ingested(spark: SparkSession, path: str, log_path: str) -> DataFrame:
+    """The raw customer table or the quarantine that :func:`ingest_lines` keeps at ``path``, without stopped loads."""
+    loads = F.broadcast(spark.read.parquet(f"{log_path}/loads"))  # one short row for each load
+    return spark.read.parquet(path).join(loads, "load", "left_semi").drop("load")
+
+
+def _finish(spark: SparkSession, load: str, log_path: str) -> None:
+    # One row in one file: it is there in full or not at all.
+    spark.createDataFrame([(load,)], "load string").coalesce(1).write.mode("append").parquet(f"{log_path}/loads")
+
+
 def ingest_lines(
     spark: SparkSession, lines: DataFrame, raw_path: str, quarantine_path: str, log_path: str
 ) -> None:
     """Load not-yet-loaded files from ``lines`` into the raw customer table at ``raw_path``.
 
-    Order of writes: quarantine, rows, then the load log. A stop before the log
-    is written makes the next run redo those files, so the raw table is
-    checked as well: a file is skipped if either the log or the table has it.
+    Every load writes its rows, its malformed lines and its list of files to
+    folders of its own. They count from the moment its log entry exists, which is
+    written last. So a load that was stopped anywhere is repeated in full, and
+    nothing of it is read twice. Read the results with :func:`ingested`.
     """
-    done = None
-    if K.path_exists(spark, log_path):
-        done = spark.read.parquet(log_path).select("file_name")
-    if K.path_exists(spark, raw_path):
-        in_table = spark.read.parquet(raw_path).select(F.col("source_file").alias("file_name"))
-        done = in_table if done is None else done.unionByName(in_table)
-    todo = lines if done is None else lines.join(done.distinct(), "file_name", "left_anti")
+    load = f"load-{uuid.uuid4().hex[:12]}"
+    todo = lines
+    if K.path_exists(spark, f"{log_path}/loads"):
+        done = ingested(spark, f"{log_path}/files", log_path).select("file_name")
+        todo = lines.join(done.distinct(), "file_name", "left_anti")
     # Parsed once, written twice (quarantine and rows); recomputed from lineage if lost.
     parsed = L.parse_first_deliveries(todo).persist()
     try:
-        L.quarantined_lines(parsed).write.mode("append").parquet(quarantine_path)
-        L.loaded_rows(parsed).write.mode("append").parquet(raw_path)
+        L.quarantined_lines(parsed).write.parquet(f"{quarantine_path}/load={load}")
+        L.loaded_rows(parsed).write.parquet(f"{raw_path}/load={load}")
     finally:
         parsed.unpersist()
     firsts = L.first_deliveries(L.header_info(todo)).select("file_name", "arrived_at")
-    firsts.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(log_path)
+    firsts.withColumn("loaded_at", F.current_timestamp()).write.parquet(f"{log_path}/files/load={load}")
+    _finish(spark, load, log_path)
 
 
 def landing_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,17 +108,12 @@ def header_names(lines: DataFrame) -> list[str]:
     return known + sorted(names - set(known))
 
 
-def ingest_store(spark: SparkSession, tables_dir: str, label: str) -> tuple[str, str]:
-    base = new_run_dir(spark, label)
-    raw, bad, log = f"{base}/raw_customers", f"{base}/quarantine", f"{base}/ingest_log"
-    ingest_lines(spark, _lines(spark, tables_dir), raw, bad, log)
-    return raw, bad
-
-
 def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw customer table loaded from every landing file, each file name once."""
-    raw, _ = ingest_store(spark, tables_dir, "ingest_landing_files")
-    return spark.read.parquet(raw)
+    base = new_run_dir(spark, "ingest_landing_files")
+    raw, log = f"{base}/raw_customers", f"{base}/ingest_log"
+    ingest_lines(spark, _lines(spark, tables_dir), raw, f"{base}/quarantine", log)
+    return ingested(spark, raw, log)
 
 
 def anonymize_customer_files(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
@@ -122,7 +130,8 @@ def anonymize_customer_files(spark: SparkSession, tables_dir: str, secret: str |
 
 
 def merge_landing_into_protected(
-    spark: SparkSession, protected: DataFrame, lines: DataFrame, key_path: str | Store, output: str | Store
+    spark: SparkSession, protected: DataFrame, lines: DataFrame, key_path: str | Store, output: str | Store,
+    quarantine: str | Store,
 ) -> None:
     """Write the protected table merged with landed rows by ID, latest version winning, to ``output``.
 
@@ -132,7 +141,9 @@ def merge_landing_into_protected(
     and file) is skipped, so merging twice gives the same bytes. Only winning
     landing rows are encrypted, after their subjects' keys are stored. The
     winners are computed once and kept (persisted, never written in clear)
-    for the key issue, the hot-subject count and the final write.
+    for the key issue, the hot-subject count and the final write. Landing rows
+    whose subject's stored key is unusable go to ``quarantine``, with the
+    pseudonym in place of the email.
     """
     cols = protected.columns
     parsed = L.parse_first_deliveries(lines)
@@ -147,6 +158,8 @@ def merge_landing_into_protected(
     landed = landed.join(
         protected.select("ID", "UPDATED_AT", "source_file"), ["ID", "UPDATED_AT", "source_file"], "left_anti"
     )
+    landed, refused = split_protectable(landed.drop("reason", "line"), K.read_key_table(spark, key_path))
+    as_store(quarantine).write(pseudonymize(refused, "EMAIL").drop("EMAIL"))
     email_meta = protected.schema["EMAIL"].metadata
     side_a = protected.select(
         *[F.col(c) for c in cols if c != "EMAIL"],
@@ -187,6 +200,7 @@ def upsert_protected_customers(spark: SparkSession, tables_dir: str) -> DataFram
     """Newly landed customers merged into the protected table by ID (latest wins), stored and read back."""
     store = protect_customer_store(spark, tables_dir, "upsert_protected_customers")
     out = new_store(spark, "upsert_protected_customers", "protected_customers_merged", base=store.base,
-                    keys=store.keys).protected
-    merge_landing_into_protected(spark, store.read_protected(spark), _lines(spark, tables_dir), store.keys, out)
-    return out.read(spark)
+                    keys=store.keys)
+    merge_landing_into_protected(spark, store.read_protected(spark), _lines(spark, tables_dir), store.keys, out.protected,
+                                 out.quarantine)
+    return out.read_protected(spark)

@@ -11,7 +11,7 @@ from privara.plans.customers import ProtectedStore, protect_customer_store, reve
 from privara.plans.events import protect_event_store
 from privara.plans.inputs import table
 from privara.session import new_run_dir, new_table_name, ntz_literal, run_timestamp
-from privara.sources.stores import Store, as_store, bucketed
+from privara.sources.stores import Store, as_store, bucketed, discard
 
 
 def erasure_requests(requests: DataFrame) -> DataFrame:
@@ -38,20 +38,12 @@ def erase(spark: SparkSession, key_path: str | Store, requests: DataFrame, out_k
     as_store(out_key_path).write(K.erase_keys(keys, todo))
 
 
-def _discard(spark: SparkSession, keys: Store) -> None:
-    """Delete a key table that the calling job made itself, so that no copy of an erased key stays in storage."""
-    if keys.table:
-        spark.sql(f"DROP TABLE IF EXISTS {keys.table}")
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(keys.location)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def erase_subjects_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The key table after honouring erasure requests by deleting the subjects' keys."""
     base = new_run_dir(spark, "erase_subjects_by_key")
     K.seed_key_table(table(spark, tables_dir, "key_store"), f"{base}/keys")
     erase(spark, f"{base}/keys", table(spark, tables_dir, "subject_requests"), f"{base}/keys_after", f"{base}/erasure_log")
-    _discard(spark, Store(f"{base}/keys"))
+    discard(spark, Store(f"{base}/keys"))
     return K.read_key_table(spark, f"{base}/keys_after")
 
 
@@ -62,7 +54,7 @@ def erasure_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = table(spark, tables_dir, "subject_requests")
     keys_after = bucketed(spark, f"{base}/keys_after", new_table_name("keys_after"))
     erase(spark, store.keys, requests, keys_after, f"{base}/erasure_log")
-    _discard(spark, store.keys)
+    discard(spark, store.keys)
     after = ProtectedStore(store.protected, keys_after, store.quarantine, base)
     todo = erasure_requests(requests)
     wanted = todo.select("ID").distinct()

@@ -66,6 +66,14 @@ class Store:
         writer.saveAsTable(self.table)
 
 
+def discard(spark: SparkSession, store: Store) -> None:
+    """Delete a table that the calling job made itself, so that no copy of an erased or replaced key stays in storage."""
+    if store.table:
+        spark.sql(f"DROP TABLE IF EXISTS {store.table}")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store.location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def as_store(where: str | Store) -> Store:
     """A :class:`Store` for a folder path or an existing store."""
     return where if isinstance(where, Store) else Store(location=where)

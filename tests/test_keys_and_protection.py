@@ -106,7 +106,7 @@ def test_reveal_and_sql_agree(spark, sf0001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_rotation_keeps_data_readable(spark, sf0001):
+def test_rotation_replaces_old_keys_only(spark, sf0001):
     keys = C.rotate_subject_keys(spark, sf0001)
     before = spark.read.parquet(os.path.join(sf0001, "key_store.parquet"))
     cutoff = dt.datetime(2025, 1, 1)
@@ -119,6 +119,24 @@ def test_rotation_keeps_data_readable(spark, sf0001):
             assert new[r["ID"]][0] != old[r["ID"]] and new[r["ID"]][1] >= cutoff
 
 
+def test_rotation_keeps_customers_and_events_readable(spark, sf0001):
+    from privara.plans import events as E
+
+    people = C.protect_customer_store(spark, sf0001, "test_rotation")
+    feed = E.protect_event_store(spark, sf0001, keys=people.keys, base=people.base)
+    cutoff = dt.datetime(2025, 1, 1)
+    after = C.rotate_stores(spark, [people, feed], cutoff)
+    old_keys = K.usable_keys(people.read_keys(spark).where(F.col("created_at") < cutoff))
+    for before, now, columns in ((people, after[0], ["EMAIL"]), (feed, after[1], list(E.EVENT_PERSONAL_COLUMNS))):
+        was = decrypt_columns(before.read_protected(spark), before.read_keys(spark), columns)
+        reads = decrypt_columns(now.read_protected(spark), now.read_keys(spark), columns)
+        assert was.count() == reads.count() > 0
+        assert was.exceptAll(reads).count() == 0
+        rotated = now.read_protected(spark).join(old_keys, "ID")
+        assert rotated.count() > 0
+        assert rotated.where(F.coalesce(*[F.try_aes_decrypt(c, "key", F.lit("GCM")) for c in columns]).isNotNull()).count() == 0
+
+
 def test_hot_subjects_split_gives_same_rows(spark, sf001):
     from privara.operators.protection import HOT_ROWS_CONF, hot_subjects
     from privara.plans import events as E

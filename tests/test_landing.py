@@ -8,6 +8,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from privara.plans import landing as LP
+from privara.session import new_run_dir
 from privara.sources import landing as L
 from tests import landing_reference as R
 
@@ -136,3 +138,24 @@ def test_cases_match_reference_sql(spark, cases, name):
     cases.write.parquet(f"{folder}/landing_lines.parquet")
     local = folder[len("file:"):] if folder.startswith("file:") else folder
     assert_same(getattr(LP, name)(spark, folder), reference_sql(name), local)
+
+
+@pytest.mark.parametrize("stop", ["loaded_rows", "header_info", "_finish"])
+def test_stopped_load_is_repeated_once(spark, cases, monkeypatch, stop):
+    base = new_run_dir(spark, "test_ingest_rerun")
+    paths = f"{base}/raw", f"{base}/bad", f"{base}/log"
+
+    def fail(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        parsed = L.parse_first_deliveries(cases)
+        m.setattr(L, "parse_first_deliveries", lambda lines: parsed)
+        m.setattr(LP if stop == "_finish" else L, stop, fail)
+        with pytest.raises(RuntimeError, match="stopped"):
+            LP.ingest_lines(spark, cases, *paths)
+    for _ in range(2):
+        LP.ingest_lines(spark, cases, *paths)
+    loaded, bad = L.ingest(cases)
+    for path, expected in ((paths[0], loaded), (paths[1], bad)):
+        assert _spark_rows(LP.ingested(spark, path, paths[2]), expected.columns) == _spark_rows(expected, expected.columns)

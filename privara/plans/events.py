@@ -181,3 +181,20 @@ def reveal_account_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = protect_event_store(spark, tables_dir, "reveal_account_events")
     clear = decrypt_columns(store.read_protected(spark), store.read_keys(spark), EVENT_PERSONAL_COLUMNS)
     return clear.select("event_id", "ID", *EVENT_PERSONAL_COLUMNS)
+
+
+def third_party_mentions_in_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notes that quote an email address of other customers only, to be cleared before the subject gets a copy.
+
+    Addresses are looked up in a table of owners counted per address, and once
+    more with the event's own subject, so no list of owners is ever expanded.
+    """
+    events = dedupe_events(_events(spark, tables_dir).select("event_id", "ID", "note").where("ID is not null and contains(note, '@')"))
+    quoted = F.regexp_extract_all("note", F.lit(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]++"), F.lit(0))
+    quoted = F.array_distinct(F.transform(quoted, lambda a: F.lower(F.regexp_replace(a, r"\.+$", ""))))
+    mentions = events.select("event_id", "ID", F.explode(quoted).alias("address"))
+    people = _people(spark, tables_dir).where("ID is not null and EMAIL is not null")
+    owned = people.select("ID", F.lower(F.trim("EMAIL")).alias("address")).distinct()
+    owners = owned.groupBy("address").agg(F.count(F.lit(1)).alias("n_owners"))
+    others = mentions.join(owned, ["ID", "address"], "left_anti")
+    return others.join(owners, "address").select("event_id", "address", "ID", "n_owners")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from privara.functions.text import national_phone_digits
 from privara.operators import keys as K
 from privara.operators.protection import decrypt_columns
 from privara.plans.customers import ProtectedStore, protect_customer_store, reveal
@@ -103,3 +104,37 @@ def subject_access_export(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events"),
         F.coalesce("emails", F.array().cast("array<string>")).alias("emails"),
     )
+
+
+def match_requests_to_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request with the number of customers who carry its contact, the customer if there is one, and whether it is theirs.
+
+    Identifies requests that name no subject, and catches those made for somebody
+    else. Owners are counted once per contact, and a request is looked up among
+    them by contact and ID, so a placeholder address with very many owners is
+    never expanded.
+    """
+    requests = table(spark, tables_dir, "subject_requests").select("request_id", "ID", "contact")
+    people = table(spark, tables_dir, "person_records").where(F.col("ID").isNotNull())
+    email = lambda c: F.lower(F.trim(c))
+    carried = F.array(
+        F.struct(F.lit("email").alias("kind"), email(F.col("EMAIL")).alias("value")),
+        F.struct(F.lit("phone").alias("kind"), national_phone_digits(F.col("TELNR")).alias("value")),
+    )
+    owned = people.select(F.col("ID").alias("owner"), F.inline(carried)).where("value != ''")
+    kind = F.when(F.contains("contact", F.lit("@")), "email").when(F.col("contact").isNotNull(), "phone")
+    value = F.when(F.col("contact_kind") == "email", email(F.col("contact"))).otherwise(national_phone_digits(F.col("contact")))
+    asked = requests.withColumn("contact_kind", kind).withColumn("value", value).withColumnRenamed("contact_kind", "kind")
+    # Only contacts that some request gives take part from here on.
+    owned = owned.join(asked.select("kind", "value").distinct(), ["kind", "value"], "left_semi").distinct()
+    owners = owned.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("n"), F.min("owner").alias("first"))
+    own = owned.select("kind", "value", F.col("owner").alias("ID"), F.lit(True).alias("own"))
+    out = asked.join(owners, ["kind", "value"], "left").join(own, ["kind", "value", "ID"], "left")
+    return out.select(
+        "request_id",
+        "ID",
+        F.col("kind").alias("contact_kind"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n_owners"),
+        F.when(F.col("n") == 1, F.col("first")).alias("matched_id"),
+        F.when(F.col("ID").isNotNull() & F.col("kind").isNotNull(), F.coalesce("own", F.lit(False))).alias("verified"),
+    )

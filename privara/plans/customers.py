@@ -256,17 +256,17 @@ def reveal_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_decrypt(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reveal query written in SQL with the registered ``decrypt_val`` function."""
+    """Customers revealed from SQL with the registered ``decrypt_val`` function.
+
+    The statement reads a view that pairs every row with its subject's key, made
+    by the same join as elsewhere, which spreads the rows of very active subjects.
+    """
     store = protect_customer_store(spark, tables_dir, "sql_decrypt")
     register_sql_functions(spark)
-    suffix = uuid.uuid4().hex[:10]
-    data_view, key_view = f"protected_{suffix}", f"keys_{suffix}"
-    store.read_protected(spark).createOrReplaceTempView(data_view)
-    K.usable_keys(store.read_keys(spark)).createOrReplaceTempView(key_view)
-    return spark.sql(
-        f"SELECT a.ID, decrypt_val(a.EMAIL, e.key) AS email, a.customer_pseudo_id "
-        f"FROM {data_view} AS a INNER JOIN {key_view} AS e ON e.ID = a.ID"
-    )
+    keys = K.usable_keys(store.read_keys(spark)).withColumnRenamed("ID", SUBJECT)
+    view = f"customers_with_keys_{uuid.uuid4().hex[:10]}"
+    join_keys(store.read_protected(spark), keys, "ID", "inner").createOrReplaceTempView(view)
+    return spark.sql(f"SELECT ID, decrypt_val(EMAIL, key) AS email, {PSEUDONYM} FROM {view}")
 
 
 def rotate_subject_keys(

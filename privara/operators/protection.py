@@ -204,6 +204,12 @@ def decrypt_columns(
     return joined.select(*out)
 
 
+def ciphertext_as_text(df: DataFrame) -> DataFrame:
+    """``df`` with its encrypted columns as URL-safe base64 text without line breaks, for text formats."""
+    text = lambda c: F.translate(F.base64(c), "+/\r\n", "-_")
+    return df.select(*[text(F.col(f"`{c}`")).alias(c) if is_encrypted(df, c) else F.col(f"`{c}`") for c in df.columns])
+
+
 def split_protectable(df: DataFrame, keys: DataFrame, subject: str = "ID") -> tuple[DataFrame, DataFrame]:
     """Split rows into (protectable, quarantined-with-reason).
 

@@ -72,26 +72,25 @@ def new_store(spark: SparkSession, label: str, data_name: str, base: str | None
     )
 
 
-def protect_table(
+def keyed_rows(
     spark: SparkSession,
     data: DataFrame,
     keys: str | Store,
-    protected: str | Store,
     quarantine: str | Store,
     columns=("EMAIL",),
     subject: str = "ID",
     pseudonym_of: str | None = "EMAIL",
     created_at: _dt.datetime | None = None,
     secret: str | None = None,
-) -> None:
-    """Protect ``data`` into ``protected``, using and extending the key table ``keys``.
+) -> DataFrame:
+    """The rows of ``data`` with ``columns`` encrypted, using and extending the key table ``keys``.
 
     1. Rows with a NULL subject or an unusable stored key go to the quarantine table,
        with the pseudonym but without ``columns``: no clear value is stored.
     2. Subjects without a stored key get one, appended to the key table before any use.
-    3. The pseudonym is taken from clear text, ``columns`` are encrypted and the
-       result written; the key never reaches the output. With a ``secret`` it is a
-       keyed one, which nobody can confirm by hashing a guess.
+    3. The pseudonym is taken from clear text, and ``columns`` are encrypted; the key
+       never reaches the output. With a ``secret`` the pseudonym is a keyed one,
+       which nobody can confirm by hashing a guess.
     """
     stored = K.read_key_table(spark, keys)
     protectable, quarantined = split_protectable(data, stored, subject)
@@ -105,8 +104,14 @@ def protect_table(
         hot = hot_from_counts(counts, "ID")
     finally:
         counts.unpersist()
-    rows = protect_rows(data, K.read_key_table(spark, keys), columns, subject, pseudonym_of, secret=secret, hot_values=hot)
-    as_store(protected).write(rows, mode="overwrite")
+    return protect_rows(data, K.read_key_table(spark, keys), columns, subject, pseudonym_of, secret=secret, hot_values=hot)
+
+
+def protect_table(
+    spark: SparkSession, data: DataFrame, keys: str | Store, protected: str | Store, quarantine: str | Store, **options
+) -> None:
+    """Store ``data`` in ``protected`` as :func:`keyed_rows` encrypts it; ``options`` are passed on."""
+    as_store(protected).write(keyed_rows(spark, data, keys, quarantine, **options), mode="overwrite")
 
 
 def protect_customer_store(spark: SparkSession, tables_dir: str, label: str = "protect_customers") -> ProtectedStore:
@@ -124,17 +129,20 @@ def reveal(spark: SparkSession, store: ProtectedStore) -> DataFrame:
     return clear.select("ID", F.col("EMAIL").alias("email"), PSEUDONYM)
 
 
-def rotate_stores(spark: SparkSession, stores: list[ProtectedStore], rotate_before: _dt.datetime) -> list[ProtectedStore]:
+def rotate_stores(spark: SparkSession, stores: list[ProtectedStore], rotate_before: _dt.datetime,
+                  usable_only: bool = False) -> list[ProtectedStore]:
     """Replace keys created before ``rotate_before`` in all ``stores`` that share one key table.
 
     Every column marked as encrypted is encrypted anew where its subject's key
     changes. New keys are stored before any data is written, and the given
     stores stay as they are, so all rows can be read if a step fails. The new
     stores are returned; whoever owns the old ones deletes them, with the old keys.
+    With ``usable_only``, stored keys that no cipher takes are left as they are.
     """
     keys, tag = stores[0].read_keys(spark), uuid.uuid4().hex[:8]
     plan = Store(f"{stores[0].base}/rotation-{tag}")
-    plan.write(K.rotation_plan(keys, rotate_before, run_timestamp()))
+    due = K.rotation_plan(keys, rotate_before, run_timestamp())
+    plan.write(due.where(F.col("old_key").isNotNull()) if usable_only else due)
     rotation = plan.read(spark)
     new_keys = bucketed(spark, f"{stores[0].base}/keys-{tag}", new_table_name("rotated_keys"))
     kept = keys.join(rotation.select("ID"), "ID", "left_anti")

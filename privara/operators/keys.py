@@ -13,7 +13,9 @@ is assumed; Parquet folders have no uniqueness constraint.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as _dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from privara.functions.crypto import (
 )
 from privara.session import ntz_literal, run_timestamp
 from privara.sources.stores import Store, as_store
+from privara.sources.tables import swap_in
 
 KEY_SCHEMA = T.StructType(
     [
@@ -188,10 +191,24 @@ def compact_key_table(spark: SparkSession, source: str | Store, target: Store) -
     new table is handed back. The source is left in place for its owner to
     retire once readers have moved to the target.
     """
-    keys = read_key_table(spark, source)
+    # Read as plain files: rows of a bucketed table would not be moved, and so stay in as many files.
+    keys = read_key_table(spark, as_store(source).location)
     expected = keys.count()
     target.write(keys)
     written = read_key_table(spark, target).count()
     if written != expected:
         raise RuntimeError(f"compacted key table has {written} rows, expected {expected}")
     return target
+
+
+def compact_in_place(spark: SparkSession, store: Store) -> tuple[Store, Store]:
+    """Compact the catalog key table of ``store`` under its own name; return the new and the replaced store.
+
+    The compacted copy is complete before it takes the name, so every key can be
+    read if a step fails. The owner of the table discards the replaced store: a
+    key deleted later would live on in its files.
+    """
+    tag = uuid.uuid4().hex[:10]
+    target = dataclasses.replace(store, location=f"{store.location}-{tag}", table=f"{store.table}__compacted_{tag}")
+    retired = swap_in(spark, store.table, compact_key_table(spark, store, target).table, tag)
+    return dataclasses.replace(target, table=store.table), dataclasses.replace(store, table=retired)

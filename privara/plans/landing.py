@@ -16,8 +16,9 @@ from privara.operators import keys as K
 from privara.operators.anonymize import anonymize
 from privara.operators.history import latest_per_key
 from privara.operators.protection import PSEUDONYM, protect_rows, pseudonymize, split_protectable
-from privara.plans.customers import new_store, protect_customer_store
+from privara.plans.customers import new_store, protect_customer_store, protect_table
 from privara.plans.inputs import resolve_secret, table
+from privara.plans.requests import erasure_requests
 from privara.session import new_run_dir
 from privara.sources import landing as L
 from privara.sources.stores import Store, as_store
@@ -204,3 +205,22 @@ def upsert_protected_customers(spark: SparkSession, tables_dir: str) -> DataFram
     merge_landing_into_protected(spark, store.read_protected(spark), _lines(spark, tables_dir), store.keys, out.protected,
                                  out.quarantine)
     return out.read_protected(spark)
+
+
+def rebuild_protected_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The protected customer table built anew from the landing files, without the subjects who asked for erasure.
+
+    Keys of erased subjects are not taken over and they get no new ones. Their rows
+    are listed by position with the requests; no clear email is written anywhere.
+    """
+    store = new_store(spark, "rebuild_protected_from_files", "protected_customers")
+    erased = erasure_requests(table(spark, tables_dir, "subject_requests"))
+    K.seed_key_table(K.erase_keys(table(spark, tables_dir, "key_store"), erased), store.keys)
+    parsed = L.parse_first_deliveries(_lines(spark, tables_dir))
+    L.quarantined_lines(parsed, keep_text=False).write.parquet(f"{store.base}/malformed_lines")
+    rows = L.loaded_rows(parsed)
+    set_aside = rows.select("ID", "source_file", "line_no").join(erased, "ID")
+    set_aside.write.parquet(f"{store.base}/set_aside")
+    remaining = rows.join(erased.select("ID").distinct(), "ID", "left_anti").select(rows.columns)
+    protect_table(spark, remaining, store.keys, store.protected, store.quarantine)
+    return store.read_protected(spark)

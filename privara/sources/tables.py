@@ -28,7 +28,7 @@ def _writer(df: DataFrame, fmt: str, location: str | None):
     return w
 
 
-def _swap_in(spark: SparkSession, name: str, staged: str, suffix: str) -> str:
+def swap_in(spark: SparkSession, name: str, staged: str, suffix: str) -> str:
     """Give ``staged`` the name of table ``name``; the old table stays under the returned name."""
     retired = f"{name}__previous_{suffix}"
     spark.sql(f"ALTER TABLE {name} RENAME TO {retired}")
@@ -56,7 +56,7 @@ def write_table_replace(df: DataFrame, name: str, location: str | None = None, f
     suffix = uuid.uuid4().hex[:10]
     staged = f"{name}__staged_{suffix}"
     _writer(df, fmt, location).mode("errorifexists").saveAsTable(staged)
-    return _swap_in(spark, name, staged, suffix)
+    return swap_in(spark, name, staged, suffix)
 
 
 def _comparable(dtype: T.DataType) -> str:
@@ -98,7 +98,7 @@ def write_table_keep_schema(spark: SparkSession, df: DataFrame, name: str, locat
     where = f" LOCATION '{place.rstrip('/')}-{suffix}'" if place else ""
     spark.sql(f"CREATE TABLE {staged} LIKE {name}{where}")
     ordered.write.insertInto(staged)
-    return _swap_in(spark, name, staged, suffix)
+    return swap_in(spark, name, staged, suffix)
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
@@ -133,4 +133,4 @@ def rewrite_table_in_place(
     staged = f"{name}__staged_{suffix}"
     result = transform(spark.table(name))
     _writer(result, fmt, location).mode("errorifexists").saveAsTable(staged)
-    return _swap_in(spark, name, staged, suffix)
+    return swap_in(spark, name, staged, suffix)

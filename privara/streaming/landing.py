@@ -20,6 +20,7 @@ from privara.operators import keys as K
 from privara.operators.anonymize import anonymize
 from privara.operators.protection import protect_rows, pseudonymize, split_protectable
 from privara.sources import landing as L
+from privara.sources.csv_folder import number_lines, read_files
 
 
 def landing_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,16 +63,18 @@ def landing_batch_writer(
     log_path: str,
     finish: Callable[[SparkSession, DataFrame, int], DataFrame] | None = None,
     keep_text: bool = True,
+    lines_of: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function: ingest new files of the batch, optionally ``finish`` the rows, write.
 
     Writes (quarantine, rows, load log) each go to the batch's own folder with
-    overwrite, so replaying a batch after a failure leaves one copy.
+    overwrite, so replaying a batch after a failure leaves one copy. ``lines_of``
+    turns a batch that does not hold landing lines yet into such lines.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = (lines_of(batch) if lines_of else batch).persist()
         try:
             todo = _new_files(spark, batch, log_path, batch_id)
             parsed = L.parse_first_deliveries(todo).persist()
@@ -102,6 +105,15 @@ def start_ingest(stream: DataFrame, output_path: str, quarantine_path: str, log_
     return _start(stream, landing_batch_writer(output_path, quarantine_path, log_path), checkpoint, available_now, name)
 
 
+def start_folder_ingest(spark: SparkSession, folder: str, output_path: str, quarantine_path: str, log_path: str,
+                        checkpoint: str, by_delivery: bool = True, available_now: bool = False,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """As :func:`start_ingest`, from a folder of CSV files itself."""
+    stream = read_files(spark, folder, by_delivery, stream=True, max_files_per_trigger=max_files_per_trigger)
+    fn = landing_batch_writer(output_path, quarantine_path, log_path, lines_of=number_lines)
+    return _start(stream, fn, checkpoint, available_now, None)
+
+
 def start_protect(stream: DataFrame, output_path: str, quarantine_path: str, log_path: str, key_path: str,
                   checkpoint: str, available_now: bool = False, name: str | None = None) -> StreamingQuery:
     """Parse, pseudonymize, key and encrypt arriving files; clear email is never written.

@@ -72,7 +72,8 @@ def _key_side(keys: DataFrame) -> DataFrame:
 # from the rest, so that no single task receives all of its rows.
 HOT_ROWS_CONF = "spark.privara.hotSubjectRows"
 DEFAULT_HOT_ROWS = 5_000_000
-# Hot subjects are at most rows / threshold; beyond this many, fall back to the plain join.
+# At most this many subjects, those with the most rows, are split off. Any other has less than
+# one in that many of all rows, which the ordinary join can take.
 MAX_HOT_SUBJECTS = 100_000
 _HOT = "__privara_hot"
 
@@ -83,9 +84,9 @@ def hot_threshold(spark) -> int:
 
 
 def hot_from_counts(counts: DataFrame, subject: str, n: str = "n") -> list:
-    """Hot subject values from per-subject row counts (bounded: rows / threshold at most)."""
-    limit = hot_threshold(counts.sparkSession)
-    return [r[0] for r in counts.where(F.col(n) > limit).select(subject).collect()]
+    """The hottest subjects, from per-subject row counts: at most ``MAX_HOT_SUBJECTS`` reach the driver."""
+    over = counts.where(F.col(n) > hot_threshold(counts.sparkSession))
+    return [r[0] for r in over.orderBy(F.desc(n)).limit(MAX_HOT_SUBJECTS).select(subject).collect()]
 
 
 def hot_subjects(df: DataFrame, subject: str) -> list:
@@ -93,8 +94,7 @@ def hot_subjects(df: DataFrame, subject: str) -> list:
 
     The per-subject counts are an aggregation with map-side combine, so the
     hot subject itself never gathers in one task here. Only the list of hot
-    subject values reaches the driver, and it is bounded by construction: at
-    most rows / threshold subjects can exceed the threshold.
+    subject values, of bounded length, reaches the driver.
     """
     counts = df.where(F.col(subject).isNotNull()).groupBy(F.col(subject).alias(_HOT)).agg(F.count(F.lit(1)).alias("n"))
     return hot_from_counts(counts, _HOT)
@@ -105,9 +105,8 @@ def join_keys(df: DataFrame, key_side: DataFrame, subject: str, how: str, hot_va
 
     Rows of hot subjects (see :func:`hot_subjects`) are joined to a broadcast of
     just those subjects' keys; all other rows take the ordinary shuffle join,
-    which is then free of the hot keys. The hot set is bounded by
-    rows / threshold and its size is checked before it is broadcast. Callers
-    that already counted rows per subject pass ``hot_values``.
+    which is then free of the hot keys. Callers that already counted rows per
+    subject pass ``hot_values``.
     """
 
     def cond(left: DataFrame, right: DataFrame) -> Column:
@@ -115,7 +114,7 @@ def join_keys(df: DataFrame, key_side: DataFrame, subject: str, how: str, hot_va
 
     if hot_values is None:
         hot_values = hot_subjects(df, subject)
-    if not hot_values or len(hot_values) > MAX_HOT_SUBJECTS:
+    if not hot_values:
         return df.join(key_side, cond(df, key_side), how)
     schema = T.StructType([T.StructField(_HOT, df.schema[subject].dataType)])
     hot_b = F.broadcast(df.sparkSession.createDataFrame([(v,) for v in hot_values], schema))

@@ -19,19 +19,30 @@ from privara.operators.protection import PSEUDONYM, protect_rows, pseudonymize,
 from privara.plans.customers import new_store, protect_customer_store, protect_table
 from privara.plans.inputs import resolve_secret, table
 from privara.plans.requests import erasure_requests
-from privara.session import new_run_dir
+from privara.session import new_run_dir, spread
 from privara.sources import landing as L
 from privara.sources.stores import Store, as_store
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "landing_lines")
+    return spread(table(spark, tables_dir, "landing_lines"))
 
 
-def ingested(spark: SparkSession, path: str, log_path: str) -> DataFrame:
-    """The raw customer table or the quarantine that :func:`ingest_lines` keeps at ``path``, without stopped loads."""
+def _finished(spark: SparkSession, loaded: DataFrame, log_path: str) -> DataFrame:
     loads = F.broadcast(spark.read.parquet(f"{log_path}/loads"))  # one short row for each load
-    return spark.read.parquet(path).join(loads, "load", "left_semi").drop("load")
+    return loaded.join(loads, "load", "left_semi").drop("load")
+
+
+def ingested(spark: SparkSession, path: str, log_path: str) -> DataFrame:
+    """The raw customer table that :func:`ingest_lines` keeps at ``path``, without stopped loads."""
+    parsed = spark.read.schema(f"{L.PARSED_SCHEMA}, load string").parquet(path)
+    return L.loaded_rows(_finished(spark, parsed.where("not malformed"), log_path))
+
+
+def quarantined(spark: SparkSession, path: str, log_path: str) -> DataFrame:
+    """The malformed lines that :func:`ingest_lines` keeps at ``path``, without those of stopped loads."""
+    parsed = spark.read.schema(f"{L.PARSED_SCHEMA}, load string").parquet(path)
+    return L.quarantined_lines(_finished(spark, parsed.where("malformed"), log_path))
 
 
 def _finish(spark: SparkSession, load: str, log_path: str) -> None:
@@ -39,28 +50,21 @@ def _finish(spark: SparkSession, load: str, log_path: str) -> None:
     spark.createDataFrame([(load,)], "load string").coalesce(1).write.mode("append").parquet(f"{log_path}/loads")
 
 
-def ingest_lines(
-    spark: SparkSession, lines: DataFrame, raw_path: str, quarantine_path: str, log_path: str
-) -> None:
-    """Load not-yet-loaded files from ``lines`` into the raw customer table at ``raw_path``.
+def ingest_lines(spark: SparkSession, lines: DataFrame, path: str, log_path: str) -> None:
+    """Load not-yet-loaded files from ``lines`` into ``path``: customer rows, and malformed lines apart from them.
 
-    Every load writes its rows, its malformed lines and its list of files to
-    folders of its own. They count from the moment its log entry exists, which is
-    written last. So a load that was stopped anywhere is repeated in full, and
-    nothing of it is read twice. Read the results with :func:`ingested`.
+    Lines are parsed once and written as they are parsed. Every load writes them
+    and its list of files to folders of its own. They count from the moment its
+    log entry exists, which is written last. So a load that was stopped anywhere
+    is repeated in full, and nothing of it is read twice. Read the results with
+    :func:`ingested` and :func:`quarantined`.
     """
     load = f"load-{uuid.uuid4().hex[:12]}"
     todo = lines
     if K.path_exists(spark, f"{log_path}/loads"):
-        done = ingested(spark, f"{log_path}/files", log_path).select("file_name")
+        done = _finished(spark, spark.read.parquet(f"{log_path}/files"), log_path).select("file_name")
         todo = lines.join(done.distinct(), "file_name", "left_anti")
-    # Parsed once, written twice (quarantine and rows); recomputed from lineage if lost.
-    parsed = L.parse_first_deliveries(todo).persist()
-    try:
-        L.quarantined_lines(parsed).write.parquet(f"{quarantine_path}/load={load}")
-        L.loaded_rows(parsed).write.parquet(f"{raw_path}/load={load}")
-    finally:
-        parsed.unpersist()
+    L.write_parsed(L.parse_first_deliveries(todo), f"{path}/load={load}")
     firsts = L.first_deliveries(L.header_info(todo)).select("file_name", "arrived_at")
     firsts.withColumn("loaded_at", F.current_timestamp()).write.parquet(f"{log_path}/files/load={load}")
     _finish(spark, load, log_path)
@@ -113,7 +117,7 @@ def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw customer table loaded from every landing file, each file name once."""
     base = new_run_dir(spark, "ingest_landing_files")
     raw, log = f"{base}/raw_customers", f"{base}/ingest_log"
-    ingest_lines(spark, _lines(spark, tables_dir), raw, f"{base}/quarantine", log)
+    ingest_lines(spark, _lines(spark, tables_dir), raw, log)
     return ingested(spark, raw, log)
 
 
@@ -121,13 +125,9 @@ def anonymize_customer_files(spark: SparkSession, tables_dir: str, secret: str |
     """Every landing file loaded and written with fake names, emails, national IDs and phones."""
     lines = _lines(spark, tables_dir)
     base = new_run_dir(spark, "anonymize_customer_files")
-    parsed = L.parse_first_deliveries(lines).persist()
-    try:
-        L.quarantined_lines(parsed, keep_text=False).write.parquet(f"{base}/quarantine")
-        anonymize(L.loaded_rows(parsed), resolve_secret(spark, secret)).write.parquet(f"{base}/anonymized_customers")
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(f"{base}/anonymized_customers")
+    parsed = anonymize(L.parse_first_deliveries(lines), resolve_secret(spark, secret))
+    L.write_parsed(parsed, f"{base}/anonymized_customers", keep_text=False)
+    return L.loaded_rows(spark.read.schema(L.PARSED_SCHEMA).parquet(f"{base}/anonymized_customers"))
 
 
 def merge_landing_into_protected(

@@ -84,7 +84,9 @@ def spread(df):
 
     Small inputs often come as one Parquet row group, i.e. one task, which
     leaves CPU-heavy row work (regex parsing) on a single core. Large inputs
-    already have many splits and are returned unchanged, without a shuffle.
+    already have many splits and are returned unchanged, without a shuffle. For
+    tables as read from storage: to count the partitions of a joined or grouped
+    one, Spark would have to run it.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism

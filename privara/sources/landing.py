@@ -24,8 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from privara.session import spread
-
 # Columns of the raw customer table loaded from landing files, in output order.
 LANDING_COLUMNS = ["ID", "NAME_", "EMAIL", "TCNUMBER", "TELNR", "SEGMENT", "BALANCE", "CITY", "BIRTH_DATE", "CONSENT"]
 # The customer columns in their usual file order (CONSENT is optional and last).
@@ -126,7 +124,7 @@ def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     h = headers.select("file_name", "arrived_at", "delimiter", "columns", "n_columns")
     if h.count() <= BROADCAST_MAX_DELIVERIES:
         h = F.broadcast(h)
-    return spread(lines.where(F.col("line_no") > 1)).join(h, ["file_name", "arrived_at"], "inner")
+    return lines.where(F.col("line_no") > 1).join(h, ["file_name", "arrived_at"], "inner")
 
 
 def first_deliveries(headers: DataFrame) -> DataFrame:
@@ -231,6 +229,28 @@ def quarantined_lines(parsed: DataFrame, keep_text: bool = True) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*cols)
 
 
+# Parsed lines as write_parsed stores them.
+PARSED_SCHEMA = (
+    "file_name string, arrived_at timestamp_ntz, line_no int, ID bigint, NAME_ string, EMAIL string, TCNUMBER string, "
+    "TELNR string, SEGMENT string, BALANCE double, CITY string, BIRTH_DATE date, CONSENT string, reason string, line string, "
+    "malformed boolean"
+)
+
+
+def write_parsed(parsed: DataFrame, folder: str, keep_text: bool = True) -> None:
+    """Store rows and malformed lines in one pass, in folders of their own under ``folder``.
+
+    Rows are kept without their text, and malformed lines without values, and also
+    without text unless ``keep_text``. Read the folder with :data:`PARSED_SCHEMA`.
+    """
+    ok = F.col("reason").isNull()
+    text = F.when(~ok & F.lit(keep_text), F.col("line"))
+    parsed.select(
+        "file_name", "arrived_at", "line_no", *[F.when(ok, F.col(c)).alias(c) for c in LANDING_COLUMNS], "reason",
+        text.alias("line"), (~ok).alias("malformed"),
+    ).write.partitionBy("malformed").parquet(folder)
+
+
 def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loaded rows, quarantined lines) of the first delivery of every file name."""
     parsed = parse_first_deliveries(lines)

@@ -140,10 +140,10 @@ def test_cases_match_reference_sql(spark, cases, name):
     assert_same(getattr(LP, name)(spark, folder), reference_sql(name), local)
 
 
-@pytest.mark.parametrize("stop", ["loaded_rows", "header_info", "_finish"])
+@pytest.mark.parametrize("stop", ["header_info", "_finish"])
 def test_stopped_load_is_repeated_once(spark, cases, monkeypatch, stop):
     base = new_run_dir(spark, "test_ingest_rerun")
-    paths = f"{base}/raw", f"{base}/bad", f"{base}/log"
+    paths = f"{base}/raw", f"{base}/log"
 
     def fail(*args):
         raise RuntimeError("stopped")
@@ -157,5 +157,12 @@ def test_stopped_load_is_repeated_once(spark, cases, monkeypatch, stop):
     for _ in range(2):
         LP.ingest_lines(spark, cases, *paths)
     loaded, bad = L.ingest(cases)
-    for path, expected in ((paths[0], loaded), (paths[1], bad)):
-        assert _spark_rows(LP.ingested(spark, path, paths[2]), expected.columns) == _spark_rows(expected, expected.columns)
+    for got, expected in ((LP.ingested(spark, *paths), loaded), (LP.quarantined(spark, *paths), bad)):
+        assert got.columns == expected.columns
+        assert _spark_rows(got, expected.columns) == _spark_rows(expected, expected.columns)
+
+
+def test_load_without_any_line(spark, cases):
+    paths = [f"{new_run_dir(spark, 'test_empty_ingest')}/{name}" for name in ("raw", "log")]
+    LP.ingest_lines(spark, cases.limit(0), *paths)
+    assert LP.ingested(spark, *paths).count() == LP.quarantined(spark, *paths).count() == 0

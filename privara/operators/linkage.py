@@ -63,10 +63,11 @@ def connected_components(subjects: DataFrame, edges: DataFrame, max_rounds: int
 
     Labels only ever decrease, so the rounds have converged exactly when the
     (exact, decimal) sum of all labels stops changing; that check is one small
-    aggregation instead of a join of old and new labels.
+    aggregation instead of a join of old and new labels. Only subjects with
+    edges take part in the rounds; all others are groups of their own.
     """
-    labels = subjects.select("ID", F.col("ID").alias("label")).checkpoint()
     e = edges.checkpoint()
+    labels = e.select("ID", F.col("ID").alias("label")).distinct().checkpoint()
     total = _label_total(labels)
     for round_no in range(1, max_rounds + 1):
         node_min = e.join(labels, "ID").groupBy("node").agg(F.min("label").alias("node_label"))
@@ -81,7 +82,7 @@ def connected_components(subjects: DataFrame, edges: DataFrame, max_rounds: int
         new_total = _label_total(labels)
         _log.info("linkage round %d: label total %s", round_no, new_total)
         if new_total == total:
-            return labels.withColumnRenamed("label", "group_id")
+            return subjects.join(labels, "ID", "left").select("ID", F.coalesce("label", "ID").alias("group_id"))
         total = new_total
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 

@@ -50,7 +50,9 @@ def mask_notes(events: DataFrame, people: DataFrame, note: str = "note", subject
     patterns = identifier_patterns(subject_identifiers(people, subject))
     notes = events.where(F.col(note).isNotNull()).select("event_id", F.col(subject).alias("ID"), F.col(note).alias("note"))
     joined = notes.join(patterns, "ID", "left")
-    pat = F.col("pattern")
+    # Every identifier has an @ or at least six digits in a row; other notes skip the search for the subject's own.
+    may_match = F.col("note").contains("@") | F.col("note").rlike("[0-9]{6}")
+    pat = F.when(may_match, F.col("pattern"))
     matches = F.regexp_extract_all(F.col("note"), pat, 0)
     pieces = F.split(F.col("note"), pat, -1)
     tagged = F.zip_with(

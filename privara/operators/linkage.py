@@ -58,13 +58,12 @@ def _label_total(labels: DataFrame):
     return labels.agg(F.sum(F.col("label").cast("decimal(38,0)")).alias("t")).first()["t"]
 
 
-def connected_components(subjects: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``ID``, ``group_id`` (least ID of its component) for every subject in ``subjects``.
+def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """``ID``, ``group_id`` (least ID of its component) for every subject with an edge.
 
     Labels only ever decrease, so the rounds have converged exactly when the
     (exact, decimal) sum of all labels stops changing; that check is one small
-    aggregation instead of a join of old and new labels. Only subjects with
-    edges take part in the rounds; all others are groups of their own.
+    aggregation instead of a join of old and new labels.
     """
     e = edges.checkpoint()
     labels = e.select("ID", F.col("ID").alias("label")).distinct().checkpoint()
@@ -82,7 +81,7 @@ def connected_components(subjects: DataFrame, edges: DataFrame, max_rounds: int
         new_total = _label_total(labels)
         _log.info("linkage round %d: label total %s", round_no, new_total)
         if new_total == total:
-            return subjects.join(labels, "ID", "left").select("ID", F.coalesce("label", "ID").alias("group_id"))
+            return labels.withColumnRenamed("label", "group_id")
         total = new_total
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
@@ -91,6 +90,9 @@ def link_identities(people: DataFrame, subject: str = "ID", max_subjects: int =
     """``ID``, ``group_id``, ``group_size`` for every distinct non-NULL subject."""
     subjects = people.where(F.col(subject).isNotNull()).select(F.col(subject).alias("ID")).distinct()
     edges = linking_edges(identity_edges(people, subject), max_subjects)
-    groups = connected_components(subjects, edges)
+    groups = connected_components(edges)
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return groups.join(sizes, "group_id").select("ID", "group_id", "group_size")
+    # Subjects without a link, usually most of them, are groups of their own.
+    return subjects.join(groups.join(sizes, "group_id"), "ID", "left").select(
+        "ID", F.coalesce("group_id", "ID").alias("group_id"), F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size")
+    )

@@ -98,6 +98,17 @@ def _measure(data: np.ndarray, offsets: np.ndarray, hasher: RangeHash, size: int
     return [np.diff(first), chars, symbols, lines, repeated]
 
 
+def _scores(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The mean of ``table`` over the n-grams of each text."""
+    cells, inside = _grams(data, offsets)
+    total = np.zeros(len(data) + 1)
+    np.cumsum(np.where(inside, table[cells], 0), out=total[1 : len(cells) + 1], dtype=np.float64)
+    total[len(cells) + 1 :] = total[len(cells)]
+    counts = np.maximum(np.diff(offsets) - _WIDTH + 1, 0)
+    # Rounding makes equal texts equal: sums depend on what precedes them by far less.
+    return np.round((total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(counts, 1), 7)
+
+
 def measured(docs: DataFrame, ratios: np.ndarray, size: int = 8, extra: tuple[str, ...] = ()) -> DataFrame:
     """The columns ``extra`` of every row, then ``MEASURES`` and ``score``, its mean log ratio (0 without an n-gram)."""
     shared = docs.sparkSession.sparkContext.broadcast(ratios.astype(np.float32))
@@ -108,15 +119,8 @@ def measured(docs: DataFrame, ratios: np.ndarray, size: int = 8, extra: tuple[st
         for batch in batches:
             for part in text_slices(batch, "_text"):
                 data, offsets = text_bytes(part.column("_text"))
-                cells, inside = _grams(data, offsets)
-                total = np.zeros(len(data) + 1)
-                np.cumsum(np.where(inside, table[cells], 0), out=total[1 : len(cells) + 1], dtype=np.float64)
-                total[len(cells) + 1 :] = total[len(cells)]
-                counts = np.maximum(np.diff(offsets) - _WIDTH + 1, 0)
-                # Rounding makes equal texts equal: sums depend on what precedes them by far less.
-                score = np.round((total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(counts, 1), 7)
                 columns = [pa.array(x.astype(np.int64)) for x in _measure(data, offsets, hasher, size)]
-                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kinds), *columns, pa.array(score)], names=[*(f.name for f in kinds), *MEASURES, "score"])
+                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kinds), *columns, pa.array(_scores(data, offsets, table))], names=[*(f.name for f in kinds), *MEASURES, "score"])
 
     from pyspark.sql import types as T
 
@@ -124,14 +128,31 @@ def measured(docs: DataFrame, ratios: np.ndarray, size: int = 8, extra: tuple[st
     return docs.select(*extra, F.col("text").alias("_text")).mapInArrow(run, schema)
 
 
+def scores(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+    """``doc_id`` and ``score`` of every row, as in ``measured``; texts go no further than this."""
+    shared = docs.sparkSession.sparkContext.broadcast(ratios.astype(np.float32))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(_scores(*text_bytes(part.column("text")), shared.value))], names=["doc_id", "score"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
+
+
+def ratings_by_id(ratings: DataFrame, column: str) -> DataFrame:
+    """``doc_id`` and ``rating``, the largest ``column`` of each id; rows with a NULL are ignored."""
+    return ratings.where(F.col("doc_id").isNotNull() & F.col(column).isNotNull()).groupBy("doc_id").agg(F.max(column).cast("int").alias("rating"))
+
+
 def rated_texts(docs: DataFrame, ratings: DataFrame, column: str, most: int, seed: int = 7) -> DataFrame:
     """``text`` and ``rating`` of at most ``most`` rated documents, chosen by a hash of their id and stored.
 
     ``ratings`` has ``doc_id`` and ``column``; rows with a NULL are ignored, and
     the largest rating of an id counts. Only this bounded list of ids is broadcast.
     """
-    ids = ratings.where(F.col("doc_id").isNotNull() & F.col(column).isNotNull()).groupBy("doc_id").agg(F.max(column).cast("int").alias("rating"))
-    ids = ids.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(most)
+    ids = ratings_by_id(ratings, column).orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(most)
     return stored(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", "rating"), "rated")
 
 
@@ -149,19 +170,21 @@ def best_cut(scores: DataFrame, steps: int = 4000, reach: float = 4.0) -> float:
     return float((best[0] + best[-1]) / 2 + 1) / steps * 2 * reach - reach
 
 
-def judge(docs: DataFrame, ratings: DataFrame, extra: tuple[str, ...] = ("doc_id",), max_rated: int = 20_000, min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
+def judge(docs: DataFrame, ratings: DataFrame, extra: tuple[str, ...] = ("doc_id",), min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
     """The columns ``extra`` of every row of ``docs``, its ``MEASURES``, ``score``, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than ``min_words`` words, or over ``max_repeat_percent``
     percent of them in 8-word windows that the text has more than once. ``kept``:
     not failed, and a score of at least the cut-off. ``ratings`` holds ``doc_id``
-    and ``quality`` (1 good, 0 bad); the good ones are the trusted documents. At
-    most ``max_rated`` rated documents are used; the raw counts are those of all
-    documents. Without a good and a bad rating the score rejects nothing. NULL
+    and ``quality`` (1 good, 0 bad); the good ones are the trusted documents. All
+    rated documents are used, so small languages and sources weigh what they weigh
+    in the corpus; the raw counts are those of all documents. Without a good and a bad rating the score rejects nothing. NULL
     texts have no words; repeated rows get one verdict each, the same for all.
     """
-    rated = rated_texts(docs, ratings, "quality", max_rated)
-    ratios = log_ratios(gram_counts(rated.where("rating = 1")), gram_counts(docs))
-    cut = best_cut(measured(rated, ratios, extra=("rating",)))
+    rated = ratings_by_id(ratings, "quality")
+    # The list of ratings grows with the corpus, so it is never broadcast.
+    trusted = docs.select("doc_id", "text").join(rated.where("rating = 1").hint("merge"), "doc_id", "left_semi")
+    ratios = log_ratios(gram_counts(trusted), gram_counts(docs))
+    cut = best_cut(scores(docs.where("doc_id is not null"), ratios).join(rated.hint("merge"), "doc_id"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return measured(docs, ratios, extra=extra).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= F.lit(cut)))

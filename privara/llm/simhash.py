@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from privara.llm.arrays import forest
@@ -51,16 +51,17 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
     return int.from_bytes(np.packbits(2 * ones > n, bitorder="little").tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id`` and ``fp`` (the fingerprint as a signed BIGINT) of every document; texts are read whole."""
+def fingerprints(docs: DataFrame, shingle: int = 4, id_column: str = "doc_id", text_column: str = "text", key: Column | None = None) -> DataFrame:
+    """``doc_id`` and ``fp`` (the fingerprint as a signed BIGINT) of every document, and ``key``, a text, if given; texts are read whole."""
+    keys = [] if key is None else [key.alias("key")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints)], names=["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints), *batch.columns[2:]], names=["doc_id", "fp", *batch.schema.names[2:]])
 
-    given = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return given.mapInArrow(run, "doc_id long, fp long")
+    given = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), *keys)
+    return given.mapInArrow(run, "doc_id long, fp long" + ", key string" * len(keys))
 
 
 def _segments(max_bits: int) -> list[int]:
@@ -147,6 +148,12 @@ def close_fingerprints(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
     return together.mapInArrow(_link_equal_entries(max_bits), "a long, b long").distinct()
 
 
+def _rooted(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``fp``, ``least`` and ``root``, one fingerprint that names the group, for each row of ``distinct``."""
+    roots = components(close_fingerprints(distinct.select("fp"), max_bits))
+    return distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row of ``docs``.
 
@@ -159,8 +166,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col
     """
     prints = stored(fingerprints(docs, shingle, id_column, text_column), "fingerprints")
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("least"))
-    roots = components(close_fingerprints(distinct.select("fp"), max_bits))
-    of = distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
+    of = _rooted(distinct, max_bits)
     least = of.groupBy("root").agg(F.min("least").alias("component_id"))
     named = of.join(least, "root").select("fp", "component_id")
     return prints.join(named, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row of ``docs`` from each group that ``near_duplicates`` finds: that of the smallest id, a NULL id last.
+
+    Rows are told apart by id and text together, so ids may be NULL or used for several texts.
+    """
+    key = F.sha2(F.concat(F.coalesce(F.col(id_column).cast("string"), F.lit("")), F.lit(":"), F.coalesce(F.col(text_column), F.lit(""))), 256)
+    prints = stored(fingerprints(docs, shingle, id_column, text_column, key), "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    first = _rooted(prints.groupBy("fp").agg(F.min(row).alias("least")), max_bits).groupBy("root").agg(F.min("least")["key"].alias("_row_key"))
+    return docs.withColumn("_row_key", key).join(first.select("_row_key"), "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(docs.columns)

@@ -134,7 +134,7 @@ def _word_edits(text: str) -> list[tuple[int, int, str]]:
                 word = m[0].lower()
                 gap = re.match(" *", run[0][m.end() :]).end() if word == "plus" else 0
                 edits.append((run.start() + m.start(), run.start() + m.end() + gap, "+" if word == "plus" else _DIGITS[word]))
-    if any(word in low for word in ("dot", "punto", "punkt", "point", "at]", "at)", "at}", "at>", "at ]", "at )", "arroba", "@]", "@)", "@}", "@>", "[.]", "(.)", "{.}")):
+    if "@" in low or "at" in low or "arroba" in low:  # one of them is in every address
         for run in _ADDRESS.finditer(text):
             start = run.start()
             # Dots written as words in the name before the at sign, such as "first (dot) last".

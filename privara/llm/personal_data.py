@@ -43,7 +43,7 @@ _FOREIGN = re.compile("[" + "".join(_LOOKALIKES) + _INVISIBLE + "！-～]")
 
 _DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = "(?:" + "|".join(_DIGITS) + "|[0-9]+)"
-_SPELLED = re.compile(rf"\b(?:plus[ -]+)?{_DIGIT}(?:[ ().-]+{_DIGIT}){{5,}}\b", re.I)
+_SPELLED = re.compile(rf"\b(?:plus[ -]+)?{_DIGIT}(?:[ ().-]+{_DIGIT})+\b", re.I)
 
 _AT = r"(?:at|arroba)"
 _DOT = r"(?:dot|punto|punkt|point)"

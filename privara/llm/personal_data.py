@@ -43,12 +43,17 @@ _FOREIGN = re.compile("[" + "".join(_LOOKALIKES) + _INVISIBLE + "！-～]")
 
 _DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = "(?:" + "|".join(_DIGITS) + "|[0-9]+)"
-_SPELLED = re.compile(rf"\b(?:plus[ -]+)?{_DIGIT}(?:[ ().-]+{_DIGIT})+\b", re.I)
-
 _AT = r"(?:at|arroba)"
 _DOT = r"(?:dot|punto|punkt|point)"
 _OPEN, _CLOSE = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
 _SOME_DOT = rf"(?:{_OPEN}(?:{_DOT}|\.){_CLOSE}|\s{{1,3}}{_DOT}\s{{1,3}})"
+_NUMBER = re.compile(rf"\b(?:plus[ -]+)?{_DIGIT}(?:(?:{_SOME_DOT}|[ ().-]+){_DIGIT})+\b", re.I)
+_NUMBER_PART = re.compile(rf"{_SOME_DOT}|plus *|[a-z]+", re.I)
+# Four numbers with dots between them; those in words are read digit by digit.
+_ONE = "(?:" + "|".join(_DIGITS) + "|(?<![0-9])[0-9](?![0-9]))"
+_QUAD_PART = rf"(?:{_ONE}(?:[ -]{_ONE}){{0,2}}|[0-9]+)"
+_QUAD = re.compile(rf"\b{_QUAD_PART}(?:(?:{_SOME_DOT}|\.){_QUAD_PART}){{3}}\b", re.I)
+_QUAD_GAP = re.compile(rf"(?<=[a-z0-9])([ -])(?={_DIGIT}(?![a-z]))(?<!dot )(?<!punto )(?<!punkt )(?<!point )", re.I)
 _LABEL = r"[A-Za-z0-9-]+"
 _ARTICLE = r"(?:the|an?|this|that|my|your|our|his|her|its|their|which|what)\b"  # "look at the dot" is no address
 _ADDRESS = re.compile(
@@ -128,12 +133,16 @@ def _foreign_edits(text: str) -> list[tuple[int, int, str]]:
 def _word_edits(text: str) -> list[tuple[int, int, str]]:
     """Edits for spelled digits and for at and dot written as words."""
     edits, low = [], text.lower() if text.isascii() else text.casefold()
-    if any(word in low for word in _DIGITS):
-        for run in _SPELLED.finditer(text):
-            for m in re.finditer("[A-Za-z]+", run[0]):
-                word = m[0].lower()
-                gap = re.match(" *", run[0][m.end() :]).end() if word == "plus" else 0
-                edits.append((run.start() + m.start(), run.start() + m.end() + gap, "+" if word == "plus" else _DIGITS[word]))
+    for run in _NUMBER.finditer(text):
+        if not _NUMBER_PART.search(run[0]):
+            continue
+        start = run.start()
+        for m in _NUMBER_PART.finditer(run[0]):
+            word = m[0].lower()
+            edits.append((start + m.start(), start + m.end(), "+" if word.startswith("plus") else _DIGITS.get(word, ".")))
+        for quad in _QUAD.finditer(run[0]):
+            # "one seven" is 17 there.
+            edits += [(start + quad.start() + m.start(1), start + quad.start() + m.end(1), "") for m in _QUAD_GAP.finditer(quad[0])]
     if "@" in low or "at" in low or "arroba" in low:  # one of them is in every address
         for run in _ADDRESS.finditer(text):
             start = run.start()

@@ -23,8 +23,8 @@ _CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]*+[0-9][A-Za-z0-9+/_=-]*+"
 
 #: Characters of a candidate, and the entropy in bits from which a window of 20 of them looks random.
 CLASSES = ((r"^[0-9]+$", 9.0), (r"^[0-9a-f-]+$|^[0-9A-F-]+$", 3.0), (r"^[0-9a-z_-]+$|^[0-9A-Z_-]+$", 3.7), (r".", 3.9))
-#: Strings that look random and are none: UUIDs, dates and times, and stand-ins of documentation.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}", r"(?i)example|placeholder|x{4}|0123456789|abcdefgh")
+#: Strings that look random and are none: UUIDs, dates and times, stand-ins of documentation, and words and numbers joined by marks.
+ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}", r"(?i)example|placeholder|x{4}|0123456789|abcdefgh", r"^[+/_=-]*+(?:(?:[A-Za-z]++|[0-9]++)(?:[+/_=-]++|$))++$")
 
 _LOW, _HIGH = ord("+"), ord("z")
 
@@ -87,14 +87,18 @@ def find_secrets(docs: DataFrame, text_column: str = "text", into: str = "secret
     text = F.coalesce(F.col(text_column), F.lit(""))
     span = lambda kind, rank: lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), m["end"].alias("end"))
 
-    def random_looking(m: Column) -> Column:
+    def random_looking(value: Column) -> Column:
         least = F.lit(99.0)
         for pattern, bits in reversed(classes):
-            least = F.when(F.rlike(m["value"], F.lit(pattern)), F.lit(bits)).otherwise(least)
+            least = F.when(F.rlike(value, F.lit(pattern)), F.lit(bits)).otherwise(least)
         known = F.lit(False)
         for pattern in allowed:
-            known = known | F.rlike(m["value"], F.lit(pattern))
-        return F.when((F.length(m["value"]) < window) | known, F.lit(False)).otherwise(_most_entropy(m["value"], window) >= least)
+            known = known | F.rlike(value, F.lit(pattern))
+        return F.when((F.length(value) < window) | known, F.lit(False)).otherwise(_most_entropy(value, window) >= least)
+
+    def any_random(m: Column) -> Column:
+        """Whether the candidate looks random, or what stands between its = and / signs, such as a value after its name."""
+        return F.exists(F.array_distinct(F.concat(F.array(m["value"]), F.split(m["value"], "[=/]"))), random_looking)
 
     base = F.concat(
         F.transform(F.filter(_matches(text, _ASSIGN, 2), lambda m: F.length(m["value"]) >= 6), span("assign", 0)),
@@ -102,6 +106,6 @@ def find_secrets(docs: DataFrame, text_column: str = "text", into: str = "secret
         F.transform(_matches(text, _HEX), span("hex", 2)),
     )
     long_words = rf"(?=[A-Za-z0-9+/_=-]{{{window}}}){_CANDIDATE}"
-    extra = F.transform(F.filter(_matches(text, long_words), random_looking), span("entropy", 3))
+    extra = F.transform(F.filter(_matches(text, long_words), any_random), span("entropy", 3))
     both = _let(F.struct(base.alias("base"), extra.alias("extra")), lambda s: F.concat(s["base"], F.filter(s["extra"], lambda e: ~F.exists(s["base"], lambda b: (b["start"] < e["end"]) & (e["start"] < b["end"])))))
     return docs.withColumn(into, F.array_sort(both))

@@ -21,8 +21,9 @@ _ACCESS = r"AKIA[A-Z0-9]{16,}"
 _HEX = r"[0-9a-f]{24,}"
 _CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]*+[0-9][A-Za-z0-9+/_=-]*+"
 
-#: Characters of a candidate, and the entropy in bits from which a window of 20 of them looks random.
-CLASSES = ((r"^[0-9]+$", 9.0), (r"^[0-9a-f-]+$|^[0-9A-F-]+$", 3.0), (r"^[0-9a-z_-]+$|^[0-9A-Z_-]+$", 3.7), (r".", 3.9))
+#: Characters of a candidate or a part of it, and the entropy in bits from which a window of 20 of them looks random:
+#: 99 % of random strings over those characters reach it. Paths in one case are no such strings and need more.
+CLASSES = ((r"^[0-9]+$", 9.0), (r"^[0-9a-f-]+$|^[0-9A-F-]+$", 2.9), (r"^[0-9a-z_-]+$|^[0-9A-Z_-]+$", 3.4), (r"[a-z].*[A-Z]|[A-Z].*[a-z]", 3.64), (r".", 3.9))
 #: Strings that look random and are none: UUIDs, dates and times, stand-ins of documentation, and words and numbers joined by marks.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}", r"(?i)example|placeholder|x{4}|0123456789|abcdefgh", r"^[+/_=-]*+(?:(?:[A-Za-z]++|[0-9]++)(?:[+/_=-]++|$))++$")
 

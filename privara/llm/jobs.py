@@ -7,12 +7,13 @@ results of two runs or two systems can be compared without moving the corpus.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from privara.llm import mixing, packing, personal_data, quality, secret_scan, simhash, substring_dedup, toxicity, vector_links
+from privara.llm import license_scan, mixing, packing, personal_data, quality, secret_scan, simhash, substring_dedup, token_alignment, toxicity, vector_codes, vector_links
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -87,3 +88,30 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     plain = lambda s: ~s["disguised"]
     counts = [_count("spans", kind, plain) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(_spans_text(F.filter("spans", plain)), 256).alias("base_sha256"), _spans_text(F.col("spans")).alias("spans"))
+
+
+def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document: places and labels of the sure phrases, all labels, and how far they restrict reuse."""
+    found = license_scan.find_licenses(_table(spark, tables_dir, "documents"))
+    sure = F.filter("notices", lambda n: n["phrase"])
+    places = F.transform(sure, lambda n: n["start"])
+    labels = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+    columns = [F.size(sure).cast("long").alias("n_base"), F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word")]
+    return found.select("doc_id", "n_words", *columns, labels(sure).alias("base_labels"), labels(F.col("notices")).alias("labels"), "score")
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of all vectors from 16 entries for each of 8 parts, with errors by vector and by label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress(_table(spark, tables_dir, "embeddings"), extra=("label",))
+    codes = vector_codes.with_group_sums(codes, "label", "error", "label_error")
+    digest = F.lit(None).cast("string")
+    for size, book in books.items():
+        digest = F.when(F.col("size") == size, F.lit(hashlib.sha256(",".join(map(str, book.ravel().tolist())).encode()).hexdigest())).otherwise(digest)
+    return codes.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary lie over each other in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = token_alignment.align(_table(spark, tables_dir, "documents"), default_vocabulary(), pieces)
+    return found.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")

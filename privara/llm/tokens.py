@@ -19,10 +19,10 @@ from privara.llm.arrays import RangeHash, text_bytes
 #: How texts are split before merges, as published with the vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# First bytes of characters that are surely not white space: visible ASCII and Latin-1 letters.
-_VISIBLE = np.zeros(256, bool)
-_VISIBLE[33:127] = True
-_VISIBLE[0xC3] = True
+#: First bytes of characters that are surely not white space: visible ASCII and Latin-1 letters.
+VISIBLE = np.zeros(256, bool)
+VISIBLE[33:127] = True
+VISIBLE[0xC3] = True
 
 
 class Encoder:
@@ -32,8 +32,9 @@ class Encoder:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._bpe = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._bytes = np.zeros(max(ranks.values()) + 1, np.int64)
-        self._bytes[list(ranks.values())] = [len(t) for t in ranks]
+        #: Bytes of each id's token.
+        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.lengths[list(ranks.values())] = [len(t) for t in ranks]
         self._hash = RangeHash(5)
 
     def encode(self, text: str) -> np.ndarray:
@@ -45,7 +46,7 @@ class Encoder:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = (data[:-1] == 32) & _VISIBLE[data[1:]]
+        cut[:-2] = (data[:-1] == 32) & VISIBLE[data[1:]]
         inner = offsets[(offsets > 0) & (offsets < len(data))]
         cut[inner - 1] = False  # a space at the end of a text
         spaced = cut.copy()
@@ -62,7 +63,7 @@ class Encoder:
         n = int(joined.sum())
         ids = [self.encode(b"".join(pieces[:n]).decode()), *(self.encode(p.decode()) for p in pieces[n:])]
         flat = np.concatenate(ids)
-        bounds = np.concatenate([[0], np.cumsum(self._bytes[flat])])
+        bounds = np.concatenate([[0], np.cumsum(self.lengths[flat])])
         first = np.searchsorted(bounds, np.concatenate([[0], np.cumsum([len(p) for p in pieces])]))
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))

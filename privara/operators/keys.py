@@ -5,10 +5,14 @@ created_at TIMESTAMP_NTZ``. It lives at a path of its own so that it can be
 kept apart from the data it protects.
 
 Keys are random and a random column changes between evaluations, so new keys
-are always appended to the table first and read back before any use. Only
+are always added to the table first and read back before any use. Only
 subjects without a stored key get one (anti-join), which makes issuing
-restart-safe: a rerun after a stop adds nothing twice. One writer at a time
-is assumed; Parquet folders have no uniqueness constraint.
+restart-safe: a rerun after a stop adds nothing twice.
+
+Any number of jobs may issue keys for one table at the same time. Each writes its
+new keys aside and then adds them as the table's next numbered part, in one step
+that only one job can win. The others look at the parts that came before theirs,
+leave out the subjects that have a key by now, and try the next number.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from privara.functions.crypto import (
     normalized_key,
 )
 from privara.session import ntz_literal, run_timestamp
-from privara.sources.stores import Store, as_store
+from privara.sources.stores import Store, as_store, discard
 from privara.sources.tables import swap_in
 
 KEY_SCHEMA = T.StructType(
@@ -100,21 +104,43 @@ def issue_keys(
     created_at: _dt.datetime | None = None,
     small_batch: bool = False,
 ) -> DataFrame:
-    """Append a key for every subject of ``data`` that has none; return the stored table.
+    """Add a key for every subject of ``data`` that has none; return the stored table.
 
-    Existing rows are never rewritten. For whole tables the subjects and the
+    Existing rows are never rewritten, and a subject gets one key even if several
+    jobs issue keys at once. For whole tables the subjects and the
     stored IDs are both hash-partitioned on ID, so the anti-join reuses the
     aggregation's shuffle. For a ``small_batch`` (a streaming micro-batch) the
     stored IDs are first narrowed to the batch's subjects with a broadcast
     semi-join, so a large key table is not shuffled for every batch.
     """
-    stored = read_key_table(spark, key_path).select("ID")
+    store = as_store(key_path)
+    if store.table and not store.exists(spark):
+        store.write(spark.createDataFrame([], KEY_SCHEMA), mode="ignore")
+    place = store.next_part(spark)
+    stored = read_key_table(spark, store).select("ID")
     subjects = distinct_subjects(data, subject)
     if small_batch:
         stored = keys_for_subjects(stored, subjects)
-    missing = subjects.join(stored, "ID", "left_anti")
-    as_store(key_path).write(new_keys_for(missing, created_at), mode="append")
-    return read_key_table(spark, key_path)
+    issued = _set_aside(spark, store, new_keys_for(subjects.join(stored, "ID", "left_anti"), created_at))
+    while not (empty := issued.read(spark, KEY_SCHEMA).isEmpty()) and not store.add_part(spark, issued, place):
+        place = store.next_part(spark)
+        ours, theirs = issued.read(spark, KEY_SCHEMA), read_key_table(spark, store).select("ID")
+        rest = _set_aside(spark, store, ours.join(theirs, "ID", "left_anti"))
+        discard(spark, issued)
+        issued = rest
+    if empty:
+        discard(spark, issued)
+    return read_key_table(spark, store)
+
+
+def _set_aside(spark: SparkSession, store: Store, keys: DataFrame) -> Store:
+    """``keys`` written in the layout of ``store``, in a folder within it that readers pass over."""
+    tag = uuid.uuid4().hex[:12]
+    aside = dataclasses.replace(store, location=f"{store.location}/_issued-{tag}", table=store.table and f"issued_{tag}")
+    aside.write(keys)
+    if aside.table:
+        spark.sql(f"DROP TABLE {aside.table}")  # its files stay
+    return Store(aside.location)
 
 
 def usable_keys(keys: DataFrame) -> DataFrame:
@@ -189,7 +215,7 @@ def compact_key_table(spark: SparkSession, source: str | Store, target: Store) -
 
     Every row is copied byte for byte; the row count is checked before the
     new table is handed back. The source is left in place for its owner to
-    retire once readers have moved to the target.
+    retire once readers have moved to the target. No keys may be issued meanwhile.
     """
     # Read as plain files: rows of a bucketed table would not be moved, and so stay in as many files.
     keys = read_key_table(spark, as_store(source).location)

@@ -30,6 +30,7 @@ PSEUDONYM = "customer_pseudo_id"
 _KEY = "__privara_key"
 _HAS_KEY_ROW = "__privara_key_row"
 SUBJECT = "__privara_subject"
+REFUSED = "refused"
 
 
 class AlreadyEncryptedError(ValueError):
@@ -68,14 +69,15 @@ def _key_side(keys: DataFrame) -> DataFrame:
     )
 
 
-# A subject with more rows than this is joined to its key by broadcast, apart
-# from the rest, so that no single task receives all of its rows.
+# A subject with more rows than this gets its key by broadcast, and its rows are
+# spread over all tasks of the join, so that no single one receives them all.
 HOT_ROWS_CONF = "spark.privara.hotSubjectRows"
 DEFAULT_HOT_ROWS = 5_000_000
-# At most this many subjects, those with the most rows, are split off. Any other has less than
+# At most this many subjects, those with the most rows, count as hot. Any other has less than
 # one in that many of all rows, which the ordinary join can take.
 MAX_HOT_SUBJECTS = 100_000
 _HOT = "__privara_hot"
+_AT = "__privara_at"
 
 
 def hot_threshold(spark) -> int:
@@ -101,29 +103,36 @@ def hot_subjects(df: DataFrame, subject: str) -> list:
 
 
 def join_keys(df: DataFrame, key_side: DataFrame, subject: str, how: str, hot_values: list | None = None) -> DataFrame:
-    """Join rows to their subject's key row (``__privara_subject``), splitting hot subjects off.
+    """Join rows to their subject's key row (``__privara_subject``) in one scan, whatever a subject's share of the rows.
 
-    Rows of hot subjects (see :func:`hot_subjects`) are joined to a broadcast of
-    just those subjects' keys; all other rows take the ordinary shuffle join,
-    which is then free of the hot keys. Callers that already counted rows per
-    subject pass ``hot_values``.
+    Rows of hot subjects (see :func:`hot_subjects`) take their key from a broadcast
+    of just those subjects' keys. They and rows without a subject then go through
+    the shuffle join under values that no subject has, so they are spread evenly.
+    ``how`` is ``left`` or ``inner``. Callers that know the hot subjects pass
+    ``hot_values``.
     """
-
-    def cond(left: DataFrame, right: DataFrame) -> Column:
-        return left[subject] == right[SUBJECT]
-
     if hot_values is None:
         hot_values = hot_subjects(df, subject)
-    if not hot_values:
-        return df.join(key_side, cond(df, key_side), how)
-    schema = T.StructType([T.StructField(_HOT, df.schema[subject].dataType)])
-    hot_b = F.broadcast(df.sparkSession.createDataFrame([(v,) for v in hot_values], schema))
-    hot_rows = df.join(hot_b, df[subject] == hot_b[_HOT], "left_semi")
-    cold_rows = df.join(hot_b, df[subject] == hot_b[_HOT], "left_anti")
-    hot_keys = key_side.join(hot_b, key_side[SUBJECT] == hot_b[_HOT], "left_semi")
-    cold = cold_rows.join(key_side, cond(cold_rows, key_side), how)
-    warm = hot_rows.join(F.broadcast(hot_keys), cond(hot_rows, hot_keys), how)
-    return cold.unionByName(warm)
+    kind = df.schema[subject].dataType
+    if not hot_values and how == "inner":
+        return df.join(key_side, df[subject] == key_side[SUBJECT], how)
+    columns, of_hot = key_side.columns, "{}__of_hot".format
+    # Subjects are not expected to be negative; if one is, its key is not used for these rows.
+    nobody = (-1 - F.monotonically_increasing_id()).try_cast(kind)
+    if hot_values:
+        schema = T.StructType([T.StructField(_HOT, kind)])
+        hot = F.broadcast(df.sparkSession.createDataFrame([(v,) for v in hot_values], schema))
+        hot_keys = hot.join(key_side, hot[_HOT] == key_side[SUBJECT], "left").select(_HOT, *[F.col(c).alias(of_hot(c)) for c in columns])
+        df = df.join(F.broadcast(hot_keys), df[subject] == hot_keys[_HOT], "left")
+    else:
+        df = df.select("*", F.lit(None).cast(kind).alias(_HOT), *[F.lit(None).cast(key_side.schema[c].dataType).alias(of_hot(c)) for c in columns])
+    apart = F.col(subject).isNull() | F.col(_HOT).isNotNull()
+    df = df.withColumn(_AT, F.when(apart, nobody).otherwise(F.col(subject)))
+    joined = df.join(key_side, df[_AT] == key_side[SUBJECT], "left")
+    own = [F.when(F.col(_HOT).isNotNull(), F.col(of_hot(c))).when(F.col(subject).isNotNull(), F.col(c)).alias(c) for c in columns]
+    kept = [F.col(f"`{c}`") for c in df.columns if c not in (_HOT, _AT, *map(of_hot, columns))]
+    joined = joined.select(*kept, *own)
+    return joined if how == "left" else joined.where(F.col(SUBJECT).isNotNull())
 
 
 def _attach_keys(df: DataFrame, keys: DataFrame, subject: str, hot_values: list | None = None) -> DataFrame:
@@ -136,19 +145,21 @@ def _refuse_encrypted(df: DataFrame, targets: Sequence[str]) -> None:
             raise AlreadyEncryptedError(f"column {c} is already encrypted; refusing to encrypt it again")
 
 
-def _encrypted_projection(df: DataFrame, targets: Sequence[str], subject: str) -> list[Column]:
+def _encrypted_projection(df: DataFrame, targets: Sequence[str], subject: str, refused: Column | None = None) -> list[Column]:
     """Columns of ``df`` in place, ``targets`` replaced by marked ciphertext under the joined key.
 
     A missing key raises instead of yielding NULL (``aes_encrypt`` would return
-    NULL silently), so no row is ever lost or left in clear without notice.
+    NULL silently), so no row is ever lost or left in clear without notice. Only
+    ``refused`` rows get NULLs.
     """
+    refused = F.lit(False) if refused is None else refused
     no_key = F.raise_error(
         F.concat(F.lit("no usable key for subject "), F.coalesce(F.col(subject).cast("string"), F.lit("NULL")))
     )
     out = []
     for field in df.schema.fields:
         if field.name in targets:
-            cipher = F.when(F.col(_KEY).isNull(), no_key).otherwise(encrypt(F.col(field.name), F.col(_KEY)))
+            cipher = F.when(refused, F.lit(None)).when(F.col(_KEY).isNull(), no_key).otherwise(encrypt(F.col(field.name), F.col(_KEY)))
             meta = {ENCRYPTED_MARK: CIPHER_NAME, ORIGINAL_TYPE_MARK: field.dataType.simpleString()}
             out.append(cipher.cast("binary").alias(field.name, metadata=meta))
         else:
@@ -179,17 +190,19 @@ def decrypt_columns(
     keys: DataFrame,
     columns: Sequence[str],
     subject: str = "ID",
+    hot_values: list | None = None,
 ) -> DataFrame:
     """Restore clear values of encrypted ``columns`` for subjects that still have a key.
 
-    Inner match on the subject: rows whose subject has no usable key drop out.
+    Rows whose subject has no usable key drop out. Without ``hot_values``, the rows
+    of each subject are counted first (see :func:`hot_subjects`).
     A wrong key or altered ciphertext fails the job. Each column gets back the
     type recorded when it was encrypted (STRING if none was recorded).
     """
     subject = resolve_column(df, subject)
     targets = [resolve_column(df, c) for c in columns]
     k = _key_side(keys).where(F.col(_KEY).isNotNull())
-    joined = join_keys(df, k, subject, "inner")
+    joined = join_keys(df, k, subject, "inner", hot_values)
     out = []
     for field in df.schema.fields:
         if field.name in targets:
@@ -226,6 +239,24 @@ def split_protectable(df: DataFrame, keys: DataFrame, subject: str = "ID") -> tu
     return protectable, quarantined
 
 
+def protect_or_refuse(
+    df: DataFrame, keys: DataFrame, columns: Sequence[str], subject: str = "ID", pseudonym_of: str | None = "EMAIL",
+    secret: str | None = None, hot_values: list | None = None,
+) -> DataFrame:
+    """All rows of ``df`` as :func:`protect_rows` returns them, and a last column :data:`REFUSED`.
+
+    Rows without a subject and rows whose subject's stored key is unusable are
+    refused: their ``columns`` are NULL.
+    """
+    subject = resolve_column(df, subject)
+    if pseudonym_of is not None:
+        df = pseudonymize(df, pseudonym_of, PSEUDONYM, secret)
+    targets = [resolve_column(df, c) for c in columns]
+    _refuse_encrypted(df, targets)
+    refused = F.col(subject).isNull() | (F.col(_HAS_KEY_ROW).isNotNull() & F.col(_KEY).isNull())
+    return _attach_keys(df, keys, subject, hot_values).select(*_encrypted_projection(df, targets, subject, refused), refused.alias(REFUSED))
+
+
 def protect_rows(
     df: DataFrame,
     keys: DataFrame,

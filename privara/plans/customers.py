@@ -22,16 +22,18 @@ from privara.operators.protection import (
     SUBJECT,
     decrypt_columns,
     encrypt_columns,
+    MAX_HOT_SUBJECTS,
+    REFUSED,
     hot_from_counts,
     is_encrypted,
     join_keys,
-    protect_rows,
+    protect_or_refuse,
     pseudonymize as add_pseudonym,
     split_protectable,
 )
 from privara.plans.inputs import resolve_secret, table
 from privara.session import new_run_dir, new_table_name, run_timestamp, spread
-from privara.sources.stores import Store, as_store, bucketed, discard
+from privara.sources.stores import Store, as_store, bucketed, discard, move_folder
 
 PERSONAL_COLUMNS = ("NAME_", "EMAIL", "TCNUMBER", "TELNR")
 
@@ -54,6 +56,10 @@ class ProtectedStore:
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
         return self.quarantine.read(spark)
 
+    def hot_subjects(self, spark: SparkSession) -> list | None:
+        """Subjects with so many protected rows that joins must spread them; None if the table has no summary."""
+        return hot_from_summary(spark, self.protected)
+
 
 def new_store(spark: SparkSession, label: str, data_name: str, base: str | None = None,
               keys: Store | None = None) -> ProtectedStore:
@@ -72,52 +78,77 @@ def new_store(spark: SparkSession, label: str, data_name: str, base: str | None
     )
 
 
-def keyed_rows(
+# Lies in a protected table's folder, where readers of the table pass over it.
+SUMMARY = "_frequent_subjects"
+
+
+def hot_from_summary(spark: SparkSession, protected: Store) -> list | None:
+    """The hot subjects by the summary that :func:`protect_table` stored with the table, or None.
+
+    A summary has every subject with over one in ``MAX_HOT_SUBJECTS`` of the rows, and
+    so at most that many subjects. Summaries of several parts of a table add up: what
+    a subject has in parts that don't list it is at most that share of them.
+    """
+    summary = Store(f"{protected.location}/{SUMMARY}")
+    if not summary.exists(spark):
+        return None
+    return hot_from_counts(summary.read(spark).groupBy("ID").agg(F.sum("n").alias("n")), "ID")
+
+
+def protect_table(
     spark: SparkSession,
     data: DataFrame,
     keys: str | Store,
+    protected: str | Store,
     quarantine: str | Store,
     columns=("EMAIL",),
     subject: str = "ID",
     pseudonym_of: str | None = "EMAIL",
     created_at: _dt.datetime | None = None,
     secret: str | None = None,
-) -> DataFrame:
-    """The rows of ``data`` with ``columns`` encrypted, using and extending the key table ``keys``.
-
-    1. Rows with a NULL subject or an unusable stored key go to the quarantine table,
-       with the pseudonym but without ``columns``: no clear value is stored.
-    2. Subjects without a stored key get one, appended to the key table before any use.
-    3. The pseudonym is taken from clear text, and ``columns`` are encrypted; the key
-       never reaches the output. With a ``secret`` the pseudonym is a keyed one,
-       which nobody can confirm by hashing a guess.
-    """
-    stored = K.read_key_table(spark, keys)
-    protectable, quarantined = split_protectable(data, stored, subject)
-    if pseudonym_of:
-        quarantined = add_pseudonym(quarantined, pseudonym_of, secret=secret)
-    as_store(quarantine).write(quarantined.drop(*columns), mode="overwrite")
-    # One count per subject serves both key issuing and the hot-subject split.
-    counts = protectable.groupBy(F.col(subject).alias("ID")).agg(F.count(F.lit(1)).alias("n")).persist()
-    try:
-        K.issue_keys(spark, counts, keys, "ID", created_at)
-        hot = hot_from_counts(counts, "ID")
-    finally:
-        counts.unpersist()
-    return protect_rows(data, K.read_key_table(spark, keys), columns, subject, pseudonym_of, secret=secret, hot_values=hot)
-
-
-def protect_table(
-    spark: SparkSession, data: DataFrame, keys: str | Store, protected: str | Store, quarantine: str | Store, **options
 ) -> None:
-    """Store ``data`` in ``protected`` as :func:`keyed_rows` encrypts it; ``options`` are passed on."""
-    as_store(protected).write(keyed_rows(spark, data, keys, quarantine, **options), mode="overwrite")
+    """Store ``data`` in the new folder ``protected`` with ``columns`` encrypted, using and extending the key table ``keys``.
 
+    1. One scan of the subjects counts their rows. Subjects without a stored key get
+       one, added to the key table before any use.
+    2. One scan of the rows takes the pseudonym from clear text and encrypts
+       ``columns``; the key never reaches the output. With a ``secret`` the pseudonym
+       is a keyed one, which nobody can confirm by hashing a guess.
+    3. Rows with a NULL subject or an unusable stored key leave that same pass for the
+       quarantine table, with the pseudonym but without ``columns``: no clear value is stored.
 
-def protect_customer_store(spark: SparkSession, tables_dir: str, label: str = "protect_customers") -> ProtectedStore:
-    """Run the customer protection flow into a fresh store; keys start from ``key_store``."""
-    store = new_store(spark, label, "protected_customers")
-    K.seed_key_table(table(spark, tables_dir, "key_store"), store.keys)
+    The protected table appears at once when it is complete.
+    """
+    protected, pass_dir = as_store(protected), f"{as_store(protected).location}-{uuid.uuid4().hex[:8]}"
+    counts = Store(f"{pass_dir}/subjects")
+    counts.write(data.groupBy(F.col(subject).alias("ID")).agg(F.count(F.lit(1)).alias("n")).where("ID is not null"))
+    per_subject = counts.read(spark)
+    K.issue_keys(spark, per_subject, keys, "ID", created_at)
+    total = per_subject.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    summary = Store(f"{pass_dir}/rows/refused=false/{SUMMARY}")
+    frequent = per_subject.where(F.col("n") * MAX_HOT_SUBJECTS > total)
+    hot = hot_from_counts(frequent, "ID")
+    rows = protect_or_refuse(data, K.read_key_table(spark, keys), columns, subject, pseudonym_of, secret, hot)
+    rows.write.partitionBy(REFUSED).parquet(f"{pass_dir}/rows")
+    schema = rows.drop(REFUSED).schema
+    kept, refused = (Store(f"{pass_dir}/rows/{REFUSED}={which}") for which in ("false", "true"))
+    if not kept.exists(spark):
+        kept.write(spark.createDataFrame([], schema))
+    frequent.write.parquet(summary.location)
+    set_aside = refused.read(spark, schema) if refused.exists(spark) else spark.createDataFrame([], schema)
+    reason = F.when(F.col(subject).isNull(), F.lit("null_id")).otherwise(F.lit("invalid_key"))
+    as_store(quarantine).write(set_aside.drop(*columns).withColumn("reason", reason), mode="overwrite")
+    if not move_folder(spark, kept.location, protected.location):
+        raise FileExistsError(f"{protected.location} exists; protect into a new folder")
+    discard(spark, Store(pass_dir))
+
+
+def protect_customer_store(spark: SparkSession, tables_dir: str, label: str = "protect_customers", keys: Store | None = None,
+                           base: str | None = None) -> ProtectedStore:
+    """Run the customer protection flow into a fresh store; keys start from ``key_store`` unless ``keys`` are given."""
+    store = new_store(spark, label, "protected_customers", base=base, keys=keys)
+    if keys is None:
+        K.seed_key_table(table(spark, tables_dir, "key_store"), store.keys)
     protect_table(spark, table(spark, tables_dir, "person_records"), store.keys, store.protected, store.quarantine)
     return store
 
@@ -125,7 +156,7 @@ def protect_customer_store(spark: SparkSession, tables_dir: str, label: str = "p
 def reveal(spark: SparkSession, store: ProtectedStore) -> DataFrame:
     """ID, clear email and pseudonym of every protected row whose subject has a key."""
     protected = store.read_protected(spark)
-    clear = decrypt_columns(protected, store.read_keys(spark), ["EMAIL"])
+    clear = decrypt_columns(protected, store.read_keys(spark), ["EMAIL"], hot_values=store.hot_subjects(spark))
     return clear.select("ID", F.col("EMAIL").alias("email"), PSEUDONYM)
 
 
@@ -154,7 +185,7 @@ def rotate_stores(spark: SparkSession, stores: list[ProtectedStore], rotate_befo
         anew = lambda c: F.when(F.col("new_key").isNull(), F.col(c)).otherwise(encrypt(decrypt(F.col(c), F.col("old_key")), F.col("new_key")))
         columns = [anew(f.name).alias(f.name, metadata=f.metadata) if is_encrypted(data, f.name) else F.col(f.name) for f in data.schema]
         moved = dataclasses.replace(store, protected=Store(f"{store.protected.location}-{tag}"), keys=new_keys)
-        moved.protected.write(join_keys(data, side, "ID", "left").select(*columns))
+        moved.protected.write(join_keys(data, side, "ID", "left", store.hot_subjects(spark)).select(*columns))
         after.append(moved)
     discard(spark, plan)  # it holds the old keys
     return after
@@ -273,7 +304,7 @@ def sql_decrypt(spark: SparkSession, tables_dir: str) -> DataFrame:
     register_sql_functions(spark)
     keys = K.usable_keys(store.read_keys(spark)).withColumnRenamed("ID", SUBJECT)
     view = f"customers_with_keys_{uuid.uuid4().hex[:10]}"
-    join_keys(store.read_protected(spark), keys, "ID", "inner").createOrReplaceTempView(view)
+    join_keys(store.read_protected(spark), keys, "ID", "inner", store.hot_subjects(spark)).createOrReplaceTempView(view)
     return spark.sql(f"SELECT ID, decrypt_val(EMAIL, key) AS email, {PSEUDONYM} FROM {view}")
 
 

@@ -179,7 +179,7 @@ def protect_account_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reveal_account_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clear IP address, device and note of protected events whose subject still has a key."""
     store = protect_event_store(spark, tables_dir, "reveal_account_events")
-    clear = decrypt_columns(store.read_protected(spark), store.read_keys(spark), EVENT_PERSONAL_COLUMNS)
+    clear = decrypt_columns(store.read_protected(spark), store.read_keys(spark), EVENT_PERSONAL_COLUMNS, hot_values=store.hot_subjects(spark))
     return clear.select("event_id", "ID", *EVENT_PERSONAL_COLUMNS)
 
 

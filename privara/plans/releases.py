@@ -21,7 +21,7 @@ from privara.operators.inventory import PERSONAL_KINDS, find_personal_columns
 from privara.operators.profiling import exact_sum, month_start
 from privara.operators.protection import PSEUDONYM, ciphertext_as_text
 from privara.plans.anonymization import CSV_READ_OPTIONS
-from privara.plans.customers import PERSONAL_COLUMNS, keyed_rows, new_store
+from privara.plans.customers import PERSONAL_COLUMNS, new_store, protect_table
 from privara.plans.events import EVENT_PERSONAL_COLUMNS, dedupe_events, subject_pseudonym
 from privara.plans.inputs import resolve_secret, table
 from privara.session import new_run_dir, spread
@@ -128,10 +128,11 @@ def export_protected_customers(spark: SparkSession, tables_dir: str, secret: str
     """Write the customers as CSV with personal columns as text ciphertext and a keyed pseudonym; read the folder back."""
     store = new_store(spark, "export_protected_customers", "customers_csv")
     K.seed_key_table(table(spark, tables_dir, "key_store"), store.keys)
-    rows = keyed_rows(
-        spark, table(spark, tables_dir, "person_records"), store.keys, store.quarantine,
+    protect_table(
+        spark, table(spark, tables_dir, "person_records"), store.keys, store.protected, store.quarantine,
         columns=EXPORTED_AS_CIPHERTEXT, secret=resolve_secret(spark, secret, "export"),
     )
-    write_csv(ciphertext_as_text(rows), store.protected.location)
+    folder = f"{store.base}/csv"
+    write_csv(ciphertext_as_text(store.read_protected(spark)), folder)
     schema = T.StructType([*PERSON_RECORDS_SCHEMA.fields, T.StructField(PSEUDONYM, T.StringType())])
-    return read_source(spark, store.protected.location, "csv", schema=schema, **CSV_READ_OPTIONS)
+    return read_source(spark, folder, "csv", schema=schema, **CSV_READ_OPTIONS)

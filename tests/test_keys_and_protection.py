@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ from privara.operators.protection import (
     split_protectable,
 )
 from privara.plans import customers as C
-from privara.session import new_run_dir
+from privara.session import new_run_dir, new_table_name
+from privara.sources.stores import Store, bucketed
 
 PEOPLE_SCHEMA = "ID long, EMAIL string, NAME_ string"
 
@@ -165,3 +168,29 @@ def test_compact_key_table_keeps_every_key(spark, people):
     before = sorted((r["ID"], bytes(r["encryption_key"])) for r in K.read_key_table(spark, source).collect())
     after = sorted((r["ID"], bytes(r["encryption_key"])) for r in K.read_key_table(spark, target).collect())
     assert before == after and len(after) == 4
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_jobs_that_issue_keys_at_once_agree(spark, monkeypatch, in_catalog):
+    """Two jobs both look for subjects without a key before either has stored one."""
+    base = new_run_dir(spark, "test_two_writers")
+    store = bucketed(spark, f"{base}/keys", new_table_name("two_writers"), buckets=3) if in_catalog else Store(f"{base}/keys")
+    K.seed_key_table(spark.createDataFrame([(0, b"k" * 32, dt.datetime(2024, 1, 1))], K.KEY_SCHEMA), store)
+    both, add_part = threading.Barrier(2), Store.add_part
+    arrived = threading.local()
+
+    def meet_first(self, *args):
+        if not getattr(arrived, "once", False):
+            arrived.once = True
+            both.wait(timeout=120)
+        return add_part(self, *args)
+
+    monkeypatch.setattr(Store, "add_part", meet_first)
+    with ThreadPoolExecutor(2) as jobs:
+        found = [jobs.submit(lambda ids=ids: {r["ID"]: bytes(r["encryption_key"]) for r in K.issue_keys(spark, ids, store).collect()})
+                 for ids in (spark.range(0, 60).toDF("ID"), spark.range(40, 100).toDF("ID"))]
+        seen = [f.result() for f in found]
+    rows = [(r["ID"], bytes(r["encryption_key"])) for r in K.read_key_table(spark, store).collect()]
+    assert sorted(i for i, _ in rows) == list(range(100)), "one key for each subject"
+    assert all(keys.items() <= dict(rows).items() for keys in seen), "keys that a job was given stay"
+    assert K.issue_keys(spark, spark.range(100).toDF("ID"), store).count() == 100

@@ -31,7 +31,7 @@ def test_export_restores_with_stored_keys(spark, odd):
     out = releases.export_protected_customers(spark, odd, secret="export-test")
     people = spark.read.parquet(f"{odd}/person_records.parquet")
     base = _newest(spark, "export_protected_customers")
-    keys = K.usable_keys(spark.read.parquet(f"{base}/keys"))
+    keys = K.usable_keys(K.read_key_table(spark, f"{base}/keys"))
     opened = out.join(keys, "ID")
     for c in releases.EXPORTED_AS_CIPHERTEXT:
         cipher = F.unbase64(F.translate(c, "-_", "+/"))
@@ -49,7 +49,7 @@ def test_rebuilt_table_leaves_out_erased_subjects(spark, odd):
     base = _newest(spark, "rebuild_protected_from_files")
     erased = spark.read.parquet(f"{odd}/subject_requests.parquet").where("request_type = 'erasure' and status <> 'rejected' and ID is not null")
     rows, malformed = L.ingest(spark.read.parquet(f"{odd}/landing_lines.parquet"))
-    keys = spark.read.parquet(f"{base}/keys")
+    keys = K.read_key_table(spark, f"{base}/keys")
     assert keys.join(erased, "ID", "left_semi").count() == 0
     want = rows.join(erased, "ID", "left_anti").join(K.usable_keys(keys).select("ID"), "ID").select(rows.columns)
     clear = out.join(K.usable_keys(keys), "ID").withColumn("EMAIL", decrypt("EMAIL", "key")).select(rows.columns)

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from privara.operators import keys as K
 from privara.session import new_run_dir
 from privara.sources import landing as L
 from privara.streaming import events as SE
@@ -64,7 +65,7 @@ def test_ingest_and_protect_restart(spark):
     ]
     prot = SL.read_batches(spark, f"{base}/prot")
     assert prot.count() == 3
-    keys = spark.read.parquet(f"{base}/keys")
+    keys = K.read_key_table(spark, f"{base}/keys")
     assert sorted(r["ID"] for r in keys.collect()) == [1, 2]
 
 

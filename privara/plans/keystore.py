@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from privara.functions.crypto import normalized_key
 from privara.functions.hashing import sha256_hex
+from privara.operators import keys as K
 from privara.operators.protection import PSEUDONYM, SUBJECT, join_keys
-from privara.plans.customers import protect_customer_store, rotate_stores
+from privara.plans.customers import new_store, protect_customer_store, rotate_stores
 from privara.plans.events import EVENT_PERSONAL_COLUMNS, protect_event_store
+from privara.plans.inputs import table
 from privara.session import ntz_literal
 from privara.sources.stores import Store, discard
 
@@ -57,3 +60,28 @@ def rotate_keys_across_stores(
     for replaced in (customers.keys, customers.protected, events.protected):
         discard(spark, replaced)
     return report.read(spark)
+
+
+def protect_stores_concurrently(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Protect customers and activity at the same time on one key table; per subject, its keys and the values they open.
+
+    Neither job waits for the other. If one fails, what the other wrote stays
+    readable, and the failed one can be run again on the same keys.
+    """
+    store = new_store(spark, "protect_stores_concurrently", "protected_customers")
+    K.seed_key_table(table(spark, tables_dir, "key_store"), store.keys)
+    with ThreadPoolExecutor(2) as jobs:
+        running = [jobs.submit(protect, spark, tables_dir, keys=store.keys, base=store.base) for protect in (protect_customer_store, protect_event_store)]
+    customers, activity = (job.result() for job in running)
+    keys = store.read_keys(spark)
+    usable = K.usable_keys(keys).withColumnRenamed("ID", SUBJECT)
+
+    def opened_values(protected, columns: tuple, name: str) -> DataFrame:
+        rows = join_keys(protected.read_protected(spark).select("ID", *columns), usable, "ID", "inner", protected.hot_subjects(spark))
+        # A cipher opens only with its own key and unaltered, so what opens is the original.
+        return rows.groupBy("ID").agg(F.sum(sum(_opened(c, "key").isNotNull().cast("bigint") for c in columns)).alias(name))
+
+    out = keys.groupBy("ID").agg(F.count(F.lit(1)).alias("n_keys"))
+    out = out.join(opened_values(customers, ("EMAIL",), "customer_values"), "ID", "left")
+    out = out.join(opened_values(activity, EVENT_PERSONAL_COLUMNS, "event_values"), "ID", "left")
+    return out.select("ID", "n_keys", *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("customer_values", "event_values")])

@@ -55,6 +55,7 @@ JOBS = {
     "landing_header_audit": landing.landing_header_audit,
     "ingest_file_stats": landing.ingest_file_stats,
     "landing_quarantine_report": landing.landing_quarantine_report,
+    "infer_folder_schema": landing.infer_folder_schema,
     "ingest_landing_files": landing.ingest_landing_files,
     "anonymize_customer_files": landing.anonymize_customer_files,
     "upsert_protected_customers": landing.upsert_protected_customers,

@@ -22,6 +22,7 @@ from privara.plans.requests import erasure_requests
 from privara.session import new_run_dir, spread
 from privara.sources import landing as L
 from privara.sources.stores import Store, as_store
+from privara.sources.typed import load_typed
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,3 +225,13 @@ def rebuild_protected_from_files(spark: SparkSession, tables_dir: str) -> DataFr
     remaining = rows.join(erased.select("ID").distinct(), "ID", "left_anti").select(rows.columns)
     protect_table(spark, remaining, store.keys, store.protected, store.quarantine)
     return store.read_protected(spark)
+
+
+def infer_folder_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All landing files loaded as one typed table; per column its inferred type, the files that have it and its values."""
+    lines, base = _lines(spark, tables_dir), new_run_dir(spark, "infer_folder_schema")
+    types = load_typed(lines, Store(f"{base}/customers"), Store(f"{base}/quarantine"))
+    rows = [(name, kind, n) for name, (kind, n) in types.items()]
+    found = spark.createDataFrame(rows, "column_name string, data_type string, n_values bigint")
+    files = L.header_info(lines).select(F.explode(F.array_distinct("columns")).alias("column_name")).groupBy("column_name").agg(F.count(F.lit(1)).alias("n_files"))
+    return files.join(F.broadcast(found), "column_name").select("column_name", "data_type", "n_files", "n_values")

@@ -133,7 +133,7 @@ def first_deliveries(headers: DataFrame) -> DataFrame:
     return headers.join(first, ["file_name", "arrived_at"], "left_semi")
 
 
-def _value(fields: Column, columns: Column, name: str) -> Column:
+def field_value(fields: Column, columns: Column, name: str) -> Column:
     pos = F.array_position(columns, F.lit(name))
     v = F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
     return F.when(v != "", v)
@@ -153,7 +153,7 @@ def _convert(name: str, v: Column) -> Column:
     return v
 
 
-def _once(df: DataFrame, keep: list[str], computed: dict[str, Column]) -> DataFrame:
+def once(df: DataFrame, keep: list[str], computed: dict[str, Column]) -> DataFrame:
     """Add ``computed`` columns so that they are evaluated once per row.
 
     Catalyst inlines projected expressions into filters pushed below them, so
@@ -165,13 +165,11 @@ def _once(df: DataFrame, keep: list[str], computed: dict[str, Column]) -> DataFr
     return df.select(*keep, F.inline(packed))
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame, convert: bool = True) -> DataFrame:
-    """Every data line of the given deliveries, with values bound by header name.
+def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every data line of the given deliveries cut into fields, once per line.
 
-    Output: ``file_name``, ``arrived_at``, ``line_no``, the landing columns (typed
-    when ``convert``, else exact field text), extra header columns are ignored,
-    and ``reason`` (NULL for a well-formed line; otherwise ``blank_line``,
-    ``comment_line``, ``broken_quotes``, ``field_count`` or ``bad_value:<column>``).
+    Output: ``file_name``, ``arrived_at``, ``line_no``, ``line``, the header's
+    ``columns``, ``_fields`` and ``_structural``: why the line is malformed, or NULL.
     """
     data = with_headers(lines, headers)
     text = strip_line(F.col("line"))
@@ -181,20 +179,32 @@ def parse_lines(lines: DataFrame, headers: DataFrame, convert: bool = True) -> D
         .when(~is_well_quoted(text, F.col("delimiter")), F.lit("broken_quotes"))
     )
     keys = ["file_name", "arrived_at", "line_no", "line"]
-    data = _once(
+    data = once(
         data.withColumn("_structural", structural),
         [*keys, "columns", "n_columns", "_structural"],
         {"_fields": F.when(F.col("_structural").isNull(), split_fields(text, F.col("delimiter")))},
     )
-    data = data.withColumn(
+    return data.withColumn(
         "_structural",
         F.when(
             F.col("_structural").isNull() & (F.size("_fields") != F.col("n_columns")), F.lit("field_count")
         ).otherwise(F.col("_structural")),
     )
-    raw = {c: F.when(F.col("_structural").isNull(), _value(F.col("_fields"), F.col("columns"), c)) for c in LANDING_COLUMNS}
+
+
+def parse_lines(lines: DataFrame, headers: DataFrame, convert: bool = True) -> DataFrame:
+    """Every data line of the given deliveries, with values bound by header name.
+
+    Output: ``file_name``, ``arrived_at``, ``line_no``, the landing columns (typed
+    when ``convert``, else exact field text), extra header columns are ignored,
+    and ``reason`` (NULL for a well-formed line; otherwise ``blank_line``,
+    ``comment_line``, ``broken_quotes``, ``field_count`` or ``bad_value:<column>``).
+    """
+    data = split_lines(lines, headers)
+    keys = ["file_name", "arrived_at", "line_no", "line"]
+    raw = {c: F.when(F.col("_structural").isNull(), field_value(F.col("_fields"), F.col("columns"), c)) for c in LANDING_COLUMNS}
     if not convert:
-        return _once(data, keys, {**raw, "reason": F.col("_structural")})
+        return once(data, keys, {**raw, "reason": F.col("_structural")})
     data = data.select(*keys, "_structural", *[raw[c].alias(c) for c in LANDING_COLUMNS])
     typed = {c: _convert(c, F.col(c)) for c in LANDING_COLUMNS}
     rejected = F.coalesce(
@@ -203,7 +213,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame, convert: bool = True) -> D
             for c in ("ID", "BALANCE", "BIRTH_DATE", "CONSENT")
         ]
     )
-    return _once(data, keys, {**typed, "reason": F.coalesce(F.col("_structural"), rejected)})
+    return once(data, keys, {**typed, "reason": F.coalesce(F.col("_structural"), rejected)})
 
 
 def loaded_rows(parsed: DataFrame) -> DataFrame:
@@ -274,7 +284,7 @@ def read_directory(lines: DataFrame, header_names: list[str] | None = None) -> D
     data = data.where(ok).withColumn("_fields", split_fields(F.col("_text"), F.col("delimiter")))
     data = data.where(F.size("_fields") == F.col("n_columns"))
     return data.select(
-        *[_value(F.col("_fields"), F.col("columns"), c).alias(c) for c in names],
+        *[field_value(F.col("_fields"), F.col("columns"), c).alias(c) for c in names],
         F.col("file_name").alias("source_file"),
         "line_no",
     )

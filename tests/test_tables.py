@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +66,32 @@ def test_rewrite_failure_keeps_table(spark):
     assert sorted((r["a"], r["b"]) for r in spark.table(name).collect()) == [(1, 10), (2, 20)]
 
 
+def test_readers_never_fail_while_a_table_is_replaced(spark):
+    name, base = new_table_name("t"), new_run_dir(spark, "poll")
+    version = lambda k: spark.range(1000).select(F.lit(k).alias("v"))
+    version(0).write.option("path", f"{base}/v0").saveAsTable(name)  # a plain table, made elsewhere
+    write_table_replace(version(1), name, f"{base}/v1")
+    done, seen = threading.Event(), []
+
+    def poll():
+        while not done.is_set():
+            seen.append([tuple(r) for r in spark.table(name).groupBy("v").count().collect()])
+
+    with ThreadPoolExecutor(3) as readers:
+        polls = [readers.submit(poll) for _ in range(3)]
+        try:
+            for k in range(2, 9):
+                write = (lambda d, *a: write_table_keep_schema(spark, d, *a), write_table_replace)[k % 2]
+                write(version(k), name, f"{base}/v{k}")
+                rewrite_table_in_place(spark, name, lambda df: df.repartition(3), f"{base}/w{k}")
+        finally:
+            done.set()
+        for p in polls:
+            p.result()
+    assert all(len(rows) == 1 and rows[0][1] == 1000 for rows in seen), "each read sees one whole version"
+    assert len({rows[0][0] for rows in seen}) > 2
+
+
 def test_csv_round_trip_keeps_empty_null_and_quotes(spark):
     # Made-up rows with quotes, delimiters, newlines, empty strings and NULLs.
     rows = [

@@ -9,6 +9,7 @@ when a worker's documents end is laid end to end and cut once more.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from privara.llm.arrays import text_slices
-from privara.llm.tokens import encoder
+from privara.llm.tokens import END_OF_TEXT, encoder
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -83,7 +84,7 @@ class _Packer:
         return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], names=names)
 
 
-def pack(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 0) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 0, added: tuple[str, int] = END_OF_TEXT) -> DataFrame:
     """Pieces of all documents with their place in a sequence.
 
     Each document is its token ids followed by ``end_id``. A piece has the
@@ -91,7 +92,7 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 0
     its ``ids`` (unsigned 32-bit, little-endian), and a ``sequence_id`` and
     ``offset``. Offsets of a sequence leave no gap; it is meant to be padded to
     ``capacity`` unless its length is a power of two. NULL and empty texts are
-    their end id alone; repeated rows are packed each; an empty table gives no
+    their end id alone; the name of the ``added`` token in a text is one id; repeated rows are packed each; an empty table gives no
     piece. ``vocabulary`` is a file that ``tokens.Encoder`` reads, present on all
     workers.
     """
@@ -99,7 +100,7 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 0
         raise ValueError("capacity must be positive")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode_column
+        encode = functools.partial(encoder(vocabulary).encode_with, added)
         packer = _Packer(capacity, TaskContext.get().partitionId() << 40)
         end = np.array([end_id], "<u4")
         for batch in batches:

@@ -61,6 +61,7 @@ _ADDRESS = re.compile(
     rf"(?:{_LABEL}(?:{_SOME_DOT}|\.))+",
     re.I,
 )
+_DOTTED_NAME = re.compile(rf"(?<![A-Za-z0-9_%+-])[A-Za-z0-9_%+-]++(?:{_OPEN}{_DOT}{_CLOSE}[A-Za-z0-9_%+-]++)+", re.I)
 _NAME_DOT = re.compile(rf"{_OPEN}{_DOT}{_CLOSE}", re.I)
 _PART = re.compile(rf"{_SOME_DOT}|\A{_OPEN}(?:{_AT}|@){_CLOSE}|\A\s{{1,3}}{_AT}\s{{1,3}}|\A\s{{0,3}}@\s{{0,3}}", re.I)
 
@@ -144,13 +145,13 @@ def _word_edits(text: str) -> list[tuple[int, int, str]]:
             # "one seven" is 17 there.
             edits += [(start + quad.start() + m.start(1), start + quad.start() + m.end(1), "") for m in _QUAD_GAP.finditer(quad[0])]
     if "@" in low or "at" in low or "arroba" in low:  # one of them is in every address
+        names = None
         for run in _ADDRESS.finditer(text):
             start = run.start()
             # Dots written as words in the name before the at sign, such as "first (dot) last".
-            before = re.search(rf"[A-Za-z0-9_%+-]+(?:{_OPEN}{_DOT}{_CLOSE}[A-Za-z0-9_%+-]+)+\Z", text[max(0, start - 120) : start], re.I)
-            if before:
-                shift = max(0, start - 120) + before.start()
-                edits += [(shift + m.start(), shift + m.end(), ".") for m in _NAME_DOT.finditer(before[0])]
+            names = {m.end(): m for m in _DOTTED_NAME.finditer(text)} if names is None else names
+            if before := names.get(start):
+                edits += [(before.start() + m.start(), before.start() + m.end(), ".") for m in _NAME_DOT.finditer(before[0])]
             edits += [(start + m.start(), start + m.end(), "@" if m.start() == 0 else ".") for m in _PART.finditer(run[0])]
     edits.sort()
     return [e for k, e in enumerate(edits) if not k or e[0] >= edits[k - 1][1]]

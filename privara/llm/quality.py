@@ -171,7 +171,7 @@ def best_cut(scores: DataFrame, steps: int = 4000, reach: float = 4.0) -> float:
 
 
 def judge(docs: DataFrame, ratings: DataFrame, extra: tuple[str, ...] = ("doc_id",), min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
-    """The columns ``extra`` of every row of ``docs``, its ``MEASURES``, ``score``, ``base_failed`` and ``kept``.
+    """The columns ``extra`` of every row of ``docs`` (none named like the new ones), its ``MEASURES``, ``score``, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than ``min_words`` words, or over ``max_repeat_percent``
     percent of them in 8-word windows that the text has more than once. ``kept``:
@@ -188,3 +188,9 @@ def judge(docs: DataFrame, ratings: DataFrame, extra: tuple[str, ...] = ("doc_id
     cut = best_cut(scores(docs.where("doc_id is not null"), ratios).join(rated.hint("merge"), "doc_id"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return measured(docs, ratios, extra=extra).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= F.lit(cut)))
+
+
+def keep_good(docs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns, whatever their names."""
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    return judge(rows, ratings, extra=("row",)).where("kept").select("row.*")

@@ -52,27 +52,39 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
 
 
 def _most_entropy(value: Column, window: int) -> Column:
-    """The highest Shannon entropy, in bits, of any ``window`` consecutive characters of ``value`` (from + to z)."""
-    logs = F.array([F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
-    code = lambda at: F.ascii(F.substr(value, at, F.lit(1))) - _LOW
-    start = F.struct(F.array_repeat(F.lit(0), _HIGH - _LOW + 1).alias("counts"), F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"))
-
-    def step(state: Column, at: Column) -> Column:
-        """Character ``at`` enters the window and the one ``window`` places before leaves it."""
-        leaving = F.when(at > window, code(at - window)).otherwise(F.lit(-1))
-
-        def moved(codes: Column) -> Column:
-            new, old = codes[0], codes[1]
-            had_new, had_old = F.get(state["counts"], new), F.get(state["counts"], old)
-            gain = F.get(logs, had_new + 1) - F.get(logs, had_new)
-            loss = F.when(old >= 0, F.get(logs, had_old) - F.get(logs, had_old - 1)).otherwise(F.lit(0.0))
-            total = state["sum"] + F.when(new == old, F.lit(0.0)).otherwise(gain - loss)
-            counts = F.transform(state["counts"], lambda c, k: c + (k == new).cast("int") - (k == old).cast("int"))
-            return F.struct(counts.alias("counts"), total.alias("sum"), F.when(at >= window, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
+    """The highest Shannon entropy, in bits, of any ``window`` (up to 127) consecutive characters of ``value`` (from + to z).
 
-        return _let(F.array(code(at), leaving), moved)
-
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda s: F.lit(math.log2(window)) - s["least"] / window)
+    Eight counts share a BIGINT, so moving the window by one character changes one
+    or two numbers of a short array.
+    """
+    size = _HIGH - _LOW + 1
+    logs = F.array([F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
+    ones = F.array([F.lit(1 << k % 8 * 8).cast("bigint") for k in range(size)])
+    shift = lambda counts, code: F.call_function("shiftright", F.get(counts, F.floor(code / 8).cast("int")), code % 8 * 8)
+    start = F.struct(F.array_repeat(F.lit(0).cast("bigint"), (size + 7) // 8).alias("counts"), F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"))
+
+    def entropy(codes: Column) -> Column:
+        def step(state: Column, at: Column) -> Column:
+            """Character ``at`` enters the window and the one ``window`` places before leaves it."""
+
+            def moved(pair: Column) -> Column:
+                new, old = pair[0], pair[1]
+                had_new, had_old = (shift(state["counts"], code).bitwiseAND(F.lit(127)).cast("int") for code in (new, old))
+                gain = F.get(logs, had_new + 1) - F.get(logs, had_new)
+                loss = F.when(old >= 0, F.get(logs, had_old) - F.get(logs, had_old - 1)).otherwise(F.lit(0.0))
+                total = state["sum"] + F.when(new == old, F.lit(0.0)).otherwise(gain - loss)
+                here = lambda code, k: F.when(F.floor(code / 8) == k, F.get(ones, code)).otherwise(F.lit(0).cast("bigint"))
+                counts = F.transform(state["counts"], lambda c, k: c + here(new, k) - here(old, k))
+                return F.struct(counts.alias("counts"), total.alias("sum"), F.when(at >= window - 1, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
+
+            leaving = F.when(at >= window, F.get(codes, at - window)).otherwise(F.lit(-1))
+            return _let(F.array(F.get(codes, at), leaving), moved)
+
+        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step, lambda s: F.lit(math.log2(window)) - s["least"] / window)
+
+    # The characters are taken apart once: looking one up in a string means walking there from its start.
+    characters = F.slice(F.split(value, ""), F.lit(1), F.length(value))
+    return _let(F.transform(characters, lambda c: F.ascii(c) - _LOW), entropy)
 
 
 def find_secrets(docs: DataFrame, text_column: str = "text", into: str = "secrets", window: int = 20, classes: tuple = CLASSES, allowed: tuple = ALLOWED) -> DataFrame:

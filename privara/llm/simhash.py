@@ -180,5 +180,6 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, i
     key = F.sha2(F.concat(F.coalesce(F.col(id_column).cast("string"), F.lit("")), F.lit(":"), F.coalesce(F.col(text_column), F.lit(""))), 256)
     prints = stored(fingerprints(docs, shingle, id_column, text_column, key), "fingerprints")
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
-    first = _rooted(prints.groupBy("fp").agg(F.min(row).alias("least")), max_bits).groupBy("root").agg(F.min("least")["key"].alias("_row_key"))
-    return docs.withColumn("_row_key", key).join(first.select("_row_key"), "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(docs.columns)
+    first = _rooted(prints.groupBy("fp").agg(F.min(row).alias("least")), max_bits).groupBy("root").agg(F.min("least")["key"].alias("key"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return rows.join(first.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")

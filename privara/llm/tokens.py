@@ -12,6 +12,7 @@ import functools
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 from privara.llm.arrays import RangeHash, text_bytes
@@ -25,6 +26,10 @@ VISIBLE[33:127] = True
 VISIBLE[0xC3] = True
 
 
+#: A token that the published vocabularies add to the ranks: its name in a text, and its id.
+END_OF_TEXT = ("<|endoftext|>", 50256)
+
+
 class Encoder:
     """A vocabulary given as a file of ``base64-token rank`` lines."""
 
@@ -73,6 +78,19 @@ class Encoder:
         out = flat[np.repeat(first[own] - begin[:-1], counts) + np.arange(begin[-1])]
         return out, begin[np.searchsorted(starts, offsets)]
 
+    def encode_with(self, added: tuple[str, int], column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode_column``, but the name of an ``added`` token in a text is that token, as the published tokenizers have it."""
+        name, token = added
+        if not pc.any(pc.match_substring(column, name)).as_py():
+            return self.encode_column(column)
+        parts = pc.split_pattern(pc.fill_null(column, ""), name)
+        ids, first = self.encode_column(parts.flatten())
+        begin = parts.offsets.to_numpy() - parts.offsets[0].as_py()
+        later = np.ones(len(first) - 1, bool)
+        later[begin[:-1]] = False  # every other part follows a name
+        before = np.concatenate([[0], np.cumsum(later)])
+        return np.insert(ids, first[:-1][later], token), first[begin] + before[begin]
+
 
 @functools.lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:

@@ -16,8 +16,7 @@ from privara.llm.storage import stored
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules and the likelihood-ratio filter keep."""
-    judged = quality.judge(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), extra=tuple(docs.columns))
-    return judged.where("kept").select(docs.columns)
+    return quality.keep_good(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +32,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents; those of small sources twice, as far as their target weights ask for it."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source")
+    return mixing.mix_sources(rows).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

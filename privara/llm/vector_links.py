@@ -5,12 +5,15 @@ centre. What is left after subtracting the centre is cut into subspaces, each ke
 as the number of its nearest code word. A query's distance to every code word is
 worked out once per list; distances to vectors are then sums of table entries.
 
-Nothing is lost to approximation. Each vector keeps its own quantisation error,
-and is reranked by exact cosine unless the approximate distance rules it out by
-more than that. A query visits every list that can hold a close enough vector:
-two vectors in different lists lie on both sides of the plane between the
-centres, so the one can't be further from that plane than the vectors are from
-each other.
+Within a list nothing is lost to approximation. Each vector keeps its own
+quantisation error, and is reranked by exact cosine unless the approximate distance
+rules it out by more than that. Which lists a query visits is a choice. Two vectors
+in different lists lie on both sides of the plane between the centres, so the one
+can't be further from that plane than the vectors are from each other. To visit all
+lists within that distance misses nothing. But a step between two close vectors
+hardly ever points straight at the plane: of a step in a random direction, the part
+along any one direction is small, the more so the more components there are. So
+lists within a few standard deviations of that part have practically all links.
 """
 
 from __future__ import annotations
@@ -30,8 +33,7 @@ from privara.llm.storage import stored
 
 _SLACK = 1e-4  # for single-precision rounding in distances; decisions are made in double precision
 _PARTS = 8  # subspaces
-_ASSIGNED = "gid long, n long, vector array<float>, list int, code binary, error float, probes array<int>"
-_WORK = "list int, chunk int, asks int, gid long, n long, vector array<float>, code binary, error float"
+_ASSIGNED = "gid long, n long, vector array<{}>, list int, code binary, error float, probes array<int>"
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -81,7 +83,7 @@ class Index:
         return own, codes.astype(np.uint8), np.sqrt(((rest - back) ** 2).sum((1, 2)))
 
     def probes(self, x: np.ndarray, own: np.ndarray, reach: float) -> list[np.ndarray]:
-        """The own list and all later ones that may hold a vector within ``reach``: pairs in two lists meet in the later one."""
+        """The own list and all later ones whose plane is within ``reach``: pairs in two lists meet in the later one."""
         d = _distances(x, self.centres)
         apart = np.sqrt(_distances(self.centres, self.centres))[own]
         near = d - d[np.arange(len(x)), own][:, None] <= 2 * apart * (reach + _SLACK) + _SLACK
@@ -154,32 +156,43 @@ def _compare(index, least: float):
     return run
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, id_column: str = "vec_id", vector_column: str = "embedding", chunk: int = 2048) -> DataFrame:
+def near_duplicate_vectors(
+    vectors: DataFrame, least: float = 0.95, id_column: str = "vec_id", vector_column: str = "embedding", chunk: int = 2048, deviations: float | None = 3.0
+) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
 
     Two rows are linked if the cosine of their vectors, in double precision, is at
     least ``least``. ``n_links`` counts the other rows that a row is linked to,
     ``component_id`` is the smallest id that links lead to, its own included, and
     ``kept`` is whether that is its own. Equal vectors are compared once, whatever
-    their number. Vectors that are NULL, empty, zero, hold a NULL, NaN or infinity,
-    or differ in length from most others, are linked to nothing. A list with over
+    their number, and vectors of different length never. Vectors that are NULL, empty,
+    zero or hold a NULL, NaN or infinity are linked to nothing. A query visits the
+    lists within ``deviations`` of a random step between close vectors; with None, all
+    that could hold a close vector, so that no link is missed. A list with over
     ``chunk`` vectors is shared out among tasks. An empty table gives no rows.
     """
     if not 0 < least <= 1:
         raise ValueError("least must be above 0 and at most 1")
     v = F.col("vector")
     sound = v.isNotNull() & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))) & F.exists(v, lambda x: x != 0)
-    rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<float>").alias("vector"))
-    rows = rows.withColumn("sound", F.coalesce(sound, F.lit(False)))
-    usual = rows.where("sound").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).alias("vector"))
+    rows = rows.withColumn("size", F.when(sound, F.size("vector")))
     alone = [F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")]
-    if usual is None:
-        return rows.select("vec_id", *alone)
-    sound = F.col("sound") & (F.size("vector") == usual["size"])
-    groups = rows.where(sound).groupBy("vector").agg(F.min("vec_id").alias("least"), F.count(F.lit(1)).alias("n"))
+    out = rows.where("size is null").select("vec_id", *alone)
+    for size in sorted(r[0] for r in rows.where("size is not null").select("size").distinct().collect()):
+        out = out.unionByName(_linked(rows.where(F.col("size") == size), size, least, chunk, deviations))
+    return out
+
+
+def _linked(rows: DataFrame, size: int, least: float, chunk: int, deviations: float | None) -> DataFrame:
+    """The result of ``near_duplicate_vectors`` for sound vectors of one length."""
+    kind = "double" if rows.schema["vector"].dataType.elementType.simpleString() == "double" else "float"
+    columns = _ASSIGNED.format(kind)
+    rows = rows.select("vec_id", F.col("vector").cast(f"array<{kind}>").alias("vector"))
+    groups = rows.groupBy("vector").agg(F.min("vec_id").alias("least"), F.count(F.lit(1)).alias("n"))
     groups = stored(groups.withColumn("gid", F.monotonically_increasing_id()), "vectors")
-    index = vectors.sparkSession.sparkContext.broadcast(fit(groups, groups.count()))
-    reach = math.sqrt(2 - 2 * least)
+    index = rows.sparkSession.sparkContext.broadcast(fit(groups, groups.count()))
+    reach = math.sqrt(2 - 2 * least) * (1 if deviations is None else min(1, deviations / math.sqrt(size)))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,10 +201,10 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, id_column: s
                 x = _unit(_matrix(part.column("vector")))
                 own, codes, errors = index.value.place(x)
                 probes = [p.astype(np.int32) for p in index.value.probes(x, own, reach)]
-                columns = [pa.array(own.astype(np.int32)), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(errors.astype(np.float32)), pa.array(probes, pa.list_(pa.int32()))]
-                yield pa.RecordBatch.from_arrays([part.column("gid"), part.column("n"), part.column("vector"), *columns], names=[c.split()[0] for c in _ASSIGNED.split(", ")])
+                found = [pa.array(own.astype(np.int32)), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(errors.astype(np.float32)), pa.array(probes, pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays([part.column("gid"), part.column("n"), part.column("vector"), *found], names=[c.split()[0] for c in columns.split(", ")])
 
-    assigned = stored(groups.select("gid", "n", "vector").mapInArrow(assign, _ASSIGNED), "lists")
+    assigned = stored(groups.select("gid", "n", "vector").mapInArrow(assign, columns), "lists")
     sizes = assigned.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / chunk).cast("int").alias("chunks"))
     entry = assigned.join(sizes, "list").select("list", F.pmod(F.xxhash64("gid"), "chunks").cast("int").alias("chunk"), F.lit(0).alias("asks"), "gid", "n", "vector", "code", "error")
     # A query carries its own list in place of an error.
@@ -204,6 +217,5 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, id_column: s
     named = groups.join(roots, groups["gid"] == roots["node"], "left").join(counts, "gid", "left")
     named = named.select("vector", "least", (F.col("n") - 1 + F.coalesce("more", F.lit(0))).alias("n_links"), F.coalesce("root", "gid").alias("root"))
     least_of = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    linked = rows.where(sound).join(named.join(least_of, "root").select("vector", "n_links", "component_id"), "vector")
-    linked = linked.select("vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
-    return linked.unionByName(rows.where(~sound).select("vec_id", *alone))
+    linked = rows.join(named.join(least_of, "root").select("vector", "n_links", "component_id"), "vector")
+    return linked.select("vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))

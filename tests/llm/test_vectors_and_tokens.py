@@ -22,12 +22,31 @@ def test_links_equal_all_pairs(spark):
         root = new
     odd = [None, [], [0.0] * 24, [float("nan")] * 24, [None] * 24, [1.0]]
     rows = [(k, v.tolist()) for k, v in enumerate(x)] + [(9000 + k, v) for k, v in enumerate(odd)]
-    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), chunk=100).toPandas().sort_values("vec_id")
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), chunk=100, deviations=None).toPandas().sort_values("vec_id")
     assert got.n_links.tolist() == [*(close.sum(1) - 1), *[0] * len(odd)]
     assert got.component_id.tolist() == [*root, *range(9000, 9000 + len(odd))]
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_each_length_is_linked_and_doubles_keep_their_range(spark):
+    long, short = [1.0, 2.0, 3.0, 4.0], [3e-200, -1e-200]
+    rows = [(1, long), (2, short), (3, [1e300 * c for c in long]), (4, [2 * c for c in short]), (5, [*short, 0.0]), (6, short)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 1, 1), (2, 2, 2), (3, 1, 1), (4, 2, 2), (5, 0, 5), (6, 2, 2)]
+
+
+def test_likely_lists_hold_nearly_all_links(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(4000, 64))
+    x = (np.repeat(centres, 3, 0) + 0.2 * rng.normal(size=(12000, 64))).astype(np.float32)
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<float>")
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    asked = np.arange(0, len(x), 50)
+    want = ((unit[asked] @ unit.T) >= 0.95).sum(1) - 1
+    got = near_duplicate_vectors(rows).toPandas().set_index("vec_id").n_links[asked].to_numpy()
+    assert (got <= want).all() and got.sum() >= 0.99 * want.sum() > 0
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(50)] + [(100, k) for k in range(101, 400)] + [(7, 7)]
     rng = np.random.default_rng(0)

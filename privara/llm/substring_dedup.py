@@ -7,11 +7,14 @@ its own. Most windows occur once, so a count-min sketch sorts those out first:
 1. Every slice of the corpus writes down sketch cells for its windows. Each
    window is represented by its rarest-looking inner word group (the one of
    smallest hash), which neighbouring windows share, so a sixth of the cells
-   serves. Cells are added up by cell range; what stays is one bit for each
-   cell, set if its count is two or more. Counts can only be too high.
+   serves. Cells are added up by cell range; what stays are two bits for each
+   cell: whether its count is two or more, and whether it is high. Counts can only be
+   too high.
 2. Windows whose cells are all set are grouped by hashes of their words, 160 bits in all.
    Within a slice only the first of equal windows is passed on, so even a passage
-   that half the corpus shares sends few rows to any group.
+   that half the corpus shares sends few rows to any group. Windows travel together
+   by their word group, but where many texts share that group, such as a common
+   phrase, each window goes its own way.
 3. Documents get the starts of their repeated windows and are rewritten.
 """
 
@@ -31,6 +34,7 @@ _ROWS = 2  # of the sketch; each uses a hash function of its own
 _ODD = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
 _SHARD = 20  # log2 of the cells that are merged as one array
 _LAST = (1 << 63) - 1
+_COMMON = 250  # from this count on a word group is a common one
 
 
 class _Slice:
@@ -56,7 +60,7 @@ class _Slice:
 
 
 def _sketch(docs: DataFrame, size: int, bits: int) -> np.ndarray:
-    """One bit for each cell, set if at least two window groups fell into it; rows of the sketch one after the other."""
+    """For each row of the sketch and each cell two bits: at least two word groups fell into it, and at least ``_COMMON``."""
     shards = 1 << max(0, bits - _SHARD)
     width = 1 << min(bits, _SHARD)
 
@@ -83,24 +87,24 @@ def _sketch(docs: DataFrame, size: int, bits: int) -> np.ndarray:
             for shard, cells in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 own = np.frombuffer(cells.as_buffer(), np.uint32)
                 counts = total.setdefault(shard, np.zeros(width, np.uint8))
-                again = own[1:][own[1:] == own[:-1]]
-                counts[own] = np.minimum(counts[own] + 1, 2)
-                counts[again] = 2
+                cell, times = np.unique(own, return_counts=True)
+                counts[cell] = np.minimum(counts[cell] + times, _COMMON)
         for shard, counts in total.items():
-            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([np.packbits(counts > 1).tobytes()], pa.binary())], names=["shard", "bits"])
+            found = np.packbits([counts > 1, counts >= _COMMON], axis=1).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([found], pa.binary())], names=["shard", "bits"])
 
     noted = docs.select("text").mapInArrow(note, "shard int, cells binary").repartition("shard")
-    out = np.zeros((_ROWS * shards, (width + 7) // 8), np.uint8)
+    out = np.zeros((2, _ROWS * shards, (width + 7) // 8), np.uint8)
     for shard, found in noted.mapInArrow(add_up, "shard int, bits binary").toLocalIterator():
-        out[shard] = np.frombuffer(found, np.uint8)
-    return out.reshape(_ROWS, -1)
+        out[:, shard] = np.frombuffer(found, np.uint8).reshape(2, -1)
+    return out.reshape(2, _ROWS, -1)
 
 
 def _repeats(docs: DataFrame, size: int, bits: int, sketch) -> DataFrame:
     """Windows that may be repeated, and per text those already known to be repeats (``known``).
 
     A row has the hashes ``h1``, ``h2`` of successive windows with one word group
-    (``group``), and where the first begins: its word number in the upper half of
+    (``group``), or of one window if that group is common (then ``group`` is ``h1``), and where the first begins: its word number in the upper half of
     ``pos``, the text's checksum in the lower.
     """
 
@@ -109,10 +113,11 @@ def _repeats(docs: DataFrame, size: int, bits: int, sketch) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch, limit=1 << 22):
                 s = _Slice(part.column("text"), size, hasher)
-                maybe = np.ones(len(s.starts), bool)
-                for row, cell in zip(seen, s.cells(bits, s.least), strict=True):
-                    maybe &= (row[cell >> np.uint64(3)] >> (np.uint64(7) - (cell & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
-                starts, text, at, group = (x[maybe] for x in (s.starts, s.text, s.at, s.least))
+                maybe, common = np.ones((2, len(s.starts)), bool)
+                for row, cell in enumerate(s.cells(bits, s.least)):
+                    for flags, marks in zip((maybe, common), seen, strict=True):
+                        flags &= (marks[row][cell >> np.uint64(3)] >> (np.uint64(7) - (cell & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
+                starts, text, at, group, common = (x[maybe] for x in (s.starts, s.text, s.at, s.least, common))
                 if not len(starts):
                     continue
                 h1 = windows(s.hashes, size)[starts]
@@ -130,7 +135,8 @@ def _repeats(docs: DataFrame, size: int, bits: int, sketch) -> DataFrame:
                 lists = [x.astype("<i4").tobytes() for x in np.split((pos[known] >> 32), cut[1:])] if len(owner) else []
                 # Neighbours that share their word group travel as one row.
                 new = np.ones(len(firsts), bool)
-                new[1:] = (starts[firsts[1:]] != starts[firsts[:-1]] + 1) | (at[firsts[1:]] != at[firsts[:-1]])
+                new[1:] = (starts[firsts[1:]] != starts[firsts[:-1]] + 1) | (at[firsts[1:]] != at[firsts[:-1]]) | common[firsts[1:]]
+                group = np.where(common, h1, group)
                 lead = firsts[new]
                 borders = pa.array(np.append(np.flatnonzero(new), [len(firsts)] * (1 + len(owner))), pa.int32())
                 hashes = [pa.ListArray.from_arrays(borders, pa.array(x)) for x in (h1[firsts].view(np.int64), h2[firsts].view(np.int64).astype(np.int32))]
@@ -169,7 +175,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20, max_sketch_bits: i
     text, none is earlier, so a repeated row loses nothing to its twin; rows that
     share only the id are ordered by a checksum of the text. The sketch has about
     four cells for each group it holds, and at most ``2**max_sketch_bits`` (two
-    rows of bits, 128 MB at the default) as every executor gets a copy; beyond
+    rows of two bits, 256 MB at the default) as every executor gets a copy; beyond
     that more windows go to the exact grouping, and the result is the same.
     """
     given = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"), F.col("text"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("mark"))

@@ -1,9 +1,10 @@
 """Continuous activity-feed jobs: drop repeated deliveries, pseudonymize, store.
 
 Repeated deliveries of an event are identical and carry the same
-``ingested_at``. The output is stored by the day of that time, so each
-micro-batch is compared with only the stored days that it contains. An event is
-kept however late or out of order it arrives, and no state grows with the feed.
+``ingested_at``. The output is stored by the month of that time and in its order,
+so each micro-batch is compared with only the months that it contains, and there
+with only the files from its own span of time. An event is kept however late or out
+of order it arrives, and no state grows with the feed.
 """
 
 from __future__ import annotations
@@ -47,26 +48,30 @@ def event_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """All events stored under ``path`` by the jobs below."""
-    return spark.read.parquet(path).drop("batch_id", "ingest_day")
+    return spark.read.parquet(path).drop("batch_id", "ingest_month")
 
 
 def new_event_writer(output_path: str, finish: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that stores events whose ``event_id`` earlier batches have not stored.
 
-    Each batch has a folder of its own and overwrites it when it is replayed.
+    Each batch has a folder of its own and overwrites it when it is replayed. Rows of
+    a month are gathered before they are written, so a batch adds few files.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        day = F.to_date("ingested_at")
+        month = F.trunc("ingested_at", "month")
         fresh = batch.dropDuplicates(["event_id"])
         if path_exists(spark, output_path):
-            days = [r[0] for r in batch.select(day).distinct().collect()]
-            same_day = F.col("ingest_day").isin([d for d in days if d]) | (F.col("ingest_day").isNull() & F.lit(None in days))
-            stored = spark.read.parquet(output_path).where((F.col("batch_id") < batch_id) & same_day)
+            at = F.col("ingested_at")
+            months, first, last = batch.agg(F.collect_set(month), F.min(at), F.max(at)).first()
+            # A time without a value is compared with such times only.
+            same_time = (F.col("ingest_month").isin(months) & at.between(first, last)) | F.col("ingest_month").isNull() if months else F.col("ingest_month").isNull()
+            stored = spark.read.parquet(output_path).where((F.col("batch_id") < batch_id) & same_time)
             fresh = fresh.join(stored.select("event_id"), "event_id", "left_anti").select(batch.columns)
         rows = finish(fresh) if finish else fresh
-        rows.withColumn("ingest_day", day).write.mode("overwrite").partitionBy("ingest_day").parquet(f"{output_path}/batch_id={batch_id}")
+        rows = rows.withColumn("ingest_month", month).hint("rebalance", "ingest_month").sortWithinPartitions("ingest_month", "ingested_at")
+        rows.write.mode("overwrite").partitionBy("ingest_month").parquet(f"{output_path}/batch_id={batch_id}")
 
     return write
 

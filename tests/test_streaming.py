@@ -90,3 +90,15 @@ def test_event_dedupe_restart(spark):
     pseudo = SE.read_events(spark, f"{base}/pseudo")
     assert sorted(r["event_id"] for r in pseudo.collect()) == [1, 2, 3, 4, 5]
     assert pseudo.where(F.col("event_id") == 4).first()["subject_pseudo_id"] is None
+
+
+def test_a_long_backlog_makes_few_files(spark, sf001):
+    base = new_run_dir(spark, "test_event_files")
+    events = spark.read.schema(SE.EVENT_SCHEMA).parquet(f"{sf001}/account_events.parquet")
+    write = SE.new_event_writer(f"{base}/out")
+    write(events.where("event_id % 3 = 0").repartition(8), 0)
+    for _ in range(2):  # the second batch is replayed after a stop
+        write(events.repartition(8), 1)
+    assert len(SE.read_events(spark, f"{base}/out").inputFiles()) < 2 * 40
+    assert SE.read_events(spark, f"{base}/out").exceptAll(events.dropDuplicates(["event_id"])).count() == 0
+    assert SE.read_events(spark, f"{base}/out").count() == events.select("event_id").distinct().count()

@@ -80,6 +80,8 @@ JOBS = {
     "rebuild_protected_from_files": landing.rebuild_protected_from_files,
     "rotate_keys_across_stores": keystore.rotate_keys_across_stores,
     "protect_stores_concurrently": keystore.protect_stores_concurrently,
+    "wrap_key_store": keystore.wrap_key_store,
+    "expire_inactive_subjects": keystore.expire_inactive_subjects,
     "protected_segment_report_by_pseudonym": releases.protected_segment_report_by_pseudonym,
     "release_k_anonymous_customers": releases.release_k_anonymous_customers,
     "export_protected_customers": releases.export_protected_customers,

@@ -14,9 +14,12 @@ from privara.operators import keys as K
 from privara.operators.protection import PSEUDONYM, SUBJECT, join_keys
 from privara.plans.customers import new_store, protect_customer_store, rotate_stores
 from privara.plans.events import EVENT_PERSONAL_COLUMNS, protect_event_store
-from privara.plans.inputs import table
-from privara.session import ntz_literal
+from privara.operators.retention import expired_subjects, without
+from privara.operators.wrapped_keys import change_master, wrap_keys
+from privara.plans.inputs import resolve_secret, table
+from privara.session import new_run_dir, new_table_name, ntz_literal
 from privara.sources.stores import Store, discard
+from privara.sources.tables import rewrite_table_in_place, write_table_replace
 
 
 def _opened(cipher: str, key: str) -> F.Column:
@@ -85,3 +88,43 @@ def protect_stores_concurrently(spark: SparkSession, tables_dir: str) -> DataFra
     out = out.join(opened_values(customers, ("EMAIL",), "customer_values"), "ID", "left")
     out = out.join(opened_values(activity, EVENT_PERSONAL_COLUMNS, "event_values"), "ID", "left")
     return out.select("ID", "n_keys", *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("customer_values", "event_values")])
+
+
+def wrap_key_store(spark: SparkSession, tables_dir: str, master: bytes | None = None, new_master: bytes | None = None) -> DataFrame:
+    """Store all usable keys under a master key, then change it; per subject, its wrapped key and a digest of the key itself.
+
+    Master keys not given are read as hex digits from the settings of the purposes
+    ``master`` and ``new_master``.
+    """
+    old = master or bytes.fromhex(resolve_secret(spark, None, "master"))
+    new = new_master or bytes.fromhex(resolve_secret(spark, None, "new_master"))
+    if old == new:
+        raise ValueError("the new master key is the old one")
+    keys, base, name = table(spark, tables_dir, "key_store"), new_run_dir(spark, "wrap_key_store"), new_table_name("wrapped_keys")
+    unusable = keys.where(normalized_key("encryption_key").isNull())
+    Store(f"{base}/quarantine").write(unusable.select("ID", "created_at", F.length("encryption_key").alias("key_bytes")))
+    write_table_replace(wrap_keys(keys, old), name, f"{base}/under_first")
+    replaced = change_master(spark, name, old, new, f"{base}/under_second")
+    discard(spark, Store(f"{base}/under_first", replaced))
+    opens = lambda key: F.try_aes_decrypt("wrapped_key", F.lit(key), F.lit("GCM"))
+    digest = F.sha2(F.aes_decrypt("wrapped_key", F.lit(new), F.lit("GCM")), 256)
+    return spark.table(name).select("ID", "wrapped_key", "created_at", digest.alias("key_fingerprint"), opens(old).isNotNull().alias("old_master_opens"))
+
+
+def expire_inactive_subjects(spark: SparkSession, tables_dir: str, cutoff: _dt.datetime = _dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Delete records, activity and keys of subjects not heard of since ``cutoff``; per subject, what was deleted.
+
+    Keys go first. So after a stop, whoever still has rows is found again by the next run.
+    """
+    base, names = new_run_dir(spark, "expire_inactive_subjects"), {}
+    for name in ("key_store", "person_records", "account_events"):
+        names[name] = new_table_name(name)
+        write_table_replace(table(spark, tables_dir, name), names[name], f"{base}/{name}")
+    expired = expired_subjects(spark.table(names["person_records"]), spark.table(names["account_events"]), table(spark, tables_dir, "subject_requests"), cutoff)
+    keyed = spark.table(names["key_store"]).select("ID").distinct().withColumn("had_key", F.lit(True))
+    report = Store(f"{base}/expired")
+    report.write(expired.join(keyed, "ID", "left").select("ID", "last_seen", "n_records", "n_events", F.coalesce("had_key", F.lit(False)).alias("had_key")))
+    for name, stored in names.items():
+        replaced = rewrite_table_in_place(spark, stored, lambda rows: without(rows, report.read(spark)), f"{base}/{name}_kept")
+        discard(spark, Store(f"{base}/{name}", replaced))
+    return report.read(spark)

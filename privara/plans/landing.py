@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,7 +143,7 @@ def merge_landing_into_protected(
     file name. A landing row already merged by an earlier run (same ID, time
     and file) is skipped, so merging twice gives the same bytes. Only winning
     landing rows are encrypted, after their subjects' keys are stored. The
-    winners are computed once and kept (persisted, never written in clear)
+    winners are computed once and kept (in memory only, never written in clear)
     for the key issue, the hot-subject count and the final write. Landing rows
     whose subject's stored key is unusable go to ``quarantine``, with the
     pseudonym in place of the email.
@@ -179,7 +180,7 @@ def merge_landing_into_protected(
         F.col("line_no").alias("_line_no"),
     )
     both = side_a.unionByName(side_b)
-    winners = latest_per_key(both, "ID", ["UPDATED_AT", "_landing", "_line_no", "source_file"]).persist()
+    winners = latest_per_key(both, "ID", ["UPDATED_AT", "_landing", "_line_no", "source_file"]).persist(StorageLevel.MEMORY_ONLY)
     try:
         new_rows = winners.where(F.col("_landing") == 1)
         K.issue_keys(spark, new_rows, key_path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -69,15 +70,16 @@ def landing_batch_writer(
 
     Writes (quarantine, rows, load log) each go to the batch's own folder with
     overwrite, so replaying a batch after a failure leaves one copy. ``lines_of``
-    turns a batch that does not hold landing lines yet into such lines.
+    turns a batch that does not hold landing lines yet into such lines. Clear rows
+    are kept in memory only; what doesn't fit is read again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = (lines_of(batch) if lines_of else batch).persist()
+        batch = (lines_of(batch) if lines_of else batch).persist(StorageLevel.MEMORY_ONLY)
         try:
             todo = _new_files(spark, batch, log_path, batch_id)
-            parsed = L.parse_first_deliveries(todo).persist()
+            parsed = L.parse_first_deliveries(todo).persist(StorageLevel.MEMORY_ONLY)
             L.quarantined_lines(parsed, keep_text).write.mode("overwrite").parquet(_batch_dir(quarantine_path, batch_id))
             loaded = L.loaded_rows(parsed)
             rows = finish(spark, loaded, batch_id) if finish else loaded

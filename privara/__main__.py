@@ -15,7 +15,7 @@ import argparse
 import os
 import sys
 
-from privara.plans import anonymization, customers, events, keystore, landing, relational, releases, requests, tables
+from privara.plans import anonymization, contacts, customers, events, keystore, landing, relational, releases, requests, tables
 from privara.session import build_session
 
 JOBS = {
@@ -82,6 +82,7 @@ JOBS = {
     "protect_stores_concurrently": keystore.protect_stores_concurrently,
     "wrap_key_store": keystore.wrap_key_store,
     "expire_inactive_subjects": keystore.expire_inactive_subjects,
+    "marketing_contact_list": contacts.marketing_contact_list,
     "protected_segment_report_by_pseudonym": releases.protected_segment_report_by_pseudonym,
     "release_k_anonymous_customers": releases.release_k_anonymous_customers,
     "export_protected_customers": releases.export_protected_customers,

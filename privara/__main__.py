@@ -83,6 +83,7 @@ JOBS = {
     "wrap_key_store": keystore.wrap_key_store,
     "expire_inactive_subjects": keystore.expire_inactive_subjects,
     "marketing_contact_list": contacts.marketing_contact_list,
+    "breach_notification_list": contacts.breach_notification_list,
     "protected_segment_report_by_pseudonym": releases.protected_segment_report_by_pseudonym,
     "release_k_anonymous_customers": releases.release_k_anonymous_customers,
     "export_protected_customers": releases.export_protected_customers,

@@ -1,4 +1,4 @@
-"""Whom a company may write to."""
+"""Whom a company may write to, and whom it has to."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from privara.operators.history import latest_per_key
 from privara.plans.inputs import table
-from privara.session import spread
+from privara.session import new_run_dir, spread
 from privara.sources import landing as L
 
+#: Columns of the landing files that tell something about a person.
+EXPOSABLE = [c for c in L.LANDING_COLUMNS if c != "ID"]
 STOPS = ("objection", "restriction", "erasure")
 
 
@@ -34,3 +36,25 @@ def marketing_contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     open_to_all = per_address.where(F.contains("address", F.lit("@")) & ~F.col("refused"))
     senders = stops.where("contact is not null").select(_address("contact").alias("address")).distinct()
     return open_to_all.join(senders, "address", "left_anti").select("address", "n_subjects")
+
+
+def breach_notification_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After a leak of the landing files: every affected subject, the kinds of data exposed and the address to notify.
+
+    Leaked lines that name no subject, malformed ones included, are stored by
+    position beside the result, as their subjects have to be found by hand. Subjects
+    without a usable address have to be told by other means.
+    """
+    parsed = L.parse_first_deliveries(spread(table(spark, tables_dir, "landing_lines")))
+    nameless = parsed.where("reason is not null or ID is null").select("file_name", "arrived_at", "line_no", "reason")
+    nameless.write.parquet(f"{new_run_dir(spark, 'breach_notification_list')}/lines_without_subject")
+    leaked = parsed.where("reason is null and ID is not null")
+    address = F.trim("EMAIL")
+    usable = address.rlike(r"^[^@ ,;]*@[^@ ,;]*\z") & ~F.lower(address).endswith(".invalid")
+    newest = lambda at: F.max(F.when(usable, F.struct(F.col(at).alias("at"), address.alias("address")))).alias("newest")
+    has = [F.count(c).alias(f"has_{c}") for c in EXPOSABLE]
+    # Each side is reduced to one row per subject before they meet.
+    subjects = leaked.groupBy("ID").agg(F.count_distinct("file_name").alias("n_files"), *has, newest("arrived_at"))
+    known = table(spark, tables_dir, "person_records").where("ID is not null").groupBy("ID").agg(newest("UPDATED_AT")).withColumnRenamed("newest", "known")
+    exposed = F.filter(F.array(*[F.when(F.col(f"has_{c}") > 0, F.lit(c)) for c in EXPOSABLE]), lambda c: c.isNotNull())
+    return subjects.join(known, "ID", "left").select("ID", exposed.alias("exposed"), "n_files", F.greatest("newest", "known")["address"].alias("notify_email"))

@@ -15,7 +15,7 @@ import argparse
 import os
 import sys
 
-from privara.plans import anonymization, contacts, customers, events, keystore, landing, relational, releases, requests, tables
+from privara.plans import anonymization, contacts, customers, events, history, keystore, landing, relational, releases, requests, tables
 from privara.session import build_session
 
 JOBS = {
@@ -57,6 +57,10 @@ JOBS = {
     "landing_quarantine_report": landing.landing_quarantine_report,
     "infer_folder_schema": landing.infer_folder_schema,
     "ingest_landing_files": landing.ingest_landing_files,
+    "purge_erased_from_landing_files": landing.purge_erased_from_landing_files,
+    "assign_missing_ids": landing.assign_missing_ids,
+    "protected_customer_history": history.protected_customer_history,
+    "reveal_customer_history": history.reveal_customer_history,
     "anonymize_customer_files": landing.anonymize_customer_files,
     "upsert_protected_customers": landing.upsert_protected_customers,
     "dedupe_account_events": events.dedupe_account_events,

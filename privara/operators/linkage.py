@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from privara.functions.text import digits_only, national_phone_digits
@@ -26,6 +26,36 @@ from privara.functions.text import digits_only, national_phone_digits
 _log = logging.getLogger(__name__)
 
 
+def _identifiers() -> dict[str, Column]:
+    """What identifies a person in a customer row, by kind; NULL and empty values identify nobody."""
+    return {"email": F.lower(F.trim("EMAIL")), "national_id": digits_only(F.col("TCNUMBER")), "phone": national_phone_digits(F.col("TELNR"))}
+
+
+def _facts(values: dict[str, Column]) -> Column:
+    return F.array(*[F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in values.items()])
+
+
+def assign_owners(orphans: DataFrame, known: DataFrame) -> DataFrame:
+    """``orphans`` with ``owner_id`` and ``evidence`` in front: whose rows these are, and which identifiers show it.
+
+    An identifier is evidence if exactly one subject of ``known`` carries it, so
+    shared and placeholder values are none. Evidence that names different subjects
+    gives no ``owner_id``. Owners are looked up once for each distinct set of
+    identifiers; the smallest and greatest ID of an identifier tell whether it has
+    one owner, so the many subjects of a placeholder are never listed.
+    """
+    facts = known.where("ID is not null").select("ID", F.inline(_facts(_identifiers()))).where("value != ''")
+    owners = facts.groupBy("kind", "value").agg(F.min("ID").alias("owner"), F.max("ID").alias("_other")).where("owner = _other")
+    asked = {f"_{kind}": F.coalesce(value, F.lit("")) for kind, value in _identifiers().items()}
+    rows = orphans.select("*", *[value.alias(name) for name, value in asked.items()])
+    sets = rows.select(*asked).distinct().select(*asked, F.inline(_facts({name[1:]: F.col(name) for name in asked})))
+    found = sets.join(owners, ["kind", "value"]).groupBy(*asked).agg(
+        F.when(F.min("owner") == F.max("owner"), F.min("owner")).alias("owner_id"), F.array_sort(F.collect_set("kind")).alias("evidence")
+    )
+    evidence = F.coalesce("evidence", F.array().cast("array<string>")).alias("evidence")
+    return rows.join(found, list(asked), "left").select("owner_id", evidence, *orphans.columns)
+
+
 def identity_edges(people: DataFrame, subject: str = "ID") -> DataFrame:
     """Distinct (``ID``, ``kind``, ``value``) identifier facts of each subject."""
     base = people.where(F.col(subject).isNotNull()).select(F.col(subject).alias("ID"), "EMAIL", "TCNUMBER", "TELNR")

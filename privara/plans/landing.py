@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from privara.operators import keys as K
 from privara.operators.anonymize import anonymize
 from privara.operators.history import latest_per_key
+from privara.operators.linkage import assign_owners
 from privara.operators.protection import PSEUDONYM, protect_rows, pseudonymize, split_protectable
 from privara.plans.customers import new_store, protect_customer_store, protect_table
 from privara.plans.inputs import resolve_secret, table
 from privara.plans.requests import erasure_requests
-from privara.session import new_run_dir, spread
+from privara.session import new_run_dir, new_table_name, spread
 from privara.sources import landing as L
-from privara.sources.stores import Store, as_store
+from privara.sources.stores import Store, as_store, discard
+from privara.sources.tables import rewrite_table_in_place, write_table_replace
 from privara.sources.typed import load_typed
 
 
@@ -228,6 +230,35 @@ def rebuild_protected_from_files(spark: SparkSession, tables_dir: str) -> DataFr
     return store.read_protected(spark)
 
 
+def purge_lines(spark: SparkSession, name: str, requests: DataFrame, location: str | None = None) -> str:
+    """Remove the lines about erased subjects from the catalog table ``name`` of landing lines.
+
+    The remaining lines are written in full before they take the table's name, so a
+    run that fails loses none. The version before still holds the removed lines: it
+    stays under the returned name until its owner deletes it.
+    """
+    erased = erasure_requests(requests)
+    keys = ["file_name", "arrived_at", "line_no"]
+    return rewrite_table_in_place(spark, name, lambda lines: lines.join(L.lines_about(lines, erased), keys, "left_anti").select(lines.columns), location)
+
+
+def purge_erased_from_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored landing lines after those about erased subjects are gone from storage, re-deliveries included."""
+    base, name = new_run_dir(spark, "purge_erased_from_landing_files"), new_table_name("landing_lines")
+    write_table_replace(table(spark, tables_dir, "landing_lines"), name, f"{base}/received")
+    before = purge_lines(spark, name, table(spark, tables_dir, "subject_requests"), f"{base}/purged")
+    discard(spark, Store(f"{base}/received", before))
+    return spark.table(name)
+
+
+def assign_missing_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer rows without an ID, with the subject that they belong to by their email, national ID or phone."""
+    people = table(spark, tables_dir, "person_records")
+    columns = ["ID", "EMAIL", "TCNUMBER", "TELNR"]
+    landed, _ = L.ingest(_lines(spark, tables_dir))
+    return assign_owners(people.where("ID is null").drop("ID"), people.select(columns).unionByName(landed.select(columns)))
+
+
 def infer_folder_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All landing files loaded as one typed table; per column its inferred type, the files that have it and its values."""
     lines, base = _lines(spark, tables_dir), new_run_dir(spark, "infer_folder_schema")

@@ -290,6 +290,22 @@ def read_directory(lines: DataFrame, header_names: list[str] | None = None) -> D
     )
 
 
+def lines_about(lines: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Keys (``file_name``, ``arrived_at``, ``line_no``) of the data lines that hold data of ``subjects`` (column ``ID``).
+
+    A well-formed line is about the subject of its ID. Any other line, also one of a
+    delivery without a header, counts if a subject's ID stands in it as a whole run of
+    digits, since broken lines hold personal data too.
+    """
+    keys, headers = ["file_name", "arrived_at", "line_no"], header_info(lines)
+    digits = F.array_distinct(F.regexp_extract_all("line", F.lit("[0-9]+"), F.lit(0)))
+    named = F.when(F.col("reason").isNull(), F.array(F.col("ID").cast("string"))).otherwise(digits)
+    bound = parse_lines(lines, headers).select(*keys, F.explode(named).alias("_id"))
+    unbound = lines.where("line_no > 1").join(headers, ["file_name", "arrived_at"], "left_anti").select(*keys, F.explode(digits).alias("_id"))
+    wanted = subjects.select(F.col("ID").cast("string").alias("_id")).distinct()
+    return bound.unionByName(unbound).join(wanted, "_id", "left_semi").select(*keys).distinct()
+
+
 def header_audit(lines: DataFrame) -> DataFrame:
     """Each file's layout from its earliest delivery, to catch files that cannot be bound safely."""
     headers = first_deliveries(header_info(lines))

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from privara.operators.keys import path_exists
+from privara.plans.contacts import STOPS
 from privara.plans.events import pseudonymize_events
 
 EVENT_SCHEMA = T.StructType(
@@ -95,3 +96,21 @@ def start_pseudonymize(events: DataFrame, output_path: str, checkpoint: str, sec
     """Store the deduplicated feed with subject IDs replaced by keyed pseudonyms."""
     writer = new_event_writer(output_path, lambda rows: pseudonymize_events(rows, secret))
     return _start(events, writer, checkpoint, available_now, name)
+
+
+def permitted(events: DataFrame, requests: DataFrame) -> DataFrame:
+    """Events that arrived before their subject objected or asked for restriction or erasure; those without a subject stay."""
+    stops = requests.where(F.col("request_type").isin(*STOPS) & (F.col("status") != "rejected") & F.col("ID").isNotNull())
+    first = stops.groupBy(F.col("ID").alias("_subject")).agg(F.min("received_at").alias("_stopped_at"))
+    return events.join(first, (F.col("ID") == F.col("_subject")) & (F.col("_stopped_at") <= F.col("ingested_at")), "left_anti")
+
+
+def start_permitted(events: DataFrame, output_path: str, checkpoint: str, secret: str, requests: Callable[[], DataFrame],
+                    available_now: bool = False, name: str | None = None) -> StreamingQuery:
+    """Pass the feed on under keyed pseudonyms, without subjects who by then had asked to stop.
+
+    ``requests`` is called for every batch, so requests made while the stream runs
+    count too. Events passed on earlier stay.
+    """
+    writer = new_event_writer(output_path, lambda rows: pseudonymize_events(permitted(rows, requests()), secret))
+    return _start(events, writer, checkpoint, available_now, name)

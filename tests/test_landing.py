@@ -8,9 +8,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from privara.operators.linkage import assign_owners
 from privara.plans import landing as LP
-from privara.session import new_run_dir
+from privara.session import new_run_dir, new_table_name
 from privara.sources import landing as L
+from privara.sources.tables import write_table_replace
 from tests import landing_reference as R
 
 LANDING_CASES_COLUMNS = ["file_name", "arrived_at", "line_no", "line"]
@@ -166,3 +168,35 @@ def test_load_without_any_line(spark, cases):
     paths = [f"{new_run_dir(spark, 'test_empty_ingest')}/{name}" for name in ("raw", "log")]
     LP.ingest_lines(spark, cases.limit(0), *paths)
     assert LP.ingested(spark, *paths).count() == LP.quarantined(spark, *paths).count() == 0
+
+
+def test_purge_removes_lines_about_erased_subjects_only(spark):
+    # Made-up deliveries; subject 7 asked for erasure. The last one lacks its header.
+    rows = [
+        ("a.csv", T0, 1, "ID,NAME_,CITY7"), ("a.csv", T0, 2, "7,Ann,x"), ("a.csv", T0, 3, "8,7,x"), ("a.csv", T0, 4, '7,"cut'), ("a.csv", T0, 5, "8,77"),
+        ("a.csv", T0, 6, "# made for 7"), ("a.csv", T0, 7, ""), ("a.csv", T0, 8, "+07,Ann,x"), ("a.csv", T1, 1, "ID,NAME_"), ("a.csv", T1, 2, "7,Ann"),
+        ("b.csv", T1, 2, "x;7;y"), ("b.csv", T1, 3, "x;70;y"),
+    ]
+    base, name = new_run_dir(spark, "test_purge"), new_table_name("lines")
+    write_table_replace(spark.createDataFrame(rows, L.LINE_SCHEMA), name, f"{base}/0")
+    requests = spark.createDataFrame([(1, 7, "erasure", "done"), (2, 8, "erasure", "rejected"), (3, None, "erasure", "open")], "request_id int, ID bigint, request_type string, status string")
+    for run in (1, 2):
+        LP.purge_lines(spark, name, requests, f"{base}/{run}")
+        left = sorted((r["file_name"], r["arrived_at"], r["line_no"]) for r in spark.table(name).collect())
+        assert left == [("a.csv", T0, n) for n in (1, 3, 5, 7)] + [("a.csv", T1, 1), ("b.csv", T1, 3)]
+
+
+def test_rows_without_id_find_their_owner(spark):
+    # Made-up customers: 1 and 2 share an email, so it shows nothing.
+    columns = "ID bigint, EMAIL string, TCNUMBER string, TELNR string"
+    known = spark.createDataFrame([(1, "s@example.com", "11", "+90 5 1"), (2, " S@example.com", "22", "05 2"), (1, None, "1-1", ""), (None, "n@example.com", None, None)], columns)
+    cases = [
+        (("s@example.com", "11", None), (1, ["national_id"])),
+        (("s@example.com", None, "051"), (1, ["phone"])),
+        ((None, "11", "052"), (None, ["national_id", "phone"])),
+        (("n@example.com", "", "-"), (None, [])),
+        ((None, None, None), (None, [])),
+    ]
+    orphans = spark.createDataFrame([c[0] for c in cases] * 2, columns.split(", ", 1)[1])
+    got = [(tuple(r)[2:], tuple(r)[:2]) for r in assign_owners(orphans, known).collect()]
+    assert sorted(got, key=repr) == sorted(cases * 2, key=repr)

@@ -102,3 +102,21 @@ def test_a_long_backlog_makes_few_files(spark, sf001):
     assert len(SE.read_events(spark, f"{base}/out").inputFiles()) < 2 * 40
     assert SE.read_events(spark, f"{base}/out").exceptAll(events.dropDuplicates(["event_id"])).count() == 0
     assert SE.read_events(spark, f"{base}/out").count() == events.select("event_id").distinct().count()
+
+
+def test_permitted_events_heed_requests_made_meanwhile(spark):
+    base = new_run_dir(spark, "test_stream_permitted")
+    # Made-up events (event, subject, hours after the start); subject 1 objects at hour 5, subject 2 at hour 1.
+    event = lambda n, subject, hour: (n, subject, T0, T0 + dt.timedelta(hours=hour), "login", 1.0, "web", "ip", "device", "note")
+    request = lambda subject, hour, status: (subject, "objection", status, T0 + dt.timedelta(hours=hour))
+    waves = [[event(1, 1, 0), event(2, 2, 0), event(3, None, 2)], [event(1, 1, 0), event(4, 1, 5), event(5, 2, 4), event(6, 3, 6)]]
+    made = [[request(3, 0, "rejected")], [request(3, 0, "rejected"), request(1, 5, "open"), request(1, 9, "open"), request(2, 1, "done")]]
+    for i, (wave, requests) in enumerate(zip(waves, made, strict=True)):
+        _deliver(spark, wave, SE.EVENT_SCHEMA, f"{base}/watched", f"{base}/staging{i}")
+        now = spark.createDataFrame(requests, "ID bigint, request_type string, status string, received_at timestamp_ntz")
+        SE.start_permitted(SE.event_stream(spark, f"{base}/watched"), f"{base}/feed", f"{base}/ck", "made-up secret", lambda now=now: now,
+                           available_now=True).awaitTermination()
+    rows = SE.read_events(spark, f"{base}/feed").collect()
+    assert sorted(r["event_id"] for r in rows) == [1, 2, 3, 6]
+    assert [r["event_id"] for r in rows if r["subject_pseudo_id"] is None] == [3]
+    assert "note" not in rows[0].asDict()

@@ -33,6 +33,7 @@ from privara.llm.storage import stored
 
 _SLACK = 1e-4  # for single-precision rounding in distances; decisions are made in double precision
 _PARTS = 8  # subspaces
+_DISTANCES = 1 << 21  # held at once when rows look for their nearest centre: 16 MB
 _ASSIGNED = "gid long, n long, vector array<{}>, list int, code binary, error float, probes array<int>"
 
 
@@ -54,11 +55,17 @@ def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum((x * x).sum(1)[:, None] - 2 * x @ centres.T + (centres * centres).sum(1), 0)
 
 
+def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each row's nearest centre, in steps that hold the distances of a few rows only."""
+    steps = 1 + len(x) * len(centres) // _DISTANCES
+    return np.concatenate([_distances(part, centres).argmin(1) for part in np.array_split(x, steps)])
+
+
 def _centres(x: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 8) -> np.ndarray:
     """k-means; a centre that loses all its points moves to a random one."""
     centres = x[rng.choice(len(x), k, replace=len(x) < k)].copy()
     for _ in range(rounds):
-        near = np.concatenate([_distances(part, centres).argmin(1) for part in np.array_split(x, 1 + len(x) // 4096)])
+        near = _nearest(x, centres)
         counts = np.bincount(near, minlength=k)
         order = np.argsort(near, kind="stable")
         used = counts > 0
@@ -76,16 +83,16 @@ class Index:
 
     def place(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """List, codes and quantisation error of unit vectors."""
-        own = _distances(x, self.centres).argmin(1)
+        own = _nearest(x, self.centres)
         rest = (x - self.centres[own]).reshape(len(x), _PARTS, -1)
-        codes = np.stack([_distances(rest[:, m], self.words[m]).argmin(1) for m in range(_PARTS)], axis=1)
+        codes = np.stack([_nearest(rest[:, m], self.words[m]) for m in range(_PARTS)], axis=1)
         back = self.words[np.arange(_PARTS), codes]
         return own, codes.astype(np.uint8), np.sqrt(((rest - back) ** 2).sum((1, 2)))
 
     def probes(self, x: np.ndarray, own: np.ndarray, reach: float) -> list[np.ndarray]:
         """The own list and all later ones whose plane is within ``reach``: pairs in two lists meet in the later one."""
         d = _distances(x, self.centres)
-        apart = np.sqrt(_distances(self.centres, self.centres))[own]
+        apart = np.sqrt(_distances(self.centres[own], self.centres))
         near = d - d[np.arange(len(x)), own][:, None] <= 2 * apart * (reach + _SLACK) + _SLACK
         near &= np.arange(len(self.centres)) > own[:, None]
         near[np.arange(len(x)), own] = True
@@ -105,7 +112,7 @@ def fit(vectors: DataFrame, total: int, list_size: int = 256, max_lists: int = 4
     rows = vectors.orderBy(F.xxhash64("vector", F.lit(seed))).limit(sample).select("vector").toArrow().column(0).combine_chunks()
     x, rng = _unit(_matrix(rows)), np.random.default_rng(seed)
     centres = _centres(x, max(1, min(max_lists, total // list_size)), rng)
-    rest = (x - centres[_distances(x, centres).argmin(1)]).reshape(len(x), _PARTS, -1)
+    rest = (x - centres[_nearest(x, centres)]).reshape(len(x), _PARTS, -1)
     return Index(centres, np.stack([_centres(rest[:, m], min(256, len(x)), rng) for m in range(_PARTS)]))
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from privara.llm.components import components
 from privara.llm.token_scan import document_lengths
-from privara.llm.vector_links import near_duplicate_vectors
+from privara.llm.vector_links import fit, near_duplicate_vectors
 
 
 def test_links_equal_all_pairs(spark):
@@ -47,6 +49,16 @@ def test_likely_lists_hold_nearly_all_links(spark):
     assert (got <= want).all() and got.sum() >= 0.99 * want.sum() > 0
 
 
+def test_an_index_for_many_vectors_is_fitted_in_little_memory(spark):
+    rng = np.random.default_rng(5)
+    sample = spark.createDataFrame([(v,) for v in rng.normal(size=(9000, 8)).tolist()], "vector array<double>")
+    tracemalloc.start()
+    index = fit(sample, total=10_000_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(index.centres) == 4096 and peak < 100e6
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(50)] + [(100, k) for k in range(101, 400)] + [(7, 7)]
     rng = np.random.default_rng(0)

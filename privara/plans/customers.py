@@ -121,14 +121,14 @@ def protect_table(
     """
     protected, pass_dir = as_store(protected), f"{as_store(protected).location}-{uuid.uuid4().hex[:8]}"
     counts = Store(f"{pass_dir}/subjects")
-    counts.write(data.groupBy(F.col(subject).alias("ID")).agg(F.count(F.lit(1)).alias("n")).where("ID is not null"))
-    per_subject = counts.read(spark)
+    counts.write(data.groupBy(F.col(subject).alias("ID")).agg(F.count(F.lit(1)).alias("n")))
+    per_subject = counts.read(spark).where("ID is not null")
     K.issue_keys(spark, per_subject, keys, "ID", created_at)
-    total = per_subject.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    total, n_rows = (df.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] for df in (per_subject, counts.read(spark)))
     summary = Store(f"{pass_dir}/rows/refused=false/{SUMMARY}")
     frequent = per_subject.where(F.col("n") * MAX_HOT_SUBJECTS > total)
     hot = hot_from_counts(frequent, "ID")
-    rows = protect_or_refuse(data, K.read_key_table(spark, keys), columns, subject, pseudonym_of, secret, hot)
+    rows = protect_or_refuse(data, K.read_key_table(spark, keys), columns, subject, pseudonym_of, secret, hot, rows=n_rows)
     rows.write.partitionBy(REFUSED).parquet(f"{pass_dir}/rows")
     schema = rows.drop(REFUSED).schema
     kept, refused = (Store(f"{pass_dir}/rows/{REFUSED}={which}") for which in ("false", "true"))

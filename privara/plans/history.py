@@ -24,7 +24,8 @@ def protect_history(spark: SparkSession, people: DataFrame, keys: DataFrame, lab
     K.seed_key_table(keys, store.keys)
     K.issue_keys(spark, people, store.keys)
     versions = record_versions(people, VERSIONED)
-    store.protected.write(protect_rows(versions, store.read_keys(spark), ENCRYPTED, pseudonym_of=None, hot_values=hot_subjects(people, "ID")))
+    # No subject has more versions than records.
+    store.protected.write(protect_rows(versions, store.read_keys(spark), ENCRYPTED, pseudonym_of=None, hot_values=hot_subjects(people, "ID"), rows=people.count()))
     return store
 
 

@@ -156,6 +156,32 @@ def test_hot_subjects_split_gives_same_rows(spark, sf001):
         spark.conf.unset(HOT_ROWS_CONF)
 
 
+def test_tasks_of_a_key_join_grow_with_the_rows(spark, monkeypatch):
+    from privara.operators import protection
+    from privara.session import new_table_name
+    from privara.sources.stores import bucketed
+
+    monkeypatch.setattr(protection, "ROWS_PER_TASK", 100)
+    base = new_run_dir(spark, "test_tasks")
+    keys = bucketed(spark, f"{base}/keys", new_table_name("task_keys"), buckets=2)
+    note = F.when(F.col("id") % 7 > 0, F.col("id").cast("string")).alias("note")
+    subject = F.when(F.col("id") % 10 == 0, 1).when(F.col("id") % 10 > 1, F.col("id") % 1000)
+    rows = spark.range(10_000).select(F.col("id").alias("event"), subject.alias("subject"), note)
+    spark.conf.set(protection.HOT_ROWS_CONF, "100")
+    try:
+        C.protect_table(spark, rows, keys, f"{base}/rows", f"{base}/refused", ["note"], "subject", None)
+        protected = spark.read.parquet(f"{base}/rows")
+        clear = decrypt_columns(protected, K.read_key_table(spark, keys), ["note"], "subject")
+        for table in (protected, clear.withColumn("part", F.spark_partition_id())):
+            part = "part" if "part" in table.columns else F.input_file_name()
+            sizes = [r["count"] for r in table.groupBy(part).count().collect()]
+            assert sum(sizes) == 9000 and len(sizes) > 50 and max(sizes) < 400
+        kept = rows.where("subject is not null")
+        assert clear.count() == 9000 and clear.exceptAll(kept).count() == 0
+    finally:
+        spark.conf.unset(protection.HOT_ROWS_CONF)
+
+
 def test_compact_key_table_keeps_every_key(spark, people):
     from privara.sources.stores import bucketed
     from privara.session import new_table_name

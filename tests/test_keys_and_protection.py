@@ -182,6 +182,18 @@ def test_tasks_of_a_key_join_grow_with_the_rows(spark, monkeypatch):
         spark.conf.unset(protection.HOT_ROWS_CONF)
 
 
+@pytest.mark.parametrize("name", ["subject_access_export"])
+def test_jobs_give_the_same_rows_on_many_tasks(spark, sf0001, monkeypatch, name):
+    from privara.operators import protection
+    from privara.plans import keystore, requests
+    from privara.plans.reference_sql import reference_sql
+    from tests.oracle import assert_same
+
+    monkeypatch.setattr(protection, "ROWS_PER_TASK", 150)
+    job = getattr(requests if name == "subject_access_export" else keystore, name)
+    assert_same(job(spark, sf0001), reference_sql(name), sf0001)
+
+
 def test_compact_key_table_keeps_every_key(spark, people):
     from privara.sources.stores import bucketed
     from privara.session import new_table_name

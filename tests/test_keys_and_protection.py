@@ -182,7 +182,7 @@ def test_tasks_of_a_key_join_grow_with_the_rows(spark, monkeypatch):
         spark.conf.unset(protection.HOT_ROWS_CONF)
 
 
-@pytest.mark.parametrize("name", ["subject_access_export", "rotate_keys_across_stores"])
+@pytest.mark.parametrize("name", ["subject_access_export", "rotate_keys_across_stores", "protect_stores_concurrently"])
 def test_jobs_give_the_same_rows_on_many_tasks(spark, sf0001, monkeypatch, name):
     from privara.operators import protection
     from privara.plans import keystore, requests
